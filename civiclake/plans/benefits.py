@@ -121,3 +121,63 @@ def approx_distinct_recipients_by_state(spark: SparkSession, base_dir: str,
     return rows.groupBy("sigla_uf", "ano_competencia").agg(
         F.count(F.lit(1)).alias("parcelas"),
         F.approx_count_distinct("nis_favorecido", relative_error).alias("approx_recipients"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _benefit_level_sql(geo: str | None, where: str, named: bool) -> str:
+    keys = "ano_competencia, mes_competencia" + (f", {geo}" if geo else "")
+    order = "ano_competencia DESC NULLS LAST, mes_competencia DESC NULLS LAST" + (
+        f", {geo} ASC NULLS LAST" if geo else "")
+    join = "LEFT JOIN municipality_dir m ON c.id_municipio = m.id_municipio" if named else ""
+    names = ", m.nome AS nome_municipio, m.nome_regiao" if named else ""
+    return f"""
+WITH capped AS (
+  SELECT {keys}, SUM(valor_parcela) AS total_pago_reais, COUNT(cpf_favorecido) AS total_beneficiarios
+  FROM benefit_payments WHERE {where} GROUP BY {keys} ORDER BY {order} LIMIT 50000)
+SELECT c.*{names} FROM capped c {join}"""
+
+
+BENEFITS_BY_MUNICIPALITY_SQL = _benefit_level_sql("id_municipio", "ano_competencia >= 2018 AND sigla_uf = 'SP'",
+                                                  named=True)
+BENEFITS_BY_STATE_SQL = _benefit_level_sql("sigla_uf", "ano_competencia >= 2018", named=False)
+BENEFITS_NATIONAL_SQL = _benefit_level_sql(None, "ano_competencia >= 2018", named=False)
+
+# Exact while the state holds at most 50,000 rows; beyond that any subset of that size is right.
+RAW_BENEFIT_PAYMENTS_SQL = """
+SELECT b.*, m.nome AS nome_municipio, m.nome_regiao
+FROM (SELECT * FROM benefit_payments WHERE sigla_uf = 'SP' LIMIT 50000) b
+LEFT JOIN municipality_dir m ON b.id_municipio = m.id_municipio"""
+
+BENEFIT_MONTHLY_TREND_SQL = """
+SELECT CASE WHEN mes_competencia BETWEEN 1 AND 12
+            THEN make_date(ano_competencia::INT, mes_competencia::INT, 1) END AS mes_inicio,
+       SUM(valor_parcela) AS total_pago, COUNT(*) AS parcelas, COUNT(DISTINCT nis_favorecido) AS favorecidos
+FROM benefit_payments GROUP BY 1"""
+
+BENEFIT_PAYMENT_LAG_SQL = """
+SELECT (ano_referencia * 12 + mes_referencia) - (ano_competencia * 12 + mes_competencia) AS lag_months,
+       COUNT(*) AS parcelas, SUM(valor_parcela) AS total_pago
+FROM benefit_payments GROUP BY 1"""
+
+BENEFIT_TOP_MUNICIPALITIES_SQL = """
+WITH totals AS (
+  SELECT id_municipio, SUM(valor_parcela) AS total_pago, COUNT(DISTINCT nis_favorecido) AS favorecidos
+  FROM benefit_payments WHERE ano_competencia = 2024 AND id_municipio IS NOT NULL GROUP BY id_municipio),
+ranked AS (
+  SELECT (row_number() OVER (ORDER BY total_pago DESC NULLS LAST, id_municipio))::INT AS rank, *
+  FROM totals QUALIFY rank <= 20),
+first_name AS (SELECT id_municipio, MIN(nome) AS nome FROM municipality_dir GROUP BY 1),
+listing AS (
+  SELECT d.id_municipio, d.nome, MIN(d.nome_regiao) AS nome_regiao
+  FROM municipality_dir d JOIN first_name f ON d.id_municipio = f.id_municipio AND d.nome = f.nome
+  GROUP BY 1, 2)
+SELECT r.rank, r.id_municipio, r.total_pago, r.favorecidos, l.nome AS nome_municipio, l.nome_regiao
+FROM ranked r LEFT JOIN listing l ON r.id_municipio = l.id_municipio"""
+
+BENEFIT_AMOUNT_STATS_BY_REGION_SQL = """
+SELECT m.nome_regiao, b.ano_competencia, COUNT(*) AS parcelas, AVG(b.valor_parcela::DOUBLE) AS mean_valor,
+       STDDEV_SAMP(b.valor_parcela::DOUBLE) AS stddev_valor, MIN(b.valor_parcela)::DOUBLE AS min_valor,
+       MAX(b.valor_parcela)::DOUBLE AS max_valor
+FROM benefit_payments b LEFT JOIN municipality_dir m ON b.id_municipio = m.id_municipio
+WHERE b.valor_parcela IS NOT NULL GROUP BY 1, 2"""

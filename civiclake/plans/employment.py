@@ -94,3 +94,57 @@ def job_age_salary_density(spark: SparkSession, base_dir: str, bins: int = 20) -
     grid = rows.select(equal_width_bucket(F.col("x"), bounds[0], bounds[1], bins).alias("x_bucket"),
                        equal_width_bucket(F.col("y"), bounds[2], bounds[3], bins).alias("y_bucket"))
     return grid.groupBy("x_bucket", "y_bucket").count()
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).  NaN tests go
+# through text because DuckDB folds isnan() away using Parquet statistics, which omit NaN.
+
+# Exact while the state holds at most 50,000 rows since the first year.
+RAW_JOB_MOVES_SQL = """
+WITH capped AS (
+  SELECT * REPLACE (id_municipio::VARCHAR AS id_municipio) FROM job_moves
+  WHERE ano >= 2018 AND sigla_uf = 'SP' ORDER BY ano DESC, mes DESC LIMIT 50000)
+SELECT c.*, m.nome AS nome_municipio, m.nome_regiao,
+       CASE WHEN c.mes BETWEEN 1 AND 12 THEN make_date(c.ano::INT, c.mes::INT, 1) END AS data_referencia
+FROM capped c LEFT JOIN municipality_dir m ON c.id_municipio = m.id_municipio"""
+
+EMPLOYMENT_BALANCE_BY_MUNICIPALITY_SQL = """
+WITH b AS (
+  SELECT ano, mes, id_municipio::VARCHAR AS id_municipio,
+         COUNT(*) FILTER (WHERE saldo_movimentacao = 1) AS admissoes,
+         COUNT(*) FILTER (WHERE saldo_movimentacao = -1) AS desligamentos,
+         SUM(saldo_movimentacao) AS saldo
+  FROM job_moves WHERE ano >= 2018 GROUP BY 1, 2, 3)
+SELECT b.*, m.nome AS nome_municipio, m.nome_regiao,
+       CASE WHEN b.mes BETWEEN 1 AND 12 THEN make_date(b.ano::INT, b.mes::INT, 1) END AS data_referencia
+FROM b LEFT JOIN municipality_dir m ON b.id_municipio = m.id_municipio"""
+
+EMPLOYMENT_BALANCE_BY_STATE_MONTH_SQL = """
+SELECT sigla_uf, ano, mes, COUNT(*) FILTER (WHERE saldo_movimentacao = 1) AS admissoes,
+       COUNT(*) FILTER (WHERE saldo_movimentacao = -1) AS desligamentos, SUM(saldo_movimentacao) AS saldo
+FROM job_moves GROUP BY 1, 2, 3"""
+
+LATE_DECLARATIONS_BY_MONTH_SQL = """
+SELECT ano, mes, COUNT(*) AS moves, COUNT(*) FILTER (WHERE competencia_declaracao > ano * 100 + mes) AS late,
+       COUNT(*) FILTER (WHERE competencia_declaracao > ano * 100 + mes) / COUNT(*) AS late_share,
+       COALESCE(MAX(CASE WHEN competencia_declaracao > ano * 100 + mes
+                         THEN (competencia_declaracao // 100) * 12 + competencia_declaracao % 100 - (ano * 12 + mes)
+                    END), 0) AS max_delay_months
+FROM job_moves GROUP BY 1, 2"""
+
+SALARY_BY_SECTION_SQL = """
+SELECT secao, COUNT(*) AS hires, AVG(salario_mensal) AS mean_salary,
+       quantile_cont(salario_mensal, 0.5) AS median_salary, MAX(salario_mensal) AS max_salary
+FROM job_moves WHERE saldo_movimentacao = 1 AND salario_mensal IS NOT NULL
+  AND NOT isnan(salario_mensal::VARCHAR::DOUBLE)
+GROUP BY secao"""
+
+AGE_SALARY_DENSITY_SQL = """
+WITH r AS (SELECT idade::DOUBLE AS x, salario_mensal AS y FROM job_moves
+           WHERE idade IS NOT NULL AND salario_mensal IS NOT NULL
+             AND NOT isnan(salario_mensal::VARCHAR::DOUBLE)),
+     b AS (SELECT MIN(x) AS lx, MAX(x) AS hx, MIN(y) AS ly, MAX(y) AS hy FROM r)
+SELECT (CASE WHEN hx = lx THEN 0 ELSE least(floor((x - lx) / (hx - lx) * 20), 19) END)::INT AS x_bucket,
+       (CASE WHEN hy = ly THEN 0 ELSE least(floor((y - ly) / (hy - ly) * 20), 19) END)::INT AS y_bucket,
+       COUNT(*) AS count
+FROM r, b GROUP BY 1, 2"""

@@ -95,3 +95,52 @@ def fleet_december_trend_by_region(spark: SparkSession, base_dir: str, month: in
     named = enrich_municipality(rows, read_municipality_dir(spark, base_dir), names=(("nome_regiao", "nome_regiao"),),
                                 skip_empty=False)
     return named.groupBy("ano", "nome_regiao").agg(F.sum("quantidade").alias("quantidade"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _fleet_level_sql(keys: str, order_rest: str, where: str, named: bool) -> str:
+    join = ("LEFT JOIN municipality_dir m ON c.id_municipio = m.id_municipio" if named else "")
+    names = "m.nome AS nome_municipio, m.nome_regiao," if named else ""
+    return f"""
+WITH capped AS (
+  SELECT {keys}, SUM(quantidade) AS quantidade FROM fleet_counts WHERE {where}
+  GROUP BY {keys}
+  ORDER BY ano DESC NULLS LAST, {order_rest} LIMIT 50000)
+SELECT c.*, {names}
+       CASE WHEN c.mes BETWEEN 1 AND 12 THEN make_date(c.ano::INT, c.mes::INT, 1) END AS data_referencia
+FROM capped c {join}
+ORDER BY data_referencia NULLS LAST"""
+
+
+FLEET_BY_MUNICIPALITY_SQL = _fleet_level_sql(
+    "ano, mes, tipo_veiculo, id_municipio",
+    "mes ASC NULLS LAST, tipo_veiculo ASC NULLS LAST, id_municipio ASC NULLS LAST",
+    "ano >= 2018 AND sigla_uf = 'SP'", named=True)
+FLEET_BY_STATE_SQL = _fleet_level_sql(
+    "ano, mes, tipo_veiculo, sigla_uf",
+    "mes ASC NULLS LAST, tipo_veiculo ASC NULLS LAST, sigla_uf ASC NULLS LAST", "ano >= 2018", named=False)
+FLEET_NATIONAL_SQL = _fleet_level_sql(
+    "ano, mes, tipo_veiculo", "mes ASC NULLS LAST, tipo_veiculo ASC NULLS LAST", "ano >= 2018", named=False)
+FLEET_LOADED_ROWS_SQL = f"SELECT COUNT(*) AS rows FROM ({FLEET_BY_MUNICIPALITY_SQL})"
+
+FLEET_BY_TYPE_CHART_SQL = """
+SELECT tipo_veiculo, SUM(quantidade) AS total, COUNT(*) AS rows, COUNT(DISTINCT id_municipio) AS municipalities,
+       MIN(quantidade) AS min_qty, MAX(quantidade) AS max_qty, quantile_cont(quantidade, 0.5) AS median_qty
+FROM fleet_counts WHERE sigla_uf IN ('SP', 'RJ', 'MG') AND ano >= 2015
+GROUP BY tipo_veiculo ORDER BY total DESC NULLS LAST, tipo_veiculo ASC NULLS LAST LIMIT 10"""
+
+FLEET_TYPE_BY_REGION_PIVOT_SQL = """
+SELECT m.nome_regiao,
+  SUM(CASE WHEN f.tipo_veiculo = 'AUTOMOVEL' THEN f.quantidade END) AS AUTOMOVEL,
+  SUM(CASE WHEN f.tipo_veiculo = 'MOTOCICLETA' THEN f.quantidade END) AS MOTOCICLETA,
+  SUM(CASE WHEN f.tipo_veiculo = 'CAMINHONETE' THEN f.quantidade END) AS CAMINHONETE,
+  SUM(CASE WHEN f.tipo_veiculo = 'CAMINHAO' THEN f.quantidade END) AS CAMINHAO,
+  SUM(CASE WHEN f.tipo_veiculo = 'ONIBUS' THEN f.quantidade END) AS ONIBUS
+FROM fleet_counts f LEFT JOIN municipality_dir m ON f.id_municipio = m.id_municipio
+WHERE f.ano = 2024 AND f.mes = 12 GROUP BY m.nome_regiao"""
+
+FLEET_DECEMBER_BY_REGION_SQL = """
+SELECT f.ano, m.nome_regiao, SUM(f.quantidade) AS quantidade
+FROM fleet_counts f LEFT JOIN municipality_dir m ON f.id_municipio = m.id_municipio
+WHERE f.mes = 12 GROUP BY f.ano, m.nome_regiao"""

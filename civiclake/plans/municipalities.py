@@ -46,3 +46,25 @@ def municipality_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame
     return (directory.groupBy("id_municipio")
             .agg(F.count(F.lit(1)).alias("listings"), F.count_distinct("nome").alias("distinct_names"))
             .where(F.col("listings") >= 2))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+UNMATCHED_MUNICIPALITY_KEYS_SQL = """
+SELECT 'benefit_payments' AS source, id_municipio, COUNT(*) AS rows FROM benefit_payments
+WHERE id_municipio IS NOT NULL AND id_municipio NOT IN (SELECT id_municipio FROM municipality_dir) GROUP BY 2
+UNION ALL
+SELECT 'fleet_counts', id_municipio, COUNT(*) FROM fleet_counts
+WHERE id_municipio IS NOT NULL AND id_municipio NOT IN (SELECT id_municipio FROM municipality_dir) GROUP BY 2
+UNION ALL
+SELECT 'job_moves', id_municipio::VARCHAR, COUNT(*) FROM job_moves
+WHERE id_municipio IS NOT NULL AND id_municipio::VARCHAR NOT IN (SELECT id_municipio FROM municipality_dir)
+GROUP BY 2
+UNION ALL
+SELECT 'vaccine_doses', id_municipio_estabelecimento, COUNT(*) FROM vaccine_doses
+WHERE id_municipio_estabelecimento IS NOT NULL
+  AND id_municipio_estabelecimento NOT IN (SELECT id_municipio_6 FROM municipality_dir) GROUP BY 2"""
+
+MUNICIPALITY_KEY_DUPLICATES_SQL = """
+SELECT id_municipio, COUNT(*) AS listings, COUNT(DISTINCT nome) AS distinct_names
+FROM municipality_dir GROUP BY 1 HAVING COUNT(*) >= 2"""

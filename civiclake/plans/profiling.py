@@ -148,3 +148,111 @@ def profile_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     for more in counts[1:]:
         out = out.unionByName(more)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), written out
+# for the employment table's columns.
+
+JOB_COLUMNS = (("ano", "BIGINT"), ("mes", "BIGINT"), ("sigla_uf", "VARCHAR"), ("id_municipio", "BIGINT"),
+               ("secao", "VARCHAR"), ("cbo_2002", "VARCHAR"), ("categoria", "BIGINT"),
+               ("grau_instrucao", "BIGINT"), ("idade", "BIGINT"), ("sexo", "BIGINT"), ("raca_cor", "BIGINT"),
+               ("tipo_movimentacao", "BIGINT"), ("saldo_movimentacao", "BIGINT"), ("salario_mensal", "DOUBLE"),
+               ("horas_contratuais", "DOUBLE"), ("competencia_declaracao", "BIGINT"),
+               ("indicador_fora_prazo", "BOOLEAN"))
+_JOB_NUMERIC = [c for c, t in JOB_COLUMNS if t in ("BIGINT", "DOUBLE")]
+
+
+def _present(c: str, t: str) -> str:
+    if t == "DOUBLE":
+        # Through text, because DuckDB folds isnan() away using Parquet statistics, which omit NaN.
+        return f"CASE WHEN NOT isnan({c}::VARCHAR::DOUBLE) THEN {c} END"
+    if t == "BIGINT":
+        return f"{c}::DOUBLE"
+    return c
+
+
+_MISSING = " + ".join(f"(CASE WHEN {_present(c, t)} IS NULL THEN 1 ELSE 0 END)" for c, t in JOB_COLUMNS)
+
+JOB_PROFILE_OVERVIEW_SQL = f"""
+SELECT COUNT(*) AS rows, {len(JOB_COLUMNS)}::BIGINT AS columns,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM job_moves)) AS duplicate_rows,
+       SUM({_MISSING})::BIGINT AS missing_cells,
+       SUM({_MISSING}) / (COUNT(*) * {len(JOB_COLUMNS)}) AS missing_share
+FROM job_moves"""
+
+
+def _column_profile(c: str, t: str) -> str:
+    v = _present(c, t)
+    if t == "BOOLEAN":
+        kind = "'boolean'"
+    elif t in ("BIGINT", "DOUBLE"):
+        kind = (f"CASE WHEN COUNT(*) FILTER (WHERE {v} IS NOT NULL AND {v} NOT IN (0, 1)) = 0 THEN 'boolean' "
+                f"WHEN COUNT(DISTINCT {v}) <= 10 THEN 'categorical' ELSE 'numeric' END")
+    else:
+        kind = f"CASE WHEN COUNT(DISTINCT {v}) <= 100 THEN 'categorical' ELSE 'text' END"
+    return (f"SELECT '{c}' AS column, COUNT({v}) AS present, COUNT(*) - COUNT({v}) AS missing, "
+            f"COUNT(DISTINCT {v}) AS distinct, {kind} AS kind FROM job_moves")
+
+
+JOB_PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(_column_profile(c, t) for c, t in JOB_COLUMNS)
+
+
+def _numeric_profile(c: str, t: str) -> str:
+    v = _present(c, t)
+    return f"""
+SELECT '{c}' AS column, COUNT(v) AS count, MIN(v) AS min, MAX(v) AS max, SUM(v) AS sum, AVG(v) AS mean,
+       CASE WHEN COUNT(v) >= 2 THEN VAR_SAMP(v) END AS variance,
+       CASE WHEN COUNT(v) >= 2 THEN STDDEV_SAMP(v) END AS stddev,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75,
+       quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr,
+       CASE WHEN SUM((v - m) * (v - m)) > 0
+            THEN (SUM((v - m) ^ 3) / COUNT(v)) / ((SUM((v - m) ^ 2) / COUNT(v)) ^ 1.5) END AS skewness,
+       CASE WHEN SUM((v - m) * (v - m)) > 0
+            THEN (SUM((v - m) ^ 4) / COUNT(v)) / ((SUM((v - m) ^ 2) / COUNT(v)) ^ 2) - 3 END AS kurtosis,
+       COUNT(*) FILTER (WHERE v = 0) AS zeros
+FROM (SELECT {v} AS v, AVG({v}) OVER () AS m FROM job_moves)"""
+
+
+JOB_PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(_numeric_profile(c, t) for c, t in JOB_COLUMNS
+                                                if t in ("BIGINT", "DOUBLE"))
+
+
+def _histogram(c: str, t: str) -> str:
+    v = _present(c, t)
+    return f"""
+SELECT '{c}' AS column, bucket, lo + bucket * (hi - lo) / 10 AS lower, lo + (bucket + 1) * (hi - lo) / 10 AS upper,
+       COUNT(*) AS count
+FROM (SELECT (CASE WHEN hi = lo THEN 0 ELSE least(floor((v - lo) / (hi - lo) * 10), 9) END)::INT AS bucket, lo, hi
+      FROM (SELECT {v} AS v, MIN({v}) OVER () AS lo, MAX({v}) OVER () AS hi FROM job_moves) WHERE v IS NOT NULL)
+GROUP BY bucket, lo, hi"""
+
+
+JOB_PROFILE_HISTOGRAMS_SQL = "\nUNION ALL\n".join(_histogram(c, t) for c, t in JOB_COLUMNS
+                                                   if t in ("BIGINT", "DOUBLE"))
+
+_TOP_VALUE_COLUMNS = [c for c, t in JOB_COLUMNS if t != "DOUBLE"]
+
+JOB_PROFILE_TOP_VALUES_SQL = """
+WITH v AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS col, {c}::VARCHAR AS value FROM job_moves WHERE {c} IS NOT NULL"
+    for c in _TOP_VALUE_COLUMNS) + """),
+counts AS (SELECT col, value, COUNT(*) AS count, SUM(COUNT(*)) OVER (PARTITION BY col) AS present
+           FROM v GROUP BY 1, 2)
+SELECT col AS "column", (row_number() OVER (PARTITION BY col ORDER BY count DESC, value))::INT AS rank,
+       value, count, count / present AS share
+FROM counts QUALIFY rank <= 10"""
+
+
+def _correlation(a: str, b: str) -> str:
+    ta, tb = dict(JOB_COLUMNS)[a], dict(JOB_COLUMNS)[b]
+    x, y = _present(a, ta), _present(b, tb)
+    return f"""
+SELECT '{a}' AS column_a, '{b}' AS column_b, COUNT(*) AS pairs,
+       CASE WHEN COUNT(*) >= 2 AND STDDEV_POP(x) > 0 AND STDDEV_POP(y) > 0
+            THEN COVAR_POP(x, y) / (STDDEV_POP(x) * STDDEV_POP(y)) END AS correlation
+FROM (SELECT {x} AS x, {y} AS y FROM job_moves) WHERE x IS NOT NULL AND y IS NOT NULL"""
+
+
+JOB_ASSOC_NUMERIC_SQL = "\nUNION ALL\n".join(
+    _correlation(_JOB_NUMERIC[i], _JOB_NUMERIC[j])
+    for i in range(len(_JOB_NUMERIC)) for j in range(i + 1, len(_JOB_NUMERIC)))

@@ -49,3 +49,45 @@ def sanitize_vaccine_doses(spark: SparkSession, base_dir: str) -> DataFrame:
 def infer_date_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which text columns of the dose records hold dates, with the parse counts behind it."""
     return date_parse_counts(read_table(spark, base_dir, TABLE))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# Exact while the state holds at most 50,000 records.
+RAW_VACCINE_DOSES_SQL = "SELECT * FROM vaccine_doses WHERE sigla_uf = 'SP' LIMIT 50000"
+
+DOSES_BY_MUNICIPALITY_SQL = """
+WITH c AS (SELECT id_municipio_estabelecimento, vacina_dose, COUNT(*) AS doses,
+                  COUNT(*) FILTER (WHERE aplicada) AS applied
+           FROM vaccine_doses GROUP BY 1, 2)
+SELECT c.*, m.nome AS nome_municipio, m.nome_regiao
+FROM c LEFT JOIN municipality_dir m ON c.id_municipio_estabelecimento = m.id_municipio_6"""
+
+_DATE_OF_TEXT = """COALESCE(
+  CASE WHEN regexp_full_match(data_aplicacao, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(data_aplicacao, '%Y-%m-%d') END,
+  CASE WHEN regexp_full_match(data_aplicacao, '\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(data_aplicacao, '%d/%m/%Y') END)"""
+
+VACCINE_MONTHLY_TREND_SQL = f"""
+SELECT date_trunc('month', {_DATE_OF_TEXT})::DATE AS mes_inicio, vacina_dose, COUNT(*) AS doses
+FROM vaccine_doses GROUP BY 1, 2"""
+
+_TOKENS = "('nan', 'NaT', '<NA>', 'None')"
+
+SANITIZED_DOSES_SQL = f"""
+SELECT CASE WHEN id_documento IN {_TOKENS} THEN NULL ELSE id_documento END AS id_documento,
+       paciente_idade::DOUBLE AS paciente_idade,
+       CASE WHEN paciente_sexo IN {_TOKENS} THEN NULL ELSE paciente_sexo END AS paciente_sexo,
+       CASE WHEN paciente_raca_cor IN {_TOKENS} THEN NULL ELSE paciente_raca_cor END AS paciente_raca_cor,
+       CASE WHEN id_municipio_estabelecimento IN {_TOKENS} THEN NULL ELSE id_municipio_estabelecimento END
+         AS id_municipio_estabelecimento,
+       CASE WHEN sigla_uf IN {_TOKENS} THEN NULL ELSE sigla_uf END AS sigla_uf,
+       CASE WHEN vacina_nome IN {_TOKENS} THEN NULL ELSE vacina_nome END AS vacina_nome,
+       CASE WHEN vacina_dose IN {_TOKENS} THEN NULL ELSE vacina_dose END AS vacina_dose,
+       {_DATE_OF_TEXT}::TIMESTAMP AS data_aplicacao,
+       timezone('UTC', registrado_em) AS registrado_em,
+       data_importacao::TIMESTAMP AS data_importacao,
+       CASE WHEN lote IN {_TOKENS} THEN NULL ELSE lote END AS lote,
+       aplicada::INT::DOUBLE AS aplicada, valor_dose::DOUBLE AS valor_dose,
+       id_sistema_origem::DOUBLE AS id_sistema_origem,
+       CASE WHEN observacao IN {_TOKENS} THEN NULL ELSE observacao END AS observacao
+FROM vaccine_doses"""

@@ -1,0 +1,56 @@
+"""Compare a Spark DataFrame with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v, digits: int):
+    if v is None:
+        return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return float(f"{v:.{digits}g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    return v
+
+
+def _key(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+
+
+def normalize(rows, digits: int = 9) -> list[tuple]:
+    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
+
+
+def assert_same(df, sql: str, base_dir: str, digits: int = 9) -> None:
+    names, expected = duck_rows(sql, base_dir)
+    got = df.collect()
+    assert list(df.columns) == names, f"columns differ: {df.columns} vs {names}"
+    a, b = normalize([tuple(r) for r in got], digits), normalize(expected, digits)
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
+    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
