@@ -6,6 +6,8 @@ vehicle type; several rows of the same key add up.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from civiclake.operators.enrich import enrich_municipality
 from civiclake.operators.ordering import order_keys
 from civiclake.operators.quantiles import exact_percentiles
 from civiclake.plans.extract import load_dataset
+from civiclake.session import job_dir
+from civiclake.sinks import snapshot
 from civiclake.sources.tables import read_municipality_dir, read_table
 
 TABLE = "fleet_counts"
@@ -58,6 +62,21 @@ def loaded_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_fleet_by_municipality(spark, base_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def snapshot_extract(spark: SparkSession, base_dir: str, root: str | None = None, ttl_seconds: int = 3600,
+                     now=time.time) -> DataFrame:
+    """The municipality-level load, stored under its request key and reused for an hour.
+
+    The extract is written partitioned by ``ano``; an identical request within
+    ``ttl_seconds`` reads the stored rows without touching the sources, and
+    after expiry the extract is recomputed and the key points at the new copy.
+    """
+    request = fleet_request(Level.MUNICIPALITY)
+    key = {**request.key(), "source": base_dir}
+    root = root or job_dir(spark, "extract_snapshots")
+    return snapshot.snapshot_extract(spark, lambda: load_fleet(spark, base_dir, request), root, key,
+                                     ttl_seconds=ttl_seconds, partition_by=("ano",), now=now)
+
+
 def chart_fleet_by_type(spark: SparkSession, base_dir: str, states=("SP", "RJ", "MG"),
                         year_from: int = 2015, top: int = 10) -> DataFrame:
     """Chart data: totals and spread of vehicle counts per type, top types by total."""
