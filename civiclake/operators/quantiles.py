@@ -8,9 +8,9 @@ Here each requested quantile is found in three bounded passes:
 2. ``percentile_approx`` brackets the wanted rank between two values whose
    ranks surely surround it (rank error of the sketch is ``n / accuracy``,
    the bracket is four times wider);
-3. rows below the bracket are only counted, rows inside it are counted per
-   distinct value, and a running sum over those few values finds the exact
-   order statistics.
+3. rows below and above the bracket are only counted (keeping the value
+   next to it), rows inside it are counted per distinct value, and a running
+   sum over those few rows finds the exact order statistics.
 
 All passes are partially aggregated hash aggregations; the only window
 runs over the distinct values inside one bracket, whose size is bounded by
@@ -42,8 +42,12 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
     Groups whose values are all null or NaN are absent.  Null keys form a
     group of their own.
     """
-    keys = list(keys)
     names = list(probs)
+    if not keys:
+        # A whole-table quantile is one group with a constant key.
+        return exact_percentiles(df.withColumn("__all", F.lit(0)), ["__all"], value, probs,
+                                 max_band_rows).drop("__all")
+    keys = list(keys)
     base = present_values(df, keys, value)
 
     n_max = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
@@ -66,21 +70,28 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
     targets, _ = maybe_broadcast(targets)
 
     cond = [base[k].eqNullSafe(targets["__t_" + k]) for k in keys]
-    joined = base.join(targets, cond, "inner") if cond else base.join(targets, how="inner")
-    # Values above the bracket are dropped; values below it collapse into one
-    # null bucket that only counts them.
-    band = (joined.where(F.col("__v") <= F.col("__hi"))
-            .withColumn("__bv", F.when(F.col("__v") >= F.col("__lo"), F.col("__v")))
-            .groupBy(*keys, "__name", "__pos", "__k0", "__k1", "__bv")
-            .agg(F.count(F.lit(1)).alias("__c")))
-    running = Window.partitionBy(*keys, "__name").orderBy(F.col("__bv").asc_nulls_first()) \
+    joined = base.join(targets, cond, "inner")
+    # Rows fall in three zones: below the bracket (0), inside it (1) and above
+    # it (2).  Zones 0 and 2 collapse to one row each that keeps its count and
+    # the value next to the bracket, so a rank just outside it is still found.
+    zone = F.when(F.col("__v") < F.col("__lo"), 0).when(F.col("__v") > F.col("__hi"), 2).otherwise(1)
+    band = (joined.withColumn("__zone", zone)
+            .withColumn("__bv", F.when(F.col("__zone") == 1, F.col("__v")))
+            .groupBy(*keys, "__name", "__pos", "__k0", "__k1", "__zone", "__bv")
+            .agg(F.count(F.lit(1)).alias("__c"), F.max("__v").alias("__max"), F.min("__v").alias("__min")))
+    running = Window.partitionBy(*keys, "__name").orderBy("__zone", "__bv") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = band.withColumn("__cum", F.sum("__c").over(running)) \
         .withColumn("__prev", F.col("__cum") - F.col("__c"))
 
     def at_rank(k: str):
-        hit = F.col("__bv").isNotNull() & (F.col("__prev") <= F.col(k)) & (F.col(k) < F.col("__cum"))
-        return F.min(F.when(hit, F.col("__bv")))
+        inside = (F.col("__prev") <= F.col(k)) & (F.col(k) < F.col("__cum"))
+        hit = inside & ((F.col("__zone") == 1)
+                        | ((F.col("__zone") == 0) & (F.col(k) == F.col("__cum") - 1))
+                        | ((F.col("__zone") == 2) & (F.col(k) == F.col("__prev"))))
+        value = F.when(F.col("__zone") == 0, F.col("__max")).when(F.col("__zone") == 2, F.col("__min")) \
+            .otherwise(F.col("__bv"))
+        return F.min(F.when(hit, value))
 
     found = ranked.groupBy(*keys, "__name", "__pos", "__k0").agg(at_rank("__k0").alias("__v0"),
                                                                 at_rank("__k1").alias("__v1"))
