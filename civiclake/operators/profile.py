@@ -94,6 +94,20 @@ def _kind(t: T.DataType, distinct: Column, non_binary: Column) -> Column:
     return F.when(distinct <= MAX_CATEGORICAL_TEXT, "categorical").otherwise("text")
 
 
+def approx_distinct_per_column(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """(column, approx_distinct) from one HyperLogLog++ sketch per column.
+
+    Each present value is reduced to its 64-bit hash and rows are laid out as
+    (column, hash), so every row updates one sketch and the aggregation row
+    stays narrow.  Missing values (null or NaN) are left out.
+    """
+    hashed = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column"),
+                 F.when(present_value(df, f.name).isNotNull(), F.xxhash64(present_value(df, f.name))).alias("h"))
+        for f in df.schema.fields])).alias("r")).select("r.*")
+    return hashed.groupBy("column").agg(F.approx_count_distinct("h", relative_error).alias("approx_distinct"))
+
+
 def profile_columns(df: DataFrame, approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
     """Per column: present, missing and distinct counts and the kind.
 
@@ -220,31 +234,52 @@ def profile_top_values(df: DataFrame, k: int = 10) -> DataFrame:
     counts = longv.groupBy("column", "value").count()
     order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    present = df.agg(*[F.count(_col(c)).alias(f"p{i}") for i, c in enumerate(names)])
-    present = _rows(present, [F.struct(F.lit(c).alias("column"), F.col(f"p{i}").alias("present"))
-                              for i, c in enumerate(names)])
+    # Present values per column come from the same counts (the shuffle is reused), one row per column.
+    present = counts.groupBy("column").agg(F.sum("count").alias("present"))
     joined = top.join(F.broadcast(present), "column")
     return joined.select("column", F.col("rank").cast("int").alias("rank"), "value", "count",
                          (F.col("count") / F.col("present")).alias("share"))
 
 
 def assoc_numeric(df: DataFrame) -> DataFrame:
-    """Pearson correlation of every pair of numeric columns over rows where both are present."""
+    """Pearson correlation of every pair of numeric columns over rows where both are present.
+
+    Values are first shifted by their column mean (one small aggregation read
+    as one row), so plain sums of products stay accurate; each row then yields
+    one (pair, x, y) record per pair, and a grouped aggregation of six sums
+    and the ranges per pair is partially aggregated in every task.  A pair
+    whose values are constant on its rows, or with fewer than two rows, has
+    a null correlation.
+    """
     names = numeric_columns(df)
     pairs = list(combinations(names, 2))
+    schema = "column_a string, column_b string, pairs bigint, correlation double"
     if not pairs:
-        return df.sparkSession.createDataFrame([], "column_a string, column_b string, pairs bigint, correlation double")
-    aggs, structs = [], []
-    for i, (a, b) in enumerate(pairs):
-        both = number(a).isNotNull() & number(b).isNotNull()
-        x, y = F.when(both, number(a)), F.when(both, number(b))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_pop(x, y).alias(f"c{i}"),
-                 F.stddev_pop(x).alias(f"sa{i}"), F.stddev_pop(y).alias(f"sb{i}")]
-        defined = (F.col(f"n{i}") >= 2) & (F.col(f"sa{i}") > 0) & (F.col(f"sb{i}") > 0)
-        corr = F.when(defined, F.try_divide(F.col(f"c{i}"), F.col(f"sa{i}") * F.col(f"sb{i}")))
-        structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                F.col(f"n{i}").alias("pairs"), corr.alias("correlation")))
-    return _rows(df.agg(*aggs), structs)
+        return df.sparkSession.createDataFrame([], schema)
+    centers = df.agg(*[F.avg(number(c)).alias(f"m{i}") for i, c in enumerate(names)]).first()
+    shifted = df.select(*[(number(c) - F.lit(float(centers[f"m{i}"] or 0.0))).alias(f"s{i}")
+                          for i, c in enumerate(names)])
+    index = {c: i for i, c in enumerate(names)}
+    records = shifted.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.col(f"s{index[a]}").alias("x"), F.col(f"s{index[b]}").alias("y"))
+        for k, (a, b) in enumerate(pairs)])).alias("r")).select("r.*") \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    x, y = F.col("x"), F.col("y")
+    sums = records.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"), F.min(x).alias("x0"), F.max(x).alias("x1"),
+        F.min(y).alias("y0"), F.max(y).alias("y1"))
+    n = F.col("n")
+    cov = F.col("sxy") / n - (F.col("sx") / n) * (F.col("sy") / n)
+    vx = F.col("sxx") / n - (F.col("sx") / n) ** 2
+    vy = F.col("syy") / n - (F.col("sy") / n) ** 2
+    defined = (n >= 2) & (F.col("x0") < F.col("x1")) & (F.col("y0") < F.col("y1")) & (vx > 0) & (vy > 0)
+    stats = sums.select("pair", "n", F.when(defined, cov / F.sqrt(vx * vy)).alias("correlation"))
+    names_df = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)],
+                                               "pair int, column_a string, column_b string")
+    joined = names_df.join(stats, "pair", "left")
+    return joined.select("column_a", "column_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("pairs"),
+                         "correlation")
 
 
 def _category_text(df: DataFrame, name: str) -> Column:

@@ -67,23 +67,27 @@ def approx_profile_columns(spark: SparkSession, base_dir: str, relative_error: f
                            exact_below: int = 1_000) -> DataFrame:
     """Exact present/missing counts and approximate distinct counts of the payment table.
 
-    Distinct counts come from HyperLogLog++ sketches (one pass, fixed memory).
-    Columns whose estimate is small are recounted exactly in a second pass,
-    which is cheap precisely because they have few values, so low
-    cardinalities are never misreported.
+    Distinct counts come from HyperLogLog++ sketches (one pass, fixed memory
+    per column).  Columns whose estimate is small are recounted exactly in a
+    second pass, which is cheap precisely because they have few values, so
+    low cardinalities are never misreported.
     """
     df = read_table(spark, base_dir, "benefit_payments")
-    approx = P.profile_columns(df, approximate=True, relative_error=relative_error) \
-        .select("column", "present", "missing", F.col("distinct").alias("approx_distinct"))
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"p{i}") for i, c in enumerate(df.columns)],
+                    F.count(F.lit(1)).alias("n"))
+    counts = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"p{i}").alias("present"),
+                 (F.col("n") - F.col(f"p{i}")).alias("missing")) for i, c in enumerate(df.columns)])))
+    # One row per column: cached so the sketch pass runs once for both uses below.
+    approx = counts.join(F.broadcast(P.approx_distinct_per_column(df, relative_error)), "column").cache()
     small = [r["column"] for r in approx.where(F.col("approx_distinct") < exact_below).select("column").collect()]
-    if not small:
-        return approx
-    exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}") for i, c in enumerate(small)])
-    exact = exact.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"d{i}").alias("exact"))
-                                            for i, c in enumerate(small)])))
-    joined = approx.join(F.broadcast(exact), "column", "left")
-    return joined.select("column", "present", "missing",
-                         F.coalesce(F.col("exact"), F.col("approx_distinct")).alias("approx_distinct"))
+    if small:
+        exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}") for i, c in enumerate(small)])
+        exact = exact.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"d{i}").alias("exact"))
+                                                for i, c in enumerate(small)])))
+        approx = approx.join(F.broadcast(exact), "column", "left") \
+            .withColumn("approx_distinct", F.coalesce(F.col("exact"), F.col("approx_distinct")))
+    return approx.select("column", "present", "missing", "approx_distinct")
 
 
 def approx_numeric_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000,
