@@ -140,32 +140,33 @@ def column_kinds(df: DataFrame) -> dict[str, str]:
 
 
 def profile_numeric(df: DataFrame) -> DataFrame:
-    """Count, range, sum, mean, deviation, exact quartiles, shape and zeros per numeric column."""
+    """Count, range, sum, mean, deviation, exact quartiles, shape and zeros per numeric column.
+
+    The moments come from one grouped pass over (column, value) rows; its
+    one-row-per-column result is cached and also bounds the work of the
+    exact quartiles.
+    """
     names = numeric_columns(df)
     if not names:
         return df.sparkSession.createDataFrame([], _NUMERIC_SCHEMA)
-    aggs = []
-    for i, c in enumerate(names):
-        v = number(c)
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 F.sum(v).alias(f"s{i}"), F.avg(v).alias(f"m{i}"), F.var_samp(v).alias(f"var{i}"),
-                 F.stddev_samp(v).alias(f"sd{i}"), F.stddev_pop(v).alias(f"sdp{i}"),
-                 F.skewness(v).alias(f"sk{i}"), F.kurtosis(v).alias(f"ku{i}"),
-                 F.count_if(v == 0).alias(f"z{i}")]
-    one = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(names):
-        n, spread = F.col(f"n{i}"), F.col(f"sdp{i}")
-        shaped = (n >= 1) & spread.isNotNull() & (spread > 0)
-        structs.append(F.struct(
-            F.lit(c).alias("column"), n.alias("count"), F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"), F.col(f"s{i}").alias("sum"), F.col(f"m{i}").alias("mean"),
-            F.when(n >= 2, F.col(f"var{i}")).alias("variance"), F.when(n >= 2, F.col(f"sd{i}")).alias("stddev"),
-            F.when(shaped, F.col(f"sk{i}")).alias("skewness"), F.when(shaped, F.col(f"ku{i}")).alias("kurtosis"),
-            F.col(f"z{i}").alias("zeros")))
-    moments = _rows(one, structs)
-    quartiles = exact_percentiles(long_numbers(df, names), ["column"], "value",
-                                  {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    values = long_numbers(df, names)
+    v = F.col("value")
+    moments = values.groupBy("column").agg(
+        F.count(v).alias("count"), F.min(v).alias("min"), F.max(v).alias("max"), F.sum(v).alias("sum"),
+        F.avg(v).alias("mean"), F.var_samp(v).alias("variance"), F.stddev_samp(v).alias("stddev"),
+        F.stddev_pop(v).alias("spread"), F.skewness(v).alias("skewness"), F.kurtosis(v).alias("kurtosis"),
+        F.count_if(v == 0).alias("zeros")).cache()
+    largest = moments.agg(F.max("count")).first()[0] or 0
+    shaped = (F.col("count") >= 1) & F.col("spread").isNotNull() & (F.col("spread") > 0)
+    all_columns = df.sparkSession.createDataFrame([(c,) for c in names], "column string")
+    moments = all_columns.join(moments, "column", "left").select(
+        "column", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "min", "max", "sum", "mean",
+        F.when(F.col("count") >= 2, F.col("variance")).alias("variance"),
+        F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
+        F.when(shaped, F.col("skewness")).alias("skewness"), F.when(shaped, F.col("kurtosis")).alias("kurtosis"),
+        F.coalesce(F.col("zeros"), F.lit(0)).alias("zeros"))
+    quartiles = exact_percentiles(values, ["column"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75},
+                                  max_group_size=largest)
     joined = moments.join(quartiles, "column", "left")
     return joined.select("column", "count", "min", "max", "sum", "mean", "variance", "stddev", "q25", "median",
                          "q75", (F.col("q75") - F.col("q25")).alias("iqr"), "skewness", "kurtosis", "zeros")

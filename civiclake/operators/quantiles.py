@@ -36,21 +36,25 @@ def present_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
-                      max_band_rows: int = 2_000_000) -> DataFrame:
+                      max_band_rows: int = 2_000_000, max_group_size: int | None = None) -> DataFrame:
     """One row per group with a column per entry of ``probs`` (name -> p).
 
     Groups whose values are all null or NaN are absent.  Null keys form a
-    group of their own.
+    group of their own.  Callers that already know an upper bound on the
+    number of present values in a group pass it as ``max_group_size`` and
+    save the first pass.
     """
     names = list(probs)
     if not keys:
         # A whole-table quantile is one group with a constant key.
         return exact_percentiles(df.withColumn("__all", F.lit(0)), ["__all"], value, probs,
-                                 max_band_rows).drop("__all")
+                                 max_band_rows, max_group_size).drop("__all")
     keys = list(keys)
     base = present_values(df, keys, value)
 
-    n_max = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    n_max = max_group_size
+    if n_max is None:
+        n_max = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     accuracy = int(min(1_000_000, max(1_000, math.ceil(8 * n_max / max_band_rows))))
     margin = 4.0 / accuracy
     lows = [max(0.0, probs[k] - margin) for k in names]

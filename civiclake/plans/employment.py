@@ -72,9 +72,12 @@ def job_salary_by_section(spark: SparkSession, base_dir: str) -> DataFrame:
     hires = (read_table(spark, base_dir, TABLE)
              .where((F.col("saldo_movimentacao") == 1) & salary.isNotNull() & ~F.isnan(salary))
              .select("secao", "salario_mensal"))
+    # One row per section, read once: the largest section bounds the median work.
     stats = hires.groupBy("secao").agg(F.count(F.lit(1)).alias("hires"), F.avg(salary).alias("mean_salary"),
-                                       F.max(salary).alias("max_salary"))
-    medians = exact_percentiles(hires, ["secao"], "salario_mensal", {"median_salary": 0.5})
+                                       F.max(salary).alias("max_salary")).cache()
+    largest = stats.agg(F.max("hires")).first()[0] or 0
+    medians = exact_percentiles(hires, ["secao"], "salario_mensal", {"median_salary": 0.5},
+                                max_group_size=largest)
     joined = stats.join(medians, stats["secao"].eqNullSafe(medians["secao"]), "left")
     return joined.select(stats["secao"], "hires", "mean_salary", "median_salary", "max_salary")
 

@@ -87,11 +87,13 @@ def chart_fleet_by_type(spark: SparkSession, base_dir: str, states=("SP", "RJ",
         F.sum("quantidade").alias("total"), F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id_municipio").alias("municipalities"),
         F.min("quantidade").alias("min_qty"), F.max("quantidade").alias("max_qty"))
-    top_types = stats.orderBy(*order_keys(["total"], ["tipo_veiculo"])).limit(top)
-    # Medians only for the kept types: the top list is at most ``top`` rows.
+    # The kept types are at most ``top`` rows, read once: they bound the median work.
+    top_types = stats.orderBy(*order_keys(["total"], ["tipo_veiculo"])).limit(top).cache()
+    largest = top_types.agg(F.max("rows")).first()[0] or 0
     kept = F.broadcast(top_types.select(F.col("tipo_veiculo").alias("__kept")))
     rows_of_kept = rows.join(kept, rows["tipo_veiculo"].eqNullSafe(kept["__kept"]), "left_semi")
-    medians = exact_percentiles(rows_of_kept, ["tipo_veiculo"], "quantidade", {"median_qty": 0.5})
+    medians = exact_percentiles(rows_of_kept, ["tipo_veiculo"], "quantidade", {"median_qty": 0.5},
+                                max_group_size=largest)
     return (top_types.join(medians, top_types["tipo_veiculo"].eqNullSafe(medians["tipo_veiculo"]), "left")
             .select(top_types["tipo_veiculo"], "total", "rows", "municipalities", "min_qty", "max_qty",
                     "median_qty"))
