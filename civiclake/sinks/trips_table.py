@@ -44,10 +44,11 @@ def merge_batch(spark: SparkSession, root: str, responses: DataFrame) -> DataFra
     version = (pointer["version"] + 1) if pointer is not None else 1
     if current is not None:
         combined = current.select(*TABLE_COLUMNS).unionByName(batch)
-        seen = combined.groupBy("id").agg(F.min("first_fetched_at").alias("first_fetched_at"),
-                                          F.max("last_fetched_at").alias("last_fetched_at"))
-        winners = latest_per_key(combined.drop("first_fetched_at"), ["id"], ["last_fetched_at", "request_id"])
-        merged = winners.drop("last_fetched_at").join(seen, "id").select(*TABLE_COLUMNS)
+        # The winner is the latest version; the earliest fetch comes from all versions.
+        winners = latest_per_key(combined.withColumnRenamed("first_fetched_at", "__first"),
+                                 ["id"], ["last_fetched_at", "request_id"],
+                                 extra=[F.min("__first").alias("first_fetched_at")])
+        merged = winners.select(*TABLE_COLUMNS)
     else:
         merged = batch
     path = f"{root.rstrip('/')}/v-{version:06d}"
