@@ -186,31 +186,24 @@ def long_numbers(df: DataFrame, names: list[str]) -> DataFrame:
 def profile_histograms(df: DataFrame, bins: int = 10) -> DataFrame:
     """Equal-width distribution of every numeric column: occupied buckets with bounds and counts.
 
-    Bounds come from one aggregation (read as one row of numbers); bucket
-    counts for all columns come from a second single-pass aggregation.
+    Bounds come from one aggregation (one row per column, broadcast); the
+    counts come from (column, bucket) groups of the long (column, value)
+    layout, partially aggregated in every task.
     """
     names = numeric_columns(df)
+    schema = "column string, bucket int, lower double, upper double, count bigint"
     if not names:
-        return df.sparkSession.createDataFrame([], "column string, bucket int, lower double, upper double, count bigint")
-    bounds = df.agg(*[F.min(number(c)).alias(f"lo{i}") for i, c in enumerate(names)],
-                    *[F.max(number(c)).alias(f"hi{i}") for i, c in enumerate(names)]).first()
-    aggs, structs = [], []
-    for i, c in enumerate(names):
-        lo, hi = bounds[f"lo{i}"], bounds[f"hi{i}"]
-        if lo is None:
-            continue
-        bucket = equal_width_bucket(number(c), lo, hi, bins)
-        width = float(hi) - float(lo)
-        for b in range(bins if hi != lo else 1):
-            aggs.append(F.count_if(number(c).isNotNull() & (bucket == b)).alias(f"c{i}_{b}"))
-            structs.append(F.struct(
-                F.lit(c).alias("column"), F.lit(b).alias("bucket"),
-                F.lit(float(lo) + b * width / bins).alias("lower"),
-                F.lit(float(lo) + (b + 1) * width / bins).alias("upper"),
-                F.col(f"c{i}_{b}").alias("count")))
-    if not aggs:
-        return df.sparkSession.createDataFrame([], "column string, bucket int, lower double, upper double, count bigint")
-    return _rows(df.agg(*aggs), structs).where(F.col("count") > 0)
+        return df.sparkSession.createDataFrame([], schema)
+    values = long_numbers(df, names)
+    bounds = values.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    lo, hi, width = F.col("lo"), F.col("hi"), F.col("hi") - F.col("lo")
+    bucket = F.when(hi == lo, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("value") - lo) / width * F.lit(bins)), F.lit(bins - 1))).cast("int")
+    counts = values.join(F.broadcast(bounds), "column").groupBy("column", "lo", "hi", bucket.alias("bucket")) \
+        .agg(F.count(F.lit(1)).alias("count"))
+    b = F.col("bucket")
+    return counts.select("column", "bucket", (lo + b * width / F.lit(bins)).alias("lower"),
+                         (lo + (b + 1) * width / F.lit(bins)).alias("upper"), "count")
 
 
 def top_values_columns(df: DataFrame) -> list[str]:

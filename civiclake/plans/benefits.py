@@ -110,6 +110,20 @@ def benefit_amount_stats_by_region(spark: SparkSession, base_dir: str) -> DataFr
         F.max("v").alias("max_valor"))
 
 
+def benefit_recipients_multi_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recipients paid in two or more municipalities in the same accrual month, for review.
+
+    Keyed by the recipient id (``nis_favorecido``), never by the masked tax
+    id, which different people can share.  Grouping by recipient spreads a
+    large municipality's rows over all tasks.
+    """
+    rows = read_table(spark, base_dir, TABLE).where(F.col("id_municipio").isNotNull())
+    per_recipient = rows.groupBy("ano_competencia", "mes_competencia", "nis_favorecido").agg(
+        F.count_distinct("id_municipio").alias("municipalities"), F.count(F.lit(1)).alias("parcelas"),
+        F.sum("valor_parcela").alias("total_pago"))
+    return per_recipient.where(F.col("municipalities") >= 2)
+
+
 def approx_distinct_recipients_by_state(spark: SparkSession, base_dir: str,
                                         relative_error: float = 0.01) -> DataFrame:
     """Exact instalments and approximate distinct recipients per state and accrual year.
@@ -181,3 +195,8 @@ SELECT m.nome_regiao, b.ano_competencia, COUNT(*) AS parcelas, AVG(b.valor_parce
        MAX(b.valor_parcela)::DOUBLE AS max_valor
 FROM benefit_payments b LEFT JOIN municipality_dir m ON b.id_municipio = m.id_municipio
 WHERE b.valor_parcela IS NOT NULL GROUP BY 1, 2"""
+
+RECIPIENTS_MULTI_MUNICIPALITY_SQL = """
+SELECT ano_competencia, mes_competencia, nis_favorecido, COUNT(DISTINCT id_municipio) AS municipalities,
+       COUNT(*) AS parcelas, SUM(valor_parcela) AS total_pago
+FROM benefit_payments WHERE id_municipio IS NOT NULL GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT id_municipio) >= 2"""

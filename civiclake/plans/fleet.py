@@ -77,6 +77,22 @@ def snapshot_extract(spark: SparkSession, base_dir: str, root: str | None = None
                                      ttl_seconds=ttl_seconds, partition_by=("ano",), now=now)
 
 
+def fleet_type_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicle-type labels that differ only in accents, case or surrounding spaces.
+
+    One row per spelling whose comparison key has two or more spellings, with
+    the rows and vehicles each spelling carries, so the register can be
+    cleaned before totals per type are trusted.
+    """
+    from civiclake.functions.text import label_key
+    rows = read_table(spark, base_dir, TABLE).where(F.col("tipo_veiculo").isNotNull())
+    per_spelling = rows.groupBy(label_key(F.col("tipo_veiculo")).alias("tipo_normalizado"), "tipo_veiculo").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("quantidade").alias("quantidade"))
+    spellings = per_spelling.groupBy("tipo_normalizado").agg(F.count(F.lit(1)).alias("spellings"))
+    return per_spelling.join(spellings.where(F.col("spellings") >= 2), "tipo_normalizado") \
+        .select("tipo_normalizado", "tipo_veiculo", "rows", "quantidade", "spellings")
+
+
 def chart_fleet_by_type(spark: SparkSession, base_dir: str, states=("SP", "RJ", "MG"),
                         year_from: int = 2015, top: int = 10) -> DataFrame:
     """Chart data: totals and spread of vehicle counts per type, top types by total."""
@@ -165,3 +181,11 @@ FLEET_DECEMBER_BY_REGION_SQL = """
 SELECT f.ano, m.nome_regiao, SUM(f.quantidade) AS quantidade
 FROM fleet_counts f LEFT JOIN municipality_dir m ON f.id_municipio = m.id_municipio
 WHERE f.mes = 12 GROUP BY f.ano, m.nome_regiao"""
+
+FLEET_TYPE_SPELLING_VARIANTS_SQL = """
+WITH s AS (
+  SELECT upper(trim(translate(tipo_veiculo, 'ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëíìîïóòôõöúùûüçñ',
+                                            'AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn'))) AS tipo_normalizado,
+         tipo_veiculo, COUNT(*) AS rows, SUM(quantidade) AS quantidade
+  FROM fleet_counts WHERE tipo_veiculo IS NOT NULL GROUP BY 1, 2)
+SELECT s.*, COUNT(*) OVER (PARTITION BY tipo_normalizado) AS spellings FROM s QUALIFY spellings >= 2"""

@@ -79,7 +79,9 @@ def test_snapshot_reuses_then_expires(spark, sf0001, tmp_path):
     second = snapshot_extract(spark, compute, root, request, ttl_seconds=3600, now=lambda: clock[0])
     assert len(calls) == 1
     assert _rows(first) == _rows(second)
-    assert first.columns == fleet.load_fleet_by_municipality(spark, sf0001).columns
+    fresh = fleet.load_fleet_by_municipality(spark, sf0001)
+    assert first.columns == fresh.columns
+    assert [f.dataType for f in first.schema] == [f.dataType for f in fresh.schema]
     assert os.path.isdir(next(
         os.path.join(dp, d) for dp, dirs, _ in os.walk(root) for d in dirs if d.startswith("ano=")))
     clock[0] += 3600
