@@ -132,3 +132,17 @@ def test_money_text(spark):
     df = spark.createDataFrame([("12,5",), ("1.234,56",), ("n/d",), (None,)], "v string")
     assert [r.x for r in df.select(decimal_comma_to_double(F.col("v")).alias("x")).collect()] == [12.5, None, None, None]
     assert df.select(decimal_comma_to_double(F.col("v"), thousands=".").alias("x")).collect()[1].x == 1234.56
+
+
+def test_missing_table_is_reported_apart(spark, tmp_path):
+    from civiclake.sources.tables import TableNotFoundError, read_table
+    with pytest.raises(TableNotFoundError, match="fleet_counts"):
+        read_table(spark, str(tmp_path), "fleet_counts")
+
+
+def test_validation_fails_when_entries_are_broken(spark, sf001, tmp_path):
+    from civiclake.plans.catalog import BrokenCatalogError, validate_catalog
+    with pytest.raises(BrokenCatalogError):
+        validate_catalog(spark, sf001, raise_on_broken=True, quarantine_dir=str(tmp_path / "quarantine"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert [r.reason for r in quarantined] == ["invalid_json"]
