@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import enum
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 class Level(enum.Enum):
@@ -71,7 +71,6 @@ class ExtractRequest:
     state: str | None = None
     limit: int | None = 50_000
     family: Family | None = None
-    extra: tuple = field(default_factory=tuple)
 
     def key(self) -> dict:
         """Plain-value form used to key stored extracts."""

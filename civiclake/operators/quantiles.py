@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,8 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
                .withColumn("__pos", F.col("__p") * (F.col("__n") - 1))
                .withColumn("__k0", F.floor("__pos"))
                .withColumn("__k1", F.ceil("__pos")))
-    targets, _ = maybe_broadcast(targets)
+    # One row per group and quantile: kept so the size check and the join share one pass.
+    targets, _ = maybe_broadcast(targets.persist(StorageLevel.MEMORY_AND_DISK))
 
     cond = [base[k].eqNullSafe(targets["__t_" + k]) for k in keys]
     joined = base.join(targets, cond, "inner")

@@ -55,18 +55,16 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(spark, path):
+    if _is_single_file(batch, path):
         folder, name_only = posixpath.split(path)
         return reader.option("pathGlobFilter", name_only).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, asked of the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+def _is_single_file(batch: DataFrame, path: str) -> bool:
+    """Whether the table is one file rather than a folder of files."""
+    files = batch.inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + posixpath.basename(path))
 
 
 def scan_table(spark: SparkSession, table_id: str, prefix: str = "lake.") -> DataFrame:

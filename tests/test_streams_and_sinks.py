@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pyarrow.parquet as pq
@@ -100,7 +102,10 @@ def test_snapshot_reuses_then_expires(spark, sf0001, tmp_path):
 
 
 def test_flagship_plan_pushes_filters_and_broadcasts(spark, sf001):
-    plan = fleet.load_fleet_by_municipality(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        fleet.load_fleet_by_municipality(spark, sf001).explain()
+    plan = printed.getvalue()
     assert "PushedFilters: [IsNotNull(ano), IsNotNull(sigla_uf), GreaterThanOrEqual(ano,2018), EqualTo(sigla_uf,SP)]" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "TakeOrderedAndProject" in plan
