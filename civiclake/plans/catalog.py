@@ -88,7 +88,7 @@ def validate_catalog(spark: SparkSession, base_dir: str, raise_on_broken: bool =
     C.document_status(docs).write.mode("overwrite").parquet(quarantine_dir)
     broken = audit(entries_of(docs), inventory).where(~F.col("ok")).select(
         "doc_id", "theme", "dataset", "label", "qualified_id")
-    count = broken.count()
+    count = audit_summary(audit(entries_of(docs), inventory)).first()["broken"]
     log.warning("catalog validation: %d broken entries", count) if count else log.info("catalog is healthy")
     if count and raise_on_broken:
         raise BrokenCatalogError(count)
@@ -100,10 +100,36 @@ def catalog_unreadable_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.document_status(_docs(spark, base_dir))
 
 
+def catalog_drilldown(entries: DataFrame, theme: str | None = None, dataset: str | None = None,
+                      label: str | None = None) -> DataFrame:
+    """Children of a catalog path, or the table ids a full path resolves to.
+
+    With no theme the children are themes; with a theme, its datasets; with
+    a dataset, its labels.  Each child comes with its entry count and first
+    position, in document order.  With a label, the rows are the table ids
+    listed under the full path.
+    """
+    chosen = entries
+    for column, value in (("theme", theme), ("dataset", dataset), ("label", label)):
+        if value is not None:
+            chosen = chosen.where(F.col(column) == F.lit(value))
+    if label is not None:
+        return chosen.select("table_id").distinct()
+    level = "dataset" if dataset is None and theme is not None else ("label" if dataset is not None else "theme")
+    position = {"theme": "theme_pos", "dataset": "dataset_pos", "label": "label_pos"}[level]
+    return chosen.groupBy(F.col(level).alias("child")).agg(
+        F.count(F.lit(1)).alias("entries"), F.min(F.struct("doc_id", position)).alias("first_seen"))
+
+
+def audit_summary(audited: DataFrame) -> DataFrame:
+    """One row: entries, broken entries and whether the catalog is healthy (no broken entry)."""
+    return audited.agg(F.count(F.lit(1)).alias("entries"), F.count_if(~F.col("ok")).alias("broken")) \
+        .withColumn("healthy", F.col("broken") == 0)
+
+
 def catalog_children(spark: SparkSession, base_dir: str, theme: str = "Saúde Coletiva") -> DataFrame:
     """Datasets under one theme (exact text) with how many entries each holds."""
-    entries = entries_of(_docs(spark, base_dir)).where(F.col("theme") == F.lit(theme))
-    return entries.groupBy(F.col("dataset").alias("child")).agg(F.count(F.lit(1)).alias("entries"))
+    return catalog_drilldown(entries_of(_docs(spark, base_dir)), theme=theme).select("child", "entries")
 
 
 def catalog_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civiclake.config import ExtractRequest, Family, Level
 from civiclake.functions.dates import first_of_month
 from civiclake.operators.enrich import code_as_text, enrich_municipality
+from civiclake.operators.explore import chart_density
 from civiclake.operators.quantiles import exact_percentiles
 from civiclake.plans.extract import load_dataset
 from civiclake.sources.tables import read_municipality_dir, read_table
@@ -84,19 +85,7 @@ def job_salary_by_section(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def job_age_salary_density(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
     """Chart data: counts of moves on a bins-by-bins grid of age against salary."""
-    age, salary = F.col("idade").cast("double"), F.col("salario_mensal")
-    rows = (read_table(spark, base_dir, TABLE)
-            .where(age.isNotNull() & ~F.isnan(age) & salary.isNotNull() & ~F.isnan(salary))
-            .select(age.alias("x"), salary.alias("y")))
-    # Axis bounds are one row of four numbers, read once and used as literals.
-    bounds = rows.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    if bounds[0] is None:
-        return rows.select(F.lit(0).alias("x_bucket"), F.lit(0).alias("y_bucket"),
-                           F.lit(0).cast("long").alias("count")).limit(0)
-    from civiclake.operators.profile import equal_width_bucket
-    grid = rows.select(equal_width_bucket(F.col("x"), bounds[0], bounds[1], bins).alias("x_bucket"),
-                       equal_width_bucket(F.col("y"), bounds[2], bounds[3], bins).alias("y_bucket"))
-    return grid.groupBy("x_bucket", "y_bucket").count()
+    return chart_density(read_table(spark, base_dir, TABLE), "idade", "salario_mensal", bins)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).  NaN tests go

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from civiclake.config import ExtractRequest, Family, Level
 from civiclake.operators.enrich import enrich_municipality
-from civiclake.operators.ordering import order_keys
-from civiclake.operators.quantiles import exact_percentiles
+from civiclake.operators.explore import chart_aggregate, chart_pivot
 from civiclake.plans.extract import load_dataset
 from civiclake.session import job_dir
 from civiclake.sinks import snapshot
@@ -96,23 +95,12 @@ def fleet_type_spelling_variants(spark: SparkSession, base_dir: str) -> DataFram
 def chart_fleet_by_type(spark: SparkSession, base_dir: str, states=("SP", "RJ", "MG"),
                         year_from: int = 2015, top: int = 10) -> DataFrame:
     """Chart data: totals and spread of vehicle counts per type, top types by total."""
-    rows = (read_table(spark, base_dir, TABLE)
-            .where(F.col("sigla_uf").isin(*states) & (F.col("ano") >= year_from))
-            .select("tipo_veiculo", "quantidade", "id_municipio"))
-    stats = rows.groupBy("tipo_veiculo").agg(
-        F.sum("quantidade").alias("total"), F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("id_municipio").alias("municipalities"),
-        F.min("quantidade").alias("min_qty"), F.max("quantidade").alias("max_qty"))
-    # The kept types are at most ``top`` rows, read once: they bound the median work.
-    top_types = stats.orderBy(*order_keys(["total"], ["tipo_veiculo"])).limit(top).cache()
-    largest = top_types.agg(F.max("rows")).first()[0] or 0
-    kept = F.broadcast(top_types.select(F.col("tipo_veiculo").alias("__kept")))
-    rows_of_kept = rows.join(kept, rows["tipo_veiculo"].eqNullSafe(kept["__kept"]), "left_semi")
-    medians = exact_percentiles(rows_of_kept, ["tipo_veiculo"], "quantidade", {"median_qty": 0.5},
-                                max_group_size=largest)
-    return (top_types.join(medians, top_types["tipo_veiculo"].eqNullSafe(medians["tipo_veiculo"]), "left")
-            .select(top_types["tipo_veiculo"], "total", "rows", "municipalities", "min_qty", "max_qty",
-                    "median_qty"))
+    rows = read_table(spark, base_dir, TABLE).select("sigla_uf", "ano", "tipo_veiculo", "quantidade", "id_municipio")
+    return chart_aggregate(
+        rows, ["tipo_veiculo"],
+        {"total": ("sum", "quantidade"), "rows": ("count", "*"), "municipalities": ("distinct", "id_municipio"),
+         "min_qty": ("min", "quantidade"), "max_qty": ("max", "quantidade"), "median_qty": ("median", "quantidade")},
+        equals={"sigla_uf": states}, ranges={"ano": (year_from, None)}, top=top, order_by="total")
 
 
 def pivot_fleet_type_by_region(spark: SparkSession, base_dir: str, year: int = 2024,
@@ -123,7 +111,7 @@ def pivot_fleet_type_by_region(spark: SparkSession, base_dir: str, year: int = 2
             .select("id_municipio", "tipo_veiculo", "quantidade"))
     named = enrich_municipality(rows, read_municipality_dir(spark, base_dir), names=(("nome_regiao", "nome_regiao"),),
                                 skip_empty=False)
-    return named.groupBy("nome_regiao").pivot("tipo_veiculo", list(PIVOT_TYPES)).agg(F.sum("quantidade"))
+    return chart_pivot(named, ["nome_regiao"], "tipo_veiculo", ("sum", "quantidade"), PIVOT_TYPES)
 
 
 def fleet_december_trend_by_region(spark: SparkSession, base_dir: str, month: int = 12) -> DataFrame:
