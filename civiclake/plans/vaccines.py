@@ -91,3 +91,20 @@ SELECT CASE WHEN id_documento IN {_TOKENS} THEN NULL ELSE id_documento END AS id
        id_sistema_origem::DOUBLE AS id_sistema_origem,
        CASE WHEN observacao IN {_TOKENS} THEN NULL ELSE observacao END AS observacao
 FROM vaccine_doses"""
+
+_VACCINE_TEXT_COLUMNS = ("id_documento", "paciente_sexo", "paciente_raca_cor", "id_municipio_estabelecimento",
+                         "sigla_uf", "vacina_nome", "vacina_dose", "data_aplicacao", "lote", "observacao")
+
+
+def _parses(c: str) -> str:
+    iso = ("regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?)?"
+           "(Z|[+-]\\d{{2}}(:?\\d{{2}})?)?')").format(c=c)
+    return (f"CASE WHEN {iso} THEN try_strptime(substr({c}, 1, 10), '%Y-%m-%d') IS NOT NULL "
+            f"WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN try_strptime({c}, '%d/%m/%Y') IS NOT NULL "
+            f"ELSE FALSE END")
+
+
+DATE_COLUMN_DECISIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", COUNT({c}) AS non_null, COUNT(*) FILTER (WHERE {_parses(c)}) AS parsed, "
+    f"COUNT(*) FILTER (WHERE {_parses(c)}) >= 1 AS converted FROM vaccine_doses"
+    for c in _VACCINE_TEXT_COLUMNS)
