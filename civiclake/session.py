@@ -53,16 +53,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``checkpoint()`` at the shared folder unless one is already set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    target = shared_dir(spark) + "/rdd-checkpoints"
-    spark.sparkContext.setCheckpointDir(target)
-    return target
-
-
 def job_dir(spark: SparkSession, job: str, **identity) -> str:
     """Stable folder for one job's state, keyed by what identifies its input."""
     digest = hashlib.sha1(json.dumps(identity, sort_keys=True, default=str).encode()).hexdigest()[:16]

@@ -48,3 +48,16 @@ def test_levels_have_equal_totals(spark, rows):
         req = ExtractRequest("t", level=level, year_from=2020, state=None, limit=None, family=Family.QUANTITY)
         sums.append(extract(df, req).groupBy().sum("quantidade").first()[0])
     assert sums[0] == sums[1] == sums[2]
+
+
+@SETTINGS
+@given(codes=st.lists(st.one_of(st.none(), st.sampled_from(["1", "2", "3", " 1", "9"])), min_size=1, max_size=30))
+def test_unique_directory_keeps_row_count(spark, codes):
+    from civiclake.operators.enrich import enrich_municipality
+    facts = spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "id_municipio string, n long")
+    directory = spark.createDataFrame([("1", "A", "N"), ("2", "B", "S"), ("3", "C", None)],
+                                      "id_municipio string, nome string, nome_regiao string")
+    out = enrich_municipality(facts, directory)
+    assert out.count() == len(codes)
+    named = {r.n: r.nome_municipio for r in out.collect()}
+    assert named == {i: {"1": "A", "2": "B", "3": "C"}.get(c) for i, c in enumerate(codes)}
