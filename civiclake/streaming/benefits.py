@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civiclake.operators.aggregate import benefit_measures
 from civiclake.session import job_dir

@@ -7,7 +7,6 @@ import io
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from civiclake.plans import fleet, trips
 from civiclake.sinks.snapshot import snapshot_extract
