@@ -114,3 +114,18 @@ def test_publish_round_trip(spark, tmp_path):
     again = {(r.theme, r.dataset, r.label, r.table_id) for r in catalog.merged_entries(republished).collect()}
     merged = {(r.theme, r.dataset, r.label, r.table_id) for r in catalog.merged_entries(docs).collect()}
     assert again == merged
+
+
+def test_published_documents_flatten_to_merged_entries(spark, sf001, tmp_path):
+    published = catalog.publish_catalog(spark, sf001, str(tmp_path / "published")).collect()
+    assert all(json.loads(r.document) for r in published)
+    bodies = [(i, "2030-01-01 00:00:00", f"theme {i}", json.dumps({r.theme: json.loads(r.document)}, ensure_ascii=False))
+              for i, r in enumerate(published)]
+    docs = spark.createDataFrame(bodies, "doc_id long, publicado_em string, origem string, body string") \
+        .withColumn("publicado_em", F.col("publicado_em").cast("timestamp"))
+    again = {tuple(r) for r in catalog.merged_entries(docs).collect()}
+    merged = {tuple(r) for r in catalog.merged_entries(spark.read.parquet(os.path.join(sf001, "catalog_docs.parquet")))
+              .collect()}
+    assert again == merged
+    for r in published:
+        assert "\\u00" not in r.document

@@ -125,3 +125,74 @@ def test_named_objects_and_money(spark):
     rows = {r.id: (r.orgao, r.valorTotalViagem) for r in trips.flat_trips(responses).collect()}
     assert rows == {1: (None, 12.5), 2: ("A", None), 3: ('{"codigo":7}', None), 4: ("t", None),
                     5: ('{"codigo":"1","nome":""}', None)}
+
+
+def _day(text):
+    if not isinstance(text, str) or not re.fullmatch(r"\d{2}/\d{2}/\d{4}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%d/%m/%Y").date()
+    except ValueError:
+        return None
+
+
+def _raw_text(v):
+    if v is None:
+        return None
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return str(v) if not isinstance(v, str) else v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_raw_records_value_changes_and_windows_match_python(spark, folder):
+    base = os.path.join(data_root(), folder)
+    occ = python_occurrences(base)
+    raw = sorted(((r["request_id"], rec.get("id"), _raw_text(rec.get("pcdp")), _raw_text(rec.get("orgao")),
+                   rec.get("valorTotalViagem")) for r, _, rec in occ), key=_sort_key)
+    got_raw = sorted(((r.request_id, r.id, r.pcdp, r.orgao, r.valorTotalViagem)
+                      for r in trips.trip_records_raw(spark, base).collect()), key=_sort_key)
+    assert got_raw == raw
+
+    by_id = {}
+    for r, pos, rec in occ:
+        by_id.setdefault(rec.get("id"), []).append(((r["fetched_at"], r["request_id"], pos), rec.get("valorTotalViagem")))
+    changes = {}
+    for i, seen in by_id.items():
+        seen.sort(key=lambda t: t[0])
+        texts = {v for _, v in seen}
+        if len(texts) >= 2:
+            changes[i] = (len(texts), len(seen), _money(seen[0][1]), _money(seen[-1][1]))
+    got_changes = {r.id: (r.versions, r.occurrences, r.first_value, r.last_value)
+                   for r in trips.trip_value_changes(spark, base).collect()}
+    assert got_changes == changes
+
+    outside = sorted(((r["request_id"], rec.get("id")) for r, _, rec in occ
+                      if not (_day(rec.get("dataInicioAfastamento")) and _day(rec.get("dataFimAfastamento"))
+                              and r["janela_inicio"] <= _day(rec["dataInicioAfastamento"]) <= r["janela_fim"]
+                              and r["janela_inicio"] <= _day(rec["dataFimAfastamento"]) <= r["janela_fim"])),
+                     key=_sort_key)
+    got_outside = sorted(((r.request_id, r.id) for r in trips.trips_outside_window(spark, base).collect()),
+                         key=_sort_key)
+    assert got_outside == outside
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_spend_matches_python(spark, folder):
+    base = os.path.join(data_root(), folder)
+    best = {}
+    for r, pos, rec in python_occurrences(base):
+        order = (r["fetched_at"], r["request_id"], pos)
+        if rec.get("id") not in best or order > best[rec["id"]][0]:
+            best[rec["id"]] = (order, rec)
+    months = {}
+    for _, rec in best.values():
+        d = _day(rec.get("dataInicioAfastamento"))
+        key = d.replace(day=1) if d else None
+        m = months.setdefault(key, [0, 0.0])
+        m[0] += 1
+        m[1] += _money(rec.get("valorTotalViagem")) or 0.0
+    got = {r.mes_inicio: [r.trips, round(r.total or 0.0, 4)] for r in trips.trip_spend_monthly(spark, base).collect()}
+    assert got == {k: [v[0], round(v[1], 4)] for k, v in months.items()}
