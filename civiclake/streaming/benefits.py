@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.operators.aggregate import benefit_measures
 from civiclake.session import job_dir
 from civiclake.sources.tables import read_table_stream
-from civiclake.streaming.common import overwrite_snapshot, run_until_caught_up
+from civiclake.streaming.common import overwrite_snapshot, start_stream
 
 
 def national_totals(payments: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def national_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy("ano_competencia", "mes_competencia").agg(*benefit_measures())
 
 
-def run_national_totals(payments_stream: DataFrame, checkpoint_dir: str, out_dir: str):
+def run_national_totals(payments_stream: DataFrame, checkpoint_dir: str, out_dir: str, every: str | None = None):
     """Process all landed payments and rewrite the totals table; resumable from the checkpoint."""
     writer = national_totals(payments_stream).writeStream.outputMode("complete") \
         .foreachBatch(overwrite_snapshot(out_dir))
-    return run_until_caught_up(writer, checkpoint_dir)
+    return start_stream(writer, checkpoint_dir, every)
 
 
 def stream_benefits_national(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

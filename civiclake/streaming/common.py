@@ -19,8 +19,17 @@ def overwrite_snapshot(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_until_caught_up(writer, checkpoint_dir: str):
-    """Start a stream that processes everything available now, then stops."""
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+def start_stream(writer, checkpoint_dir: str, every: str | None = None):
+    """Start a stream from its checkpoint.
+
+    By default it processes everything available now and stops (a scheduled
+    run).  With ``every`` (for example ``"1 minute"``) it keeps running,
+    starting a micro-batch at that interval, and the running query is
+    returned for the caller to stop.
+    """
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

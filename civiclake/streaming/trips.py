@@ -8,10 +8,10 @@ from civiclake.plans.trips import flat_trips
 from civiclake.session import job_dir
 from civiclake.sources.tables import read_table_stream
 from civiclake.sources.trip_api import outcome_counts
-from civiclake.streaming.common import overwrite_snapshot, run_until_caught_up
+from civiclake.streaming.common import overwrite_snapshot, start_stream
 
 
-def run_trip_ingest(responses_stream: DataFrame, checkpoint_dir: str, table_dir: str):
+def run_trip_ingest(responses_stream: DataFrame, checkpoint_dir: str, table_dir: str, every: str | None = None):
     """Append flat trip rows for newly landed responses to a Parquet table.
 
     The file sink commits each batch in its metadata log together with the
@@ -19,14 +19,14 @@ def run_trip_ingest(responses_stream: DataFrame, checkpoint_dir: str, table_dir:
     """
     writer = flat_trips(responses_stream).writeStream.outputMode("append").format("parquet") \
         .option("path", table_dir)
-    return run_until_caught_up(writer, checkpoint_dir)
+    return start_stream(writer, checkpoint_dir, every)
 
 
-def run_outcome_counts(responses_stream: DataFrame, checkpoint_dir: str, out_dir: str):
+def run_outcome_counts(responses_stream: DataFrame, checkpoint_dir: str, out_dir: str, every: str | None = None):
     """Keep a table of response counts per outcome class current."""
     writer = outcome_counts(responses_stream).writeStream.outputMode("complete") \
         .foreachBatch(overwrite_snapshot(out_dir))
-    return run_until_caught_up(writer, checkpoint_dir)
+    return start_stream(writer, checkpoint_dir, every)
 
 
 def stream_trip_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

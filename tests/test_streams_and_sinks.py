@@ -109,3 +109,20 @@ def test_flagship_plan_pushes_filters_and_broadcasts(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_long_running_trigger_picks_up_new_files(spark, sf001, tmp_path):
+    source = os.path.join(sf001, "benefit_payments.parquet")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    schema = spark.read.parquet(source).schema
+    _land(source, landing, range(0, 1), 2)
+    query = run_national_totals(_stream(spark, landing, schema), state + "/ck", state + "/out", every="1 second")
+    try:
+        query.processAllAvailable()
+        _land(source, landing, range(1, 2), 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(state + "/out").collect())
+    assert got == sorted(tuple(r) for r in national_totals(spark.read.parquet(source)).collect())
