@@ -68,6 +68,13 @@ def test_audit_and_counts_match_python(spark, folder):
     assert counts.entries == len(expected)
     unreadable = {r.doc_id: r.reason for r in catalog.catalog_unreadable_docs(spark, base).collect()}
     assert unreadable == status
+    themes = {}
+    for e in expected:
+        t = themes.setdefault(e[1], [0, 0])
+        t[0] += 1
+        t[1] += qualify(e[4]) not in inventory
+    got = {r.theme: (r.entries, r.broken, r.broken_share) for r in catalog.catalog_broken_by_theme(spark, base).collect()}
+    assert got == {k: (v[0], v[1], v[1] / v[0]) for k, v in themes.items()}
 
 
 def test_document_shapes(spark):
