@@ -21,10 +21,10 @@ position ``p * (n - 1)`` counted from 0.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import maybe_broadcast
@@ -37,19 +37,23 @@ def present_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
-                      max_band_rows: int = 2_000_000, max_group_size: int | None = None) -> DataFrame:
+                      max_band_rows: int = 2_000_000, max_group_size: int | None = None,
+                      extra: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per group with a column per entry of ``probs`` (name -> p).
 
     Groups whose values are all null or NaN are absent.  Null keys form a
     group of their own.  Callers that already know an upper bound on the
-    number of present values in a group pass it as ``max_group_size`` and
-    save the first pass.
+    number of present values in a group (the table's row count will do) pass
+    it as ``max_group_size`` and save the first pass.  ``extra`` maps output
+    names to aggregates of the present values (for example ``F.avg``); they
+    are computed in the same pass as the sketches and returned alongside.
     """
+    extra = dict(extra or {})
     names = list(probs)
     if not keys:
         # A whole-table quantile is one group with a constant key.
         return exact_percentiles(df.withColumn("__all", F.lit(0)), ["__all"], value, probs,
-                                 max_band_rows, max_group_size).drop("__all")
+                                 max_band_rows, max_group_size, extra).drop("__all")
     keys = list(keys)
     base = present_values(df, keys, value)
 
@@ -61,9 +65,12 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
     lows = [max(0.0, probs[k] - margin) for k in names]
     highs = [min(1.0, probs[k] + margin) for k in names]
 
+    # One row per group, kept: it feeds the quantile targets and the extra statistics.
     brackets = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("__v", lows + highs, accuracy).alias("__q"))
+        F.percentile_approx("__v", lows + highs, accuracy).alias("__q"),
+        *[aggregate(F.col("__v")).alias(name) for name, aggregate in extra.items()]) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     per_prob = F.inline(F.array(*[
         F.struct(F.lit(name).alias("__name"), F.lit(float(probs[name])).alias("__p"),
                  F.col("__q")[i].alias("__lo"), F.col("__q")[len(names) + i].alias("__hi"))
@@ -72,8 +79,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
                .withColumn("__pos", F.col("__p") * (F.col("__n") - 1))
                .withColumn("__k0", F.floor("__pos"))
                .withColumn("__k1", F.ceil("__pos")))
-    # One row per group and quantile: kept so the size check and the join share one pass.
-    targets, _ = maybe_broadcast(targets.persist(StorageLevel.MEMORY_AND_DISK))
+    targets, _ = maybe_broadcast(targets)
 
     cond = [base[k].eqNullSafe(targets["__t_" + k]) for k in keys]
     joined = base.join(targets, cond, "inner")
@@ -105,5 +111,10 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
     checked = F.when(F.col("__v0").isNotNull() & F.col("__v1").isNotNull(), interpolated) \
         .otherwise(F.raise_error(F.lit("quantile bracket missed the wanted rank")))
     result = found.withColumn("__q", checked)
-    return result.groupBy(*keys).agg(*[F.max(F.when(F.col("__name") == name, F.col("__q"))).alias(name)
-                                       for name in names])
+    quantiles = result.groupBy(*keys).agg(*[F.max(F.when(F.col("__name") == name, F.col("__q"))).alias(name)
+                                            for name in names])
+    if not extra:
+        return quantiles
+    stats = brackets.select(*[F.col(k).alias("__s_" + k) for k in keys], *extra)
+    joined = quantiles.join(stats, [quantiles[k].eqNullSafe(stats["__s_" + k]) for k in keys])
+    return joined.select(*[quantiles[k] for k in keys], *names, *extra)

@@ -68,19 +68,17 @@ def late_declarations_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def job_salary_by_section(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chart data: hires, mean, exact median and maximum monthly salary per economic section."""
-    salary = F.col("salario_mensal")
-    hires = (read_table(spark, base_dir, TABLE)
-             .where((F.col("saldo_movimentacao") == 1) & salary.isNotNull() & ~F.isnan(salary))
-             .select("secao", "salario_mensal"))
-    # One row per section, read once: the largest section bounds the median work.
-    stats = hires.groupBy("secao").agg(F.count(F.lit(1)).alias("hires"), F.avg(salary).alias("mean_salary"),
-                                       F.max(salary).alias("max_salary")).cache()
-    largest = stats.agg(F.max("hires")).first()[0] or 0
-    medians = exact_percentiles(hires, ["secao"], "salario_mensal", {"median_salary": 0.5},
-                                max_group_size=largest)
-    joined = stats.join(medians, stats["secao"].eqNullSafe(medians["secao"]), "left")
-    return joined.select(stats["secao"], "hires", "mean_salary", "median_salary", "max_salary")
+    """Chart data: hires, mean, exact median and maximum monthly salary per economic section.
+
+    Count, mean and maximum are computed in the median's sketch pass; the
+    table's row count bounds the section sizes.
+    """
+    moves = read_table(spark, base_dir, TABLE)
+    hires = moves.where(F.col("saldo_movimentacao") == 1).select("secao", "salario_mensal")
+    out = exact_percentiles(hires, ["secao"], "salario_mensal", {"median_salary": 0.5},
+                            max_group_size=moves.count(),
+                            extra={"hires": F.count, "mean_salary": F.avg, "max_salary": F.max})
+    return out.select("secao", "hires", "mean_salary", "median_salary", "max_salary")
 
 
 def job_age_salary_density(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
