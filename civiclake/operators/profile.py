@@ -142,23 +142,29 @@ def column_kinds(df: DataFrame) -> dict[str, str]:
 def profile_numeric(df: DataFrame) -> DataFrame:
     """Count, range, sum, mean, deviation, exact quartiles, shape and zeros per numeric column.
 
-    The moments are computed in the same grouped pass over (column, value)
-    rows as the quartile sketches; the table's row count bounds the group
-    sizes.
+    The moments come from one code-generated grouped pass over (column, value)
+    rows; its one-row-per-column result is cached and bounds the work of the
+    exact quartiles.  (Folding the moments into the quartile sketch pass saves
+    a scan but runs them without code generation, which measured slower.)
     """
     names = numeric_columns(df)
     if not names:
         return df.sparkSession.createDataFrame([], _NUMERIC_SCHEMA)
-    moments = {"count": F.count, "min": F.min, "max": F.max, "sum": F.sum, "mean": F.avg,
-               "variance": F.var_samp, "stddev": F.stddev_samp, "spread": F.stddev_pop,
-               "skewness": F.skewness, "kurtosis": F.kurtosis, "zeros": lambda v: F.count_if(v == 0)}
-    stats = exact_percentiles(long_numbers(df, names), ["column"], "value",
-                              {"q25": 0.25, "median": 0.5, "q75": 0.75}, max_group_size=df.count(),
-                              extra=moments)
+    values = long_numbers(df, names)
+    v = F.col("value")
+    moments = values.groupBy("column").agg(
+        F.count(v).alias("count"), F.min(v).alias("min"), F.max(v).alias("max"), F.sum(v).alias("sum"),
+        F.avg(v).alias("mean"), F.var_samp(v).alias("variance"), F.stddev_samp(v).alias("stddev"),
+        F.stddev_pop(v).alias("spread"), F.skewness(v).alias("skewness"), F.kurtosis(v).alias("kurtosis"),
+        F.count_if(v == 0).alias("zeros")).cache()
+    largest = moments.agg(F.max("count")).first()[0] or 0
+    quartiles = exact_percentiles(values, ["column"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75},
+                                  max_group_size=largest)
     all_columns = df.sparkSession.createDataFrame([(c,) for c in names], "column string")
+    stats = all_columns.join(moments, "column", "left").join(quartiles, "column", "left")
     count = F.coalesce(F.col("count"), F.lit(0))
     shaped = (count >= 1) & F.col("spread").isNotNull() & (F.col("spread") > 0)
-    return all_columns.join(stats, "column", "left").select(
+    return stats.select(
         "column", count.alias("count"), "min", "max", "sum", "mean",
         F.when(count >= 2, F.col("variance")).alias("variance"), F.when(count >= 2, F.col("stddev")).alias("stddev"),
         "q25", "median", "q75", (F.col("q75") - F.col("q25")).alias("iqr"),
