@@ -108,6 +108,20 @@ def approx_distinct_per_column(df: DataFrame, relative_error: float = 0.01) -> D
     return hashed.groupBy("column").agg(F.approx_count_distinct("h", relative_error).alias("approx_distinct"))
 
 
+def _value_text(df: DataFrame, field: T.StructField) -> Column:
+    """A column's present value as text that is equal exactly when the values are equal.
+
+    Numbers are read as doubles (adding 0.0 folds -0.0 into 0.0), so 1 and
+    1.0 are one value, as in the double reading of the column.
+    """
+    t = field.dataType
+    if isinstance(t, INTEGRAL_TYPES + FRACTIONAL_TYPES):
+        return (number(field.name) + F.lit(0.0)).cast("string")
+    if isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(_col(field.name))
+    return _col(field.name).cast("string")
+
+
 def profile_columns(df: DataFrame, approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
     """Per column: present, missing and distinct counts and the kind.
 
@@ -115,23 +129,45 @@ def profile_columns(df: DataFrame, approximate: bool = False, relative_error: fl
     all 0 or 1; categorical for numbers with at most 10 distinct present
     values or text with at most 100; otherwise numeric or text (datetime for
     date and time columns).
+
+    Exact counts come from one shuffle of distinct (column, value) pairs,
+    partially aggregated in every task; with ``approximate`` the distinct
+    counts come from HyperLogLog++ sketches instead.
     """
-    aggs, structs = [], []
-    for i, f in enumerate(df.schema.fields):
-        v = present_value(df, f.name)
-        distinct = (F.approx_count_distinct(v, relative_error) if approximate else F.count_distinct(v))
-        aggs += [F.count(v).alias(f"p{i}"), F.count(F.lit(1)).alias(f"n{i}"), distinct.alias(f"d{i}")]
-        if isinstance(f.dataType, INTEGRAL_TYPES + FRACTIONAL_TYPES):
-            aggs.append(F.count_if(v.isNotNull() & ~v.isin(0.0, 1.0)).alias(f"b{i}"))
-        else:
-            aggs.append(F.lit(1).alias(f"b{i}"))
-    one = df.agg(*aggs)
-    for i, f in enumerate(df.schema.fields):
-        structs.append(F.struct(
-            F.lit(f.name).alias("column"), F.col(f"p{i}").alias("present"),
-            (F.col(f"n{i}") - F.col(f"p{i}")).alias("missing"), F.col(f"d{i}").alias("distinct"),
-            _kind(f.dataType, F.col(f"d{i}"), F.col(f"b{i}")).alias("kind")))
-    return _rows(one, structs)
+    fields = df.schema.fields
+    if approximate:
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for i, f in enumerate(fields):
+            v = present_value(df, f.name)
+            aggs.append(F.count(v).alias(f"p{i}"))
+            aggs.append(F.count_if(v.isNotNull() & ~v.isin(0.0, 1.0)).alias(f"b{i}")
+                        if isinstance(f.dataType, INTEGRAL_TYPES + FRACTIONAL_TYPES) else F.lit(1).alias(f"b{i}"))
+        counts = _rows(df.agg(*aggs), [F.struct(F.lit(f.name).alias("column"), F.col(f"p{i}").alias("present"),
+                                                (F.col("n") - F.col(f"p{i}")).alias("missing"),
+                                                F.col(f"b{i}").alias("non_binary")) for i, f in enumerate(fields)])
+        distinct = approx_distinct_per_column(df, relative_error).withColumnRenamed("approx_distinct", "distinct")
+        stats = counts.join(F.broadcast(distinct), "column")
+    else:
+        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(f.name).alias("column"), _value_text(df, f).alias("value"))
+                                              for f in fields])).alias("r")).select("r.*")
+        per_value = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        present = F.col("value").isNotNull()
+        stats = per_value.groupBy("column").agg(
+            F.sum(F.when(present, F.col("n")).otherwise(0)).alias("present"),
+            F.sum(F.when(~present, F.col("n")).otherwise(0)).alias("missing"),
+            F.count("value").alias("distinct"),
+            F.count_if(present & ~F.col("value").isin("0.0", "1.0")).alias("non_binary"))
+    all_columns = df.sparkSession.createDataFrame([(f.name, i) for i, f in enumerate(fields)], "column string, pos int")
+    stats = all_columns.join(stats, "column", "left")
+    kind = F.lit(None).cast("string")
+    for f in reversed(fields):
+        distinct_count = F.coalesce(F.col("distinct"), F.lit(0))
+        non_binary = F.coalesce(F.col("non_binary"), F.lit(0))
+        kind = F.when(F.col("column") == f.name, _kind(f.dataType, distinct_count, non_binary)).otherwise(kind)
+    return stats.orderBy("pos").select(
+        "column", F.coalesce(F.col("present"), F.lit(0)).cast("long").alias("present"),
+        F.coalesce(F.col("missing"), F.lit(0)).cast("long").alias("missing"),
+        F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("distinct"), kind.alias("kind"))
 
 
 def column_kinds(df: DataFrame) -> dict[str, str]:
