@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.keys import municipality_code_text
-from civiclake.operators.joins import maybe_broadcast
+from civiclake.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast
 from civiclake.sources.tables import read_municipality_dir, read_table
 
 # Fact tables that carry a municipality code: table, code column, and the
@@ -28,13 +28,17 @@ def unmatched_municipality_keys(spark: SparkSession, base_dir: str, links=CODE_L
     absorbs hot codes), then anti-joined with the directory codes.
     """
     directory = read_municipality_dir(spark, base_dir)
+    # One size check for the directory; each key column of it is a subset of its rows.
+    _, listed = maybe_broadcast(directory)
     parts = []
     for table, column, directory_column in links:
         facts = read_table(spark, base_dir, table)
         code = municipality_code_text(F.col(column), facts.schema[column].dataType)
         counts = facts.where(F.col(column).isNotNull()).groupBy(code.alias("id_municipio")).agg(
             F.count(F.lit(1)).alias("rows"))
-        known, _ = maybe_broadcast(directory.select(F.col(directory_column).alias("id_municipio")).distinct())
+        known = directory.select(F.col(directory_column).alias("id_municipio")).distinct()
+        if listed <= MAX_BROADCAST_ROWS:
+            known = F.broadcast(known)
         parts.append(counts.join(known, "id_municipio", "left_anti")
                      .select(F.lit(table).alias("source"), "id_municipio", "rows"))
     return reduce(DataFrame.unionByName, parts)
