@@ -36,9 +36,9 @@ def main(argv: list[str]) -> int:
         from civiclake.plans.trips import write_trip_table
         from civiclake.session import job_dir
         from civiclake.sources.tables import read_table
-        counts = write_trip_table(read_table(spark, folder, "trip_responses"),
-                                  out or job_dir(spark, "trip_table", base_dir=folder))
-        print(counts)
+        path, counts = write_trip_table(read_table(spark, folder, "trip_responses"),
+                                        out or job_dir(spark, "trip_table", base_dir=folder))
+        print(path, counts)
         return 0
     if job == "publish-catalog":
         from civiclake.plans.catalog import publish_catalog

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.keys import qualify_table_id
 from civiclake.session import job_dir
+from civiclake.sinks.versions import new_version_path, record_version, write_version
 from civiclake.sources import catalog as C
 from civiclake.sources.tables import read_table
 
@@ -85,7 +86,7 @@ def validate_catalog(spark: SparkSession, base_dir: str, raise_on_broken: bool =
     docs = _docs(spark, base_dir)
     inventory = read_table(spark, base_dir, "table_inventory")
     quarantine_dir = quarantine_dir or job_dir(spark, "catalog_quarantine", base_dir=base_dir)
-    C.document_status(docs).write.mode("overwrite").parquet(quarantine_dir)
+    write_version(C.document_status(docs), quarantine_dir)
     broken = audit(entries_of(docs), inventory).where(~F.col("ok")).select(
         "doc_id", "theme", "dataset", "label", "qualified_id")
     count = audit_summary(audit(entries_of(docs), inventory)).first()["broken"]
@@ -179,14 +180,17 @@ def nest_catalog(entries: DataFrame) -> DataFrame:
 def publish_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all documents and write one nested UTF-8 JSON document per theme.
 
-    Each theme's document is written as text under ``theme=<name>/``,
-    replacing the previous output; the returned rows are read back from the
-    written files.
+    Each publication is a new version folder with each theme's document as
+    text under ``theme=<name>/``; recording it replaces the previous
+    publication as the current one (see ``sinks.versions``).  The returned
+    rows are read back from the written files.
     """
     out_dir = out_dir or job_dir(spark, "published_catalog", base_dir=base_dir)
     nested = nest_catalog(merged_entries(_docs(spark, base_dir)))
-    nested.select("document", "theme").write.mode("overwrite").option("encoding", "UTF-8") \
-        .partitionBy("theme").text(out_dir)
+    path = new_version_path(out_dir, "catalog")
+    nested.select("document", "theme").write.mode("errorifexists").option("encoding", "UTF-8") \
+        .partitionBy("theme").text(path)
+    record_version(spark, out_dir, path)
     # The schema names the partition column as text so theme names are never re-typed.
-    written = spark.read.schema("value string, theme string").text(out_dir)
+    written = spark.read.schema("value string, theme string").text(path)
     return written.select("theme", F.col("value").alias("document"))

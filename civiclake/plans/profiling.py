@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from civiclake.operators import profile as P
 from civiclake.operators.sanitize import sanitize
 from civiclake.session import job_dir
+from civiclake.sinks.versions import new_version_path, record_version
 from civiclake.sources.tables import read_table
 
 TABLE = "job_moves"
@@ -126,12 +127,16 @@ def build_profile(df: DataFrame) -> dict[str, DataFrame]:
 
 
 def export_profile(profile: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each profile table as Parquet under ``out_dir``, replacing earlier output."""
+    """Write each profile table as Parquet in a new run folder under ``out_dir`` and record it
+    as the newest report (earlier reports stay where they are)."""
+    run = new_version_path(out_dir, "report")
     paths = {}
     for name, table in profile.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        table.coalesce(1).write.mode("overwrite").parquet(path)
+        path = f"{run}/{name}"
+        table.coalesce(1).write.mode("errorifexists").parquet(path)
         paths[name] = path
+    if profile:
+        record_version(next(iter(profile.values())).sparkSession, out_dir, run, tables=sorted(paths))
     return paths
 
 

@@ -1,47 +1,38 @@
 """A trips table keyed by trip id, upserted with each landed response batch.
 
 Without a transactional table format the table is kept as versions: each
-merge writes ``<root>/v-<n>/`` from the previous version and the batch, and
-then a pointer names it.  Readers always see a whole version.  Merging is
+merge writes a new version folder from the previous version and the batch,
+then appends a record naming it (``sinks.versions``).  Readers always see a
+whole version, and nothing written is removed.  Merging is
 a grouped reduction (latest occurrence per id), so it is idempotent:
 merging the same batch again yields the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.latest import latest_per_key
 from civiclake.plans.trips import latest_trips
 from civiclake.session import job_dir
+from civiclake.sinks.versions import latest_version, write_version
 from civiclake.sources.tables import read_table
 
 TABLE_COLUMNS = ["id", "request_id", "situacao", "orgao", "viajante", "dataInicioAfastamento",
                  "dataFimAfastamento", "destino", "valorTotalViagem", "first_fetched_at", "last_fetched_at"]
 
 
-def _pointer(spark: SparkSession, root: str):
-    try:
-        rows = spark.read.json(root + "/_current").collect()
-    except AnalysisException:
-        return None
-    return rows[0] if rows else None
-
-
 def read_trips_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The current version of the table, or None before the first merge."""
-    pointer = _pointer(spark, root)
-    return spark.read.parquet(pointer["path"]) if pointer is not None else None
+    current = latest_version(spark, root)
+    return spark.read.parquet(current["path"]) if current is not None else None
 
 
 def merge_batch(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
     """Upsert the trips of a batch of landed responses; return the new version."""
     batch = latest_trips(responses).select(*TABLE_COLUMNS)
     current = read_trips_table(spark, root)
-    pointer = _pointer(spark, root)
-    version = (pointer["version"] + 1) if pointer is not None else 1
     if current is not None:
         combined = current.select(*TABLE_COLUMNS).unionByName(batch)
         # The winner is the latest version; the earliest fetch comes from all versions.
@@ -51,11 +42,7 @@ def merge_batch(spark: SparkSession, root: str, responses: DataFrame) -> DataFra
         merged = winners.select(*TABLE_COLUMNS)
     else:
         merged = batch
-    path = f"{root.rstrip('/')}/v-{version:06d}"
-    merged.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(version, path)], "version long, path string").coalesce(1) \
-        .write.mode("overwrite").json(root + "/_current")
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(merged, root))
 
 
 def merge_trips_latest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

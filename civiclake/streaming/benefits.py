@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.operators.aggregate import benefit_measures
 from civiclake.session import job_dir
+from civiclake.sinks.versions import read_latest
 from civiclake.sources.tables import read_table_stream
-from civiclake.streaming.common import overwrite_snapshot, start_stream
+from civiclake.streaming.common import snapshot_writer, start_stream
 
 
 def national_totals(payments: DataFrame) -> DataFrame:
@@ -22,16 +23,17 @@ def national_totals(payments: DataFrame) -> DataFrame:
 def run_national_totals(payments_stream: DataFrame, checkpoint_dir: str, out_dir: str, every: str | None = None):
     """Process all landed payments and rewrite the totals table; resumable from the checkpoint."""
     writer = national_totals(payments_stream).writeStream.outputMode("complete") \
-        .foreachBatch(overwrite_snapshot(out_dir))
+        .foreachBatch(snapshot_writer(out_dir))
     return start_stream(writer, checkpoint_dir, every)
 
 
 def stream_benefits_national(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Totals per accrual month after every landed payment row has been processed."""
-    root = state_dir or job_dir(spark, "stream_benefits_national", base_dir=base_dir)
+    # The state folder is keyed by the output layout too: a new layout needs a new checkpoint.
+    root = state_dir or job_dir(spark, "stream_benefits_national", base_dir=base_dir, layout="versions")
     run_national_totals(read_table_stream(spark, base_dir, "benefit_payments"), root + "/checkpoint",
                         root + "/totals")
-    return spark.read.parquet(root + "/totals")
+    return read_latest(spark, root + "/totals")
 
 
 # Reference SQL (DuckDB): the totals once every row has arrived.

@@ -6,16 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from civiclake.sinks.versions import write_version
 
-def overwrite_snapshot(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that replaces ``out_dir`` with each batch's full result.
+
+def snapshot_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that records each batch's full result as the newest version.
 
     Used with complete output mode for results whose size is bounded by
     their keys (months, outcome classes); a batch replayed after a failure
-    writes the same rows again, so the output is never double counted.
+    writes the same rows again as a newer version, so the output is never
+    double counted.  Read the result with ``sinks.versions.read_latest``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        write_version(batch, out_dir, batch_id=batch_id)
     return write
 
 

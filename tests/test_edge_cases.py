@@ -144,5 +144,6 @@ def test_validation_fails_when_entries_are_broken(spark, sf001, tmp_path):
     from civiclake.plans.catalog import BrokenCatalogError, validate_catalog
     with pytest.raises(BrokenCatalogError):
         validate_catalog(spark, sf001, raise_on_broken=True, quarantine_dir=str(tmp_path / "quarantine"))
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    from civiclake.sinks.versions import read_latest
+    quarantined = read_latest(spark, str(tmp_path / "quarantine")).collect()
     assert [r.reason for r in quarantined] == ["invalid_json"]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from civiclake.plans import fleet, trips
 from civiclake.sinks.snapshot import snapshot_extract
+from civiclake.sinks.versions import read_latest
 from civiclake.streaming.benefits import national_totals, run_national_totals
 from civiclake.streaming.trips import run_outcome_counts, run_trip_ingest
 from civiclake.sources.trip_api import outcome_counts
@@ -41,7 +42,7 @@ def test_benefit_totals_resume_without_loss_or_double_count(spark, sf001, tmp_pa
     _land(source, landing, range(2, 5), 5)
     run_national_totals(_stream(spark, landing, schema), state + "/ck", state + "/out")
     run_national_totals(_stream(spark, landing, schema), state + "/ck", state + "/out")
-    got = sorted(tuple(r) for r in spark.read.parquet(state + "/out").collect())
+    got = sorted(tuple(r) for r in read_latest(spark, state + "/out").collect())
     expected = sorted(tuple(r) for r in national_totals(spark.read.parquet(source)).collect())
     assert got == expected
 
@@ -61,7 +62,7 @@ def test_trip_ingest_and_counts_resume_exactly_once(spark, sf001, tmp_path):
     batch = spark.read.parquet(source)
     got = sorted(tuple(r) for r in spark.read.parquet(state + "/trips").collect())
     assert got == sorted(tuple(r) for r in trips.flat_trips(batch).collect())
-    counts = sorted(tuple(r) for r in spark.read.parquet(state + "/counts").collect())
+    counts = sorted(tuple(r) for r in read_latest(spark, state + "/counts").collect())
     assert counts == sorted(tuple(r) for r in outcome_counts(batch).collect())
 
 
@@ -97,7 +98,9 @@ def test_snapshot_reuses_then_expires(spark, sf0001, tmp_path):
         snapshot_extract(spark, broken, root, failing, now=lambda: clock[0])
     except RuntimeError:
         pass
-    assert not os.path.exists(os.path.join(root, "_current"))
+    from civiclake.sinks.versions import latest_version
+    from civiclake.sinks.snapshot import request_key
+    assert latest_version(spark, os.path.join(root, request_key(failing))) is None
 
 
 def test_flagship_plan_pushes_filters_and_broadcasts(spark, sf001):
@@ -124,5 +127,5 @@ def test_long_running_trigger_picks_up_new_files(spark, sf001, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = sorted(tuple(r) for r in spark.read.parquet(state + "/out").collect())
+    got = sorted(tuple(r) for r in read_latest(spark, state + "/out").collect())
     assert got == sorted(tuple(r) for r in national_totals(spark.read.parquet(source)).collect())
