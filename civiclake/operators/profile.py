@@ -13,6 +13,7 @@ partially aggregated before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +51,17 @@ def present_value(df: DataFrame, name: str) -> Column:
     return number(name) if isinstance(t, INTEGRAL_TYPES + FRACTIONAL_TYPES) else _col(name)
 
 
+def stack_rows(df: DataFrame, records: list[tuple], names: Sequence[str]) -> DataFrame:
+    """One output row per input row and record: ``records`` are equal-length tuples of
+    Columns (or plain values), ``names`` their output names.
+
+    Spark's ``stack`` generator turns k records into k rows inside the scan's
+    stage; the rows are then aggregated before any shuffle.
+    """
+    cells = [c if isinstance(c, Column) else F.lit(c) for record in records for c in record]
+    return df.select(F.stack(F.lit(len(records)), *cells).alias(*names))
+
+
 def _rows(one_row: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn a one-row aggregate into one row per struct."""
     return one_row.select(F.inline(F.array(*structs)))
@@ -101,10 +113,9 @@ def approx_distinct_per_column(df: DataFrame, relative_error: float = 0.01) -> D
     (column, hash), so every row updates one sketch and the aggregation row
     stays narrow.  Missing values (null or NaN) are left out.
     """
-    hashed = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column"),
-                 F.when(present_value(df, f.name).isNotNull(), F.xxhash64(present_value(df, f.name))).alias("h"))
-        for f in df.schema.fields])).alias("r")).select("r.*")
+    hashed = stack_rows(df, [(f.name, F.when(present_value(df, f.name).isNotNull(),
+                                             F.xxhash64(present_value(df, f.name))))
+                             for f in df.schema.fields], ["column", "h"])
     return hashed.groupBy("column").agg(F.approx_count_distinct("h", relative_error).alias("approx_distinct"))
 
 
@@ -148,8 +159,7 @@ def profile_columns(df: DataFrame, approximate: bool = False, relative_error: fl
         distinct = approx_distinct_per_column(df, relative_error).withColumnRenamed("approx_distinct", "distinct")
         stats = counts.join(F.broadcast(distinct), "column")
     else:
-        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(f.name).alias("column"), _value_text(df, f).alias("value"))
-                                              for f in fields])).alias("r")).select("r.*")
+        pairs = stack_rows(df, [(f.name, _value_text(df, f)) for f in fields], ["column", "value"])
         per_value = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
         present = F.col("value").isNotNull()
         stats = per_value.groupBy("column").agg(
@@ -215,8 +225,7 @@ _NUMERIC_SCHEMA = ("column string, count bigint, min double, max double, sum dou
 
 def long_numbers(df: DataFrame, names: list[str]) -> DataFrame:
     """(column, value) rows for the present values of the named numeric columns."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), number(c).alias("value")) for c in names]))
-    return df.select(pairs.alias("__p")).select("__p.column", "__p.value").where(F.col("value").isNotNull())
+    return stack_rows(df, [(c, number(c)) for c in names], ["column", "value"]).where(F.col("value").isNotNull())
 
 
 def profile_histograms(df: DataFrame, bins: int = 10) -> DataFrame:
@@ -258,9 +267,8 @@ def profile_top_values(df: DataFrame, k: int = 10) -> DataFrame:
     rows per task.
     """
     names = top_values_columns(df)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _col(c).cast("string").alias("value"))
-                                for c in names]))
-    longv = df.select(pairs.alias("__p")).select("__p.column", "__p.value").where(F.col("value").isNotNull())
+    longv = stack_rows(df, [(c, _col(c).cast("string")) for c in names], ["column", "value"]) \
+        .where(F.col("value").isNotNull())
     counts = longv.groupBy("column", "value").count()
     order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -290,10 +298,8 @@ def assoc_numeric(df: DataFrame) -> DataFrame:
     shifted = df.select(*[(number(c) - F.lit(float(centers[f"m{i}"] or 0.0))).alias(f"s{i}")
                           for i, c in enumerate(names)])
     index = {c: i for i, c in enumerate(names)}
-    records = shifted.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.col(f"s{index[a]}").alias("x"), F.col(f"s{index[b]}").alias("y"))
-        for k, (a, b) in enumerate(pairs)])).alias("r")).select("r.*") \
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    records = stack_rows(shifted, [(k, F.col(f"s{index[a]}"), F.col(f"s{index[b]}")) for k, (a, b) in enumerate(pairs)],
+                         ["pair", "x", "y"]).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     x, y = F.col("x"), F.col("y")
     sums = records.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
@@ -338,10 +344,9 @@ def assoc_categorical(df: DataFrame, kinds: dict[str, str] | None = None) -> Dat
     combos = df.select(*[_category_text(df, c).alias(f"v{i}") for i, c in enumerate(cats)]) \
         .groupBy(*[f"v{i}" for i in range(len(cats))]).agg(F.count(F.lit(1)).alias("n"))
     pair_list = list(combinations(range(len(cats)), 2))
-    stacked = combos.select(F.explode(F.array(*[
-        F.struct(F.lit(cats[a]).alias("x"), F.lit(cats[b]).alias("y"), F.col(f"v{a}").alias("vx"),
-                 F.col(f"v{b}").alias("vy"), F.col("n").alias("n")) for a, b in pair_list])).alias("s")) \
-        .select("s.*").where(F.col("vx").isNotNull() & F.col("vy").isNotNull())
+    stacked = stack_rows(combos, [(cats[a], cats[b], F.col(f"v{a}"), F.col(f"v{b}"), F.col("n"))
+                                  for a, b in pair_list], ["x", "y", "vx", "vy", "n"]) \
+        .where(F.col("vx").isNotNull() & F.col("vy").isNotNull())
     joint = stacked.groupBy("x", "y", "vx", "vy").agg(F.sum("n").alias("n"))
     h_xy = joint.groupBy("x", "y").agg(F.sum("n").alias("N"), F.sum(nlogn("n")).alias("sxy"))
     h_x = joint.groupBy("x", "y", "vx").agg(F.sum("n").alias("m")).groupBy("x", "y").agg(F.sum(nlogn("m")).alias("sx"))
@@ -379,10 +384,8 @@ def assoc_mixed(df: DataFrame, kinds: dict[str, str] | None = None) -> DataFrame
     schema = "column_numeric string, column_category string, pairs bigint, eta double"
     if not nums or not cats:
         return df.sparkSession.createDataFrame([], schema)
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(v).alias("v_name"), F.lit(c).alias("c_name"), number(v).alias("v"),
-                 _category_text(df, c).alias("c")) for v in nums for c in cats])).alias("s")) \
-        .select("s.*").where(F.col("v").isNotNull() & F.col("c").isNotNull())
+    stacked = stack_rows(df, [(v, c, number(v), _category_text(df, c)) for v in nums for c in cats],
+                         ["v_name", "c_name", "v", "c"]).where(F.col("v").isNotNull() & F.col("c").isNotNull())
     per_cat = stacked.groupBy("v_name", "c_name", "c").agg(
         F.count(F.lit(1)).alias("nk"), F.avg("v").alias("mk"), F.var_pop("v").alias("vk"))
     pair = Window.partitionBy("v_name", "c_name")
