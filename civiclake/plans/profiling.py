@@ -112,11 +112,16 @@ PROFILE_TABLES = ("overview", "columns", "numeric", "histograms", "top_values",
 
 
 def build_profile(df: DataFrame) -> dict[str, DataFrame]:
-    """Every profile table of a cleaned DataFrame, keyed by name."""
-    kinds = P.column_kinds(df)
+    """Every profile table of a cleaned DataFrame, keyed by name.
+
+    The column profile (one row per column) is computed once: it is saved and
+    its kinds choose the columns of the association tables.
+    """
+    columns = P.profile_columns(df).cache()
+    kinds = {r["column"]: r["kind"] for r in columns.select("column", "kind").collect()}
     return {
         "overview": P.profile_overview(df),
-        "columns": P.profile_columns(df),
+        "columns": columns,
         "numeric": P.profile_numeric(df),
         "histograms": P.profile_histograms(df),
         "top_values": P.profile_top_values(df),
