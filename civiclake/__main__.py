@@ -5,6 +5,9 @@ Jobs:
   ingest-trips      write the flat trip table from landed responses and print outcome counts
   publish-catalog   write one nested JSON document per theme
   profile-report    save every profile table of the cleaned employment table
+  load-fleet        vehicles at a level (municipality, state, national or raw); options
+                    after the output folder: level, state, first year, cap ("none" for no cap)
+  load-benefits     benefit money and recipient rows at a level, same options
 """
 
 from __future__ import annotations
@@ -15,8 +18,11 @@ import sys
 from civiclake.session import build_session
 
 
+JOBS = ("validate-catalog", "ingest-trips", "publish-catalog", "profile-report", "load-fleet", "load-benefits")
+
+
 def main(argv: list[str]) -> int:
-    if len(argv) < 2:
+    if len(argv) < 2 or argv[0] not in JOBS:
         print(__doc__)
         return 2
     job, folder = argv[0], argv[1]
@@ -44,6 +50,26 @@ def main(argv: list[str]) -> int:
         from civiclake.plans.catalog import publish_catalog
         print(publish_catalog(spark, folder, out).count(), "themes published")
         return 0
+    if job in ("load-fleet", "load-benefits"):
+        from pyspark.sql import Observation
+
+        from civiclake.config import Level
+        from civiclake.plans import benefits, fleet
+        from civiclake.plans.extract import deliver
+        from civiclake.session import job_dir
+        options = argv[3:]
+        level = Level(options[0]) if options else Level.MUNICIPALITY
+        state = options[1] if len(options) > 1 and options[1] != "none" else None
+        year = int(options[2]) if len(options) > 2 else 2018
+        cap = None if len(options) > 3 and options[3] == "none" else (int(options[3]) if len(options) > 3 else 50_000)
+        observation = Observation("delivered")
+        if job == "load-fleet":
+            df = fleet.load_fleet(spark, folder, fleet.fleet_request(level, year, state, cap), observation)
+        else:
+            df = benefits.load_benefits(spark, folder, benefits.benefit_request(level, year, state, cap), observation)
+        path, rows = deliver(df, out or job_dir(spark, job, base_dir=folder), observation)
+        print(f"{rows} rows delivered to {path}")
+        return 0
     if job == "profile-report":
         from civiclake.plans.profiling import profile_report
         profile_report(spark, folder, out).show(truncate=False)

@@ -7,7 +7,7 @@ its accrual month (``ano_competencia``/``mes_competencia``) and payment month
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.config import ExtractRequest, Family, Level
@@ -27,12 +27,13 @@ def benefit_request(level: Level, year_from: int = 2018, state: str | None = "SP
                           limit=limit, family=Family.BENEFITS)
 
 
-def load_benefits(spark: SparkSession, base_dir: str, request: ExtractRequest) -> DataFrame:
+def load_benefits(spark: SparkSession, base_dir: str, request: ExtractRequest,
+                  observation: Observation | None = None) -> DataFrame:
     """Load benefit payments for any request (see ``load_dataset``)."""
     facts = read_table(spark, base_dir, TABLE)
     wants_names = request.level in (Level.MUNICIPALITY, Level.RAW)
     directory = read_municipality_dir(spark, base_dir) if wants_names else None
-    return load_dataset(facts, directory, request)
+    return load_dataset(facts, directory, request, observation)
 
 
 def load_benefits_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:

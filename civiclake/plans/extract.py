@@ -103,3 +103,16 @@ def load_dataset(df: DataFrame, directory: DataFrame | None, request: ExtractReq
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     return out
+
+
+def deliver(df: DataFrame, out_dir: str, observation: Observation) -> tuple[str, int]:
+    """Write a load observed with ``observation`` as a new version of ``out_dir``.
+
+    Returns the written folder and the delivered row count, which the
+    observation collected while the rows were written (no second pass).
+    """
+    from civiclake.sinks.versions import write_version
+    path = write_version(df, out_dir)
+    rows = int(observation.get["rows"])
+    log.info("delivered %d rows to %s", rows, path)
+    return path, rows
