@@ -102,24 +102,26 @@ def chart_trend(df: DataFrame, time: str, grain: str, measures: Mapping[str, tup
                                          for name, (kind, column) in measures.items()])
 
 
-def _bucket(value: Column, lo: Column, hi: Column, bins: int) -> Column:
-    return F.when(hi == lo, F.lit(0)).otherwise(
-        F.least(F.floor((value - lo) / (hi - lo) * F.lit(bins)), F.lit(bins - 1))).cast("int")
+def _bucket(value: Column, lo: float, hi: float, bins: int) -> Column:
+    if hi == lo:
+        return F.lit(0)
+    return F.least(F.floor((value - F.lit(lo)) / (F.lit(hi) - F.lit(lo)) * F.lit(bins)), F.lit(bins - 1)).cast("int")
 
 
 def chart_density(df: DataFrame, x: str, y: str, bins: int = 20, x_name: str = "x_bucket",
                   y_name: str = "y_bucket") -> DataFrame:
     """Counts of rows on a bins-by-bins grid of two numeric axes (present values only).
 
-    Axis bounds are one aggregated row, attached by a broadcast join on a
-    constant key; each row then falls in one grid cell.
+    The axis bounds are one aggregated row of four numbers, read once and
+    used as literals, so each row falls in its grid cell within the scan's
+    stage and only (cell, count) partials are shuffled.
     """
     xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
     rows = df.where(xv.isNotNull() & ~F.isnan(xv) & yv.isNotNull() & ~F.isnan(yv)) \
-        .select(xv.alias("__x"), yv.alias("__y"), F.lit(0).alias("__one"))
-    bounds = rows.groupBy("__one").agg(F.min("__x").alias("__x0"), F.max("__x").alias("__x1"),
-                                       F.min("__y").alias("__y0"), F.max("__y").alias("__y1"))
-    cells = rows.join(F.broadcast(bounds), "__one").select(
-        _bucket(F.col("__x"), F.col("__x0"), F.col("__x1"), bins).alias(x_name),
-        _bucket(F.col("__y"), F.col("__y0"), F.col("__y1"), bins).alias(y_name))
+        .select(xv.alias("__x"), yv.alias("__y"))
+    bounds = rows.agg(F.min("__x"), F.max("__x"), F.min("__y"), F.max("__y")).first()
+    if bounds[0] is None:
+        return rows.select(F.lit(0).alias(x_name), F.lit(0).alias(y_name)).groupBy(x_name, y_name).count()
+    cells = rows.select(_bucket(F.col("__x"), bounds[0], bounds[1], bins).alias(x_name),
+                        _bucket(F.col("__y"), bounds[2], bounds[3], bins).alias(y_name))
     return cells.groupBy(x_name, y_name).count()
