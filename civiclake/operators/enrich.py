@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.keys import municipality_code_text
-from civiclake.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast
+from civiclake.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast, salted_left_join
 
 log = logging.getLogger("civiclake")
 
@@ -32,7 +32,8 @@ def enrich_municipality(df: DataFrame, directory: DataFrame, key: str = "id_muni
     ``_x`` (facts) and ``_y`` (directory).  Facts without ``key`` and an empty
     directory leave the input unchanged.  The directory is broadcast only when
     its row count is within ``max_broadcast_rows``, checked with one bounded
-    count.
+    count; a larger directory is joined with salted keys (see
+    ``salted_left_join``).
     """
     if key not in df.columns:
         return df
@@ -51,5 +52,8 @@ def enrich_municipality(df: DataFrame, directory: DataFrame, key: str = "id_muni
     if n == 0 and skip_empty:
         log.warning("municipality directory is empty: names not joined")
         return df
+    if n > max_broadcast_rows:
+        # Too large to broadcast: salt the join so a hot code is spread over several tasks.
+        return salted_left_join(facts, dim, key, "__dir_key").drop("__dir_key")
     joined = facts.join(dim, facts[key] == dim["__dir_key"], "left")
     return joined.drop("__dir_key")

@@ -147,3 +147,15 @@ def test_validation_fails_when_entries_are_broken(spark, sf001, tmp_path):
     from civiclake.sinks.versions import read_latest
     quarantined = read_latest(spark, str(tmp_path / "quarantine")).collect()
     assert [r.reason for r in quarantined] == ["invalid_json"]
+
+
+def test_salted_join_matches_plain_join_for_a_hot_code(spark):
+    # A made-up hot code carries most facts; the directory is forced over the broadcast bound.
+    facts = spark.createDataFrame([("1", i) for i in range(300)] + [("2", 1000), (None, 1001), ("9", 1002)],
+                                  "id_municipio string, n long")
+    directory = spark.createDataFrame([("1", "A", "N"), ("2", "B", "S"), ("2", "B2", "S"), ("3", "C", "S")],
+                                      "id_municipio string, nome string, nome_regiao string")
+    salted = enrich_municipality(facts, directory, max_broadcast_rows=1)
+    plain = enrich_municipality(facts, directory)
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert salted.count() == 304
