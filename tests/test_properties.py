@@ -61,3 +61,31 @@ def test_unique_directory_keeps_row_count(spark, codes):
     assert out.count() == len(codes)
     named = {r.n: r.nome_municipio for r in out.collect()}
     assert named == {i: {"1": "A", "2": "B", "3": "C"}.get(c) for i, c in enumerate(codes)}
+
+
+def _money_rule(text):
+    if text is None:
+        return None
+    dotted = text.replace(",", ".")
+    import re
+    # A plain decimal number is written with ASCII digits only.
+    return float(dotted) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", dotted) else None
+
+
+money_text = st.one_of(
+    st.none(),
+    st.from_regex(r"\A-?\d{1,7}(,\d{1,2})?\Z"),
+    st.from_regex(r"\A-?[0-9]{1,7}(,[0-9]{1,2})?\Z"),
+    st.from_regex(r"\A[0-9]{1,3}(\.[0-9]{3})+,[0-9]{2}\Z"),
+    st.sampled_from(["n/d", "", " 12,5", "12,5 ", "1e3", "NaN", ",5", "5,", "+3,25", "--1"]))
+
+
+@SETTINGS
+@given(values=st.lists(money_text, min_size=1, max_size=30))
+def test_money_text_follows_the_decimal_comma_rule(spark, values):
+    from pyspark.sql import functions as F
+
+    from civiclake.functions.text import decimal_comma_to_double
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.x for r in df.select(decimal_comma_to_double(F.col("v")).alias("x")).collect()]
+    assert got == [_money_rule(v) for v in values]
