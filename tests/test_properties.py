@@ -89,3 +89,33 @@ def test_money_text_follows_the_decimal_comma_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.x for r in df.select(decimal_comma_to_double(F.col("v")).alias("x")).collect()]
     assert got == [_money_rule(v) for v in values]
+
+
+def _date_rule(text):
+    import datetime as dt
+    import re
+    if text is None:
+        return None
+    for pattern, fmt in ((r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"), (r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y")):
+        if re.fullmatch(pattern, text):
+            try:
+                return dt.datetime.strptime(text, fmt).date()
+            except ValueError:
+                return None
+    return None
+
+
+date_text = st.one_of(
+    st.none(),
+    st.builds(lambda y, m, d: f"{y:04d}-{m:02d}-{d:02d}", st.integers(1, 2100), st.integers(0, 13), st.integers(0, 32)),
+    st.builds(lambda y, m, d: f"{d:02d}/{m:02d}/{y:04d}", st.integers(1, 2100), st.integers(0, 13), st.integers(0, 32)),
+    st.sampled_from(["x", "", "2020", "110001", "2021-2-3", "1/2/2020", "NaT", "2020-01-02 "]))
+
+
+@SETTINGS
+@given(values=st.lists(date_text, min_size=1, max_size=30))
+def test_date_text_follows_the_calendar(spark, values):
+    from civiclake.functions.dates import parse_date_text
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.d for r in df.select(parse_date_text("v").alias("d")).collect()]
+    assert got == [_date_rule(v) for v in values]
