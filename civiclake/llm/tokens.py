@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
+# Byte-level tokenizers write each byte as one printable character: these bytes, in order, as U+0100 and up.
+_BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+MARKS = ".,;:!?%$#&*|"  # marks that end a word; none of them starts a contraction
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,21 +30,40 @@ class TokenEncoder(dict):
 
     Most tokenizers with word-end marks drop white space, so a text's ids are the
     ids of its chunks in a row. Where that does not hold, whole texts are encoded.
+    If the tokenizer also folds case and splits punctuation off, a chunk such as
+    "Word," is put together from the ids of "word" and ",".
     """
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 1_500_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.by_chunk = self._ids("so  it's 1 a") == b"".join(map(self._ids, ("so", "", "it's", "1", "a")))
+        self.by_word = all(self._ids("É" + word + mark) == self._ids("é" + word) + self._ids(mark)
+                           for word in ("t", "tude", "OH") for mark in (".", ",;", "%%%", "|"))
+        self.by_model = self.by_word and all(
+            self._word_ids(word) == self._ids(word) for word in ("a", "tude", "été", "größe", "àß", "слово"))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of a lower-case word straight from the model, which skips the steps that change nothing in it."""
+        characters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return np.array([token.id for token in self.model.tokenize(characters)], ID_TYPE).tobytes()
+
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._ids(chunk)
+        word = chunk.rstrip(MARKS)
+        plain = word.lower()
+        if not (self.by_word and plain.isalpha() and word.isalpha() and "Σ" not in word and is_normalized("NFC", plain)):
+            ids = self._ids(chunk)
+        elif plain != chunk:
+            ids = self[plain] + self[chunk[len(word):]] if word != chunk else self[plain]
+        else:
+            ids = self._word_ids(chunk) if self.by_model else self._ids(chunk)
         if len(chunk) <= 64:
             if len(self) >= self.limit:
                 self.clear()
@@ -51,7 +74,11 @@ class TokenEncoder(dict):
         """Ids as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, text.split(" "))) if self.by_chunk else self._ids(text)
+        if not self.by_chunk:
+            return self._ids(text)
+        if self.by_word and "Σ" not in text and "İ" not in text:
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _WORKER_ENCODERS: dict[str, TokenEncoder] = {}
