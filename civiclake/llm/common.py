@@ -46,7 +46,7 @@ def alphanumeric_words(text: bytes) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words, remembered by the worker up to ``limit`` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self.limit = limit
 
