@@ -215,9 +215,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 def documents_with_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: identifiers by kind, a checksum of those as written, and all spans as text."""
     found = find_personal_data(read_table(spark, sf_dir, "documents"))
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
     listed = lambda spans: F.concat_ws(",", F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
     return found.select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in KINDS),
+        "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed("written").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
