@@ -11,19 +11,20 @@ from civiclake.llm.common import stored
 def component_labels(links: DataFrame) -> DataFrame:
     """Label the nodes of ``links`` (a, b): equal labels mean connected.
 
-    Each round, every node joins the neighbour (or itself) that comes first in an
-    order drawn anew for the round, and links move to the nodes joined. A random
-    order shrinks long chains by a constant factor per round, and the
-    aggregations are partial, so a node with very many links does no harm.
+    Each round, every node joins the one with the most links among its neighbours
+    and itself; an order drawn anew for the round settles ties. Links then move to the
+    nodes joined. Stars collapse in one round and long chains shrink by a constant
+    factor per round. The aggregations are partial, so a node with very many links does
+    no harm.
     """
     labels, turn = None, 0
     links = stored(links.where("a != b").select("a", "b").distinct(), "links")
     while turn == 0 or not links.isEmpty():
-        order = lambda node: F.struct(F.xxhash64(F.lit(turn), node).alias("order"), node.alias("node"))
         both = links.union(links.select("b", "a"))
-        joined = stored(both.groupBy("a").agg(F.least(F.min(order(F.col("b"))), F.first(order(F.col("a"))))
-                                              .getField("node").alias("label"))
-                        .withColumnRenamed("a", "node"), "joined")
+        rank = both.groupBy("a").count().select(
+            F.col("a").alias("b"), F.struct(-F.col("count"), F.xxhash64(F.lit(turn), "a"), F.col("a").alias("node")).alias("rank"))
+        joined = stored(both.union(rank.select("b", "b")).join(rank, "b").groupBy("a")
+                        .agg(F.min("rank").getField("node").alias("label")).withColumnRenamed("a", "node"), "joined")
         step = joined.select(F.col("node").alias("label"), F.col("label").alias("next"))
         labels = joined if labels is None else labels.join(step, "label", "left") \
             .select("node", F.coalesce("next", "label").alias("label"))

@@ -24,8 +24,6 @@ from civiclake.llm.components import component_labels
 from civiclake.sources.tables import read_table
 
 BANDS, ROWS = 32, 5
-# Orders in which a bucket's centre is chosen; more orders give a document more centres.
-CENTRES = 4
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -114,7 +112,7 @@ def _stars(members: DataFrame, groups: DataFrame | None, turn: int, percent: int
     else:
         members = members.join(groups, "node", "left").withColumns({
             "component": F.coalesce("component", "node"), "weight": F.coalesce("weight", F.lit(1))})
-    order = F.xxhash64("node", F.col("band") % CENTRES, F.lit(turn))
+    order = F.xxhash64("node", "band", F.lit(turn))  # another centre in each band
     centres = members.groupBy("bucket").agg(
         F.min(F.struct("weight", order.alias("order"), "node", "n_shingles", "component")).alias("centre"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
