@@ -24,6 +24,10 @@ from civiclake.llm.components import component_labels
 from civiclake.sources.tables import read_table
 
 BANDS, ROWS = 32, 5
+# Orders in which a bucket's centre is chosen; more orders give a document more centres.
+CENTRES = 4
+# After the first comparison, documents outside the large groups become centres this many times.
+FOLLOW_UPS = 2
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -112,7 +116,7 @@ def _stars(members: DataFrame, groups: DataFrame | None, turn: int, percent: int
     else:
         members = members.join(groups, "node", "left").withColumns({
             "component": F.coalesce("component", "node"), "weight": F.coalesce("weight", F.lit(1))})
-    order = F.xxhash64("node", "band", F.lit(turn))  # another centre in each band
+    order = F.xxhash64("node", F.col("band") % CENTRES, F.lit(turn))
     centres = members.groupBy("bucket").agg(
         F.min(F.struct("weight", order.alias("order"), "node", "n_shingles", "component")).alias("centre"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -164,18 +168,18 @@ def _linked_groups(sets: DataFrame, docs: DataFrame, size: int, percent: int) ->
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary"))
                    .join(members.select("node").distinct(), "node", "left_semi"), "candidate-texts")
     sketches = sets.select("node", "sketch").join(members.select("node").distinct(), "node", "left_semi")
-    groups, turn = None, 0
-    while True:
+    groups = None
+    for turn in range(1 + FOLLOW_UPS):
         pairs = stored(_likely(_stars(members, groups, turn, percent), sketches, percent), "candidates")
         links = stored(_confirmed(pairs, texts, size, percent), "links")
         if turn and links.isEmpty():
-            return groups
+            break
         if groups is not None:
             links = links.union(groups.select("node", "component"))
         labels = component_labels(links)
         names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("weight"))
         groups = stored(labels.join(names, "label").select("node", "component", "weight"), "groups")
-        turn += 1
+    return groups
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
