@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Whole-value shapes of date text: ISO day with an optional time of day and
 # offset, and day/month/year.  Bare digits such as 2020 or 110001 never match.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-DAY_MONTH_YEAR_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+DAY_MONTH_YEAR_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
 
 
 def first_of_month(year: Column | str, month: Column | str) -> Column:

@@ -24,13 +24,13 @@ def code_as_text(df: DataFrame, key: str) -> DataFrame:
 
 def enrich_municipality(df: DataFrame, directory: DataFrame, key: str = "id_municipio",
                         directory_key: str = "id_municipio", names=DEFAULT_NAMES,
-                        skip_empty: bool = True, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join directory names onto facts by municipality code as text.
 
     A code listed twice in the directory yields two rows; a null or unknown
     code gets null names.  Names that clash with fact columns are suffixed
-    ``_x`` (facts) and ``_y`` (directory).  Facts without ``key`` and an empty
-    directory leave the input unchanged.  The directory is broadcast only when
+    ``_x`` (facts) and ``_y`` (directory).  Facts without ``key`` stay
+    unchanged; an empty directory gives null names.  The directory is broadcast only when
     its row count is within ``max_broadcast_rows``, checked with one bounded
     count; a larger directory is joined with salted keys (see
     ``salted_left_join``).
@@ -49,9 +49,8 @@ def enrich_municipality(df: DataFrame, directory: DataFrame, key: str = "id_muni
         renamed.append(out)
     dim = directory.select(*dim_cols)
     dim, n = maybe_broadcast(dim, max_broadcast_rows)
-    if n == 0 and skip_empty:
-        log.warning("municipality directory is empty: names not joined")
-        return df
+    if n == 0:
+        log.warning("municipality directory is empty: all names are null")
     if n > max_broadcast_rows:
         # Too large to broadcast: salt the join so a hot code is spread over several tasks.
         return salted_left_join(facts, dim, key, "__dir_key").drop("__dir_key")

@@ -65,8 +65,7 @@ def chart_aggregate(df: DataFrame, dimensions: Sequence[str], measures: Mapping[
         out = out.orderBy(*order_keys([order_by or next(iter(measures))], dimensions)).limit(top)
     largest = None
     if medians:
-        # The groups are the chart's rows, read once: the largest bounds the median work.
-        out = out.cache()
+        # The largest group bounds the median work.
         largest = out.agg(F.max("__n")).first()[0] or 0
     out = out.drop("__n")
     for name, (_, column) in medians.items():

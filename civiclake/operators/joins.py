@@ -26,12 +26,12 @@ def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[
 def salted_left_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, salts: int = 16) -> DataFrame:
     """Left equi-join that spreads each key over ``salts`` tasks.
 
-    Every fact row gets a random salt and every dimension row is repeated
+    Every fact row gets a salt hashed from its values, the same in a retried task, and every dimension row is repeated
     once per salt, so a key holding a third of the facts is joined by
     ``salts`` tasks instead of one.  Used when the dimension is too large to
     broadcast; the dimension grows ``salts`` times, the facts not at all.
     """
-    salted_facts = facts.withColumn("__salt", (F.rand() * salts).cast("int"))
+    salted_facts = facts.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(salts)).cast("int"))
     salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     cond = (salted_facts[fact_key] == salted_dim[dim_key]) & (salted_facts["__salt"] == salted_dim["__salt"])
     return salted_facts.join(salted_dim, cond, "left").drop(salted_facts["__salt"]).drop(salted_dim["__salt"])

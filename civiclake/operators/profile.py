@@ -189,8 +189,7 @@ def profile_numeric(df: DataFrame) -> DataFrame:
     """Count, range, sum, mean, deviation, exact quartiles, shape and zeros per numeric column.
 
     The moments come from one code-generated grouped pass over (column, value)
-    rows; its one-row-per-column result is cached and bounds the work of the
-    exact quartiles.  (Folding the moments into the quartile sketch pass saves
+    rows; its largest count bounds the work of the exact quartiles.  (Folding the moments into the quartile sketch pass saves
     a scan but runs them without code generation, which measured slower.)
     """
     names = numeric_columns(df)
@@ -202,7 +201,7 @@ def profile_numeric(df: DataFrame) -> DataFrame:
         F.count(v).alias("count"), F.min(v).alias("min"), F.max(v).alias("max"), F.sum(v).alias("sum"),
         F.avg(v).alias("mean"), F.var_samp(v).alias("variance"), F.stddev_samp(v).alias("stddev"),
         F.stddev_pop(v).alias("spread"), F.skewness(v).alias("skewness"), F.kurtosis(v).alias("kurtosis"),
-        F.count_if(v == 0).alias("zeros")).cache()
+        F.count_if(v == 0).alias("zeros"))
     largest = moments.agg(F.max("count")).first()[0] or 0
     quartiles = exact_percentiles(values, ["column"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75},
                                   max_group_size=largest)
@@ -349,20 +348,23 @@ def assoc_categorical(df: DataFrame, kinds: dict[str, str] | None = None) -> Dat
         .where(F.col("vx").isNotNull() & F.col("vy").isNotNull())
     joint = stacked.groupBy("x", "y", "vx", "vy").agg(F.sum("n").alias("n"))
     h_xy = joint.groupBy("x", "y").agg(F.sum("n").alias("N"), F.sum(nlogn("n")).alias("sxy"))
-    h_x = joint.groupBy("x", "y", "vx").agg(F.sum("n").alias("m")).groupBy("x", "y").agg(F.sum(nlogn("m")).alias("sx"))
-    h_y = joint.groupBy("x", "y", "vy").agg(F.sum("n").alias("m")).groupBy("x", "y").agg(F.sum(nlogn("m")).alias("sy"))
+    h_x = joint.groupBy("x", "y", "vx").agg(F.sum("n").alias("m")).groupBy("x", "y") \
+        .agg(F.sum(nlogn("m")).alias("sx"), F.count(F.lit(1)).alias("kx"))
+    h_y = joint.groupBy("x", "y", "vy").agg(F.sum("n").alias("m")).groupBy("x", "y") \
+        .agg(F.sum(nlogn("m")).alias("sy"), F.count(F.lit(1)).alias("ky"))
     ent = h_xy.join(h_x, ["x", "y"]).join(h_y, ["x", "y"])
     big_n = F.col("N")
     hx = F.log(big_n) - F.col("sx") / big_n
     hy = F.log(big_n) - F.col("sy") / big_n
     hxy = F.log(big_n) - F.col("sxy") / big_n
-    ent = ent.select("x", "y", big_n.alias("pairs"), hx.alias("hx"), hy.alias("hy"), hxy.alias("hxy"))
+    ent = ent.select("x", "y", big_n.alias("pairs"), hx.alias("hx"), hy.alias("hy"), hxy.alias("hxy"), "kx", "ky")
 
-    def u(h_given: str) -> Column:
-        return F.when(F.col(h_given) > 1e-15, (F.col("hx") + F.col("hy") - F.col("hxy")) / F.col(h_given))
+    def u(h_given: str, categories: str) -> Column:
+        # A column with one category has no entropy to explain, whatever rounding leaves of it.
+        return F.when(F.col(categories) > 1, (F.col("hx") + F.col("hy") - F.col("hxy")) / F.col(h_given))
 
-    forward = ent.select(F.col("x").alias("column_x"), F.col("y").alias("column_y"), "pairs", u("hx").alias("u"))
-    backward = ent.select(F.col("y").alias("column_x"), F.col("x").alias("column_y"), "pairs", u("hy").alias("u"))
+    forward = ent.select(F.col("x").alias("column_x"), F.col("y").alias("column_y"), "pairs", u("hx", "kx").alias("u"))
+    backward = ent.select(F.col("y").alias("column_x"), F.col("x").alias("column_y"), "pairs", u("hy", "ky").alias("u"))
     known = forward.unionByName(backward)
     all_pairs = df.sparkSession.createDataFrame([(a, b) for a in cats for b in cats if a != b],
                                                 "column_x string, column_y string")
@@ -387,17 +389,19 @@ def assoc_mixed(df: DataFrame, kinds: dict[str, str] | None = None) -> DataFrame
     stacked = stack_rows(df, [(v, c, number(v), _category_text(df, c)) for v in nums for c in cats],
                          ["v_name", "c_name", "v", "c"]).where(F.col("v").isNotNull() & F.col("c").isNotNull())
     per_cat = stacked.groupBy("v_name", "c_name", "c").agg(
-        F.count(F.lit(1)).alias("nk"), F.avg("v").alias("mk"), F.var_pop("v").alias("vk"))
+        F.count(F.lit(1)).alias("nk"), F.avg("v").alias("mk"), F.var_pop("v").alias("vk"),
+        F.min("v").alias("low"), F.max("v").alias("high"))
     pair = Window.partitionBy("v_name", "c_name")
     with_mean = per_cat.withColumn("n", F.sum("nk").over(pair)) \
         .withColumn("m", F.sum(F.col("nk") * F.col("mk")).over(pair) / F.col("n"))
     sums = with_mean.groupBy("v_name", "c_name").agg(
         F.first("n").alias("pairs"),
         F.sum(F.col("nk") * (F.col("mk") - F.col("m")) ** 2).alias("ssb"),
-        F.sum(F.col("nk") * F.col("vk")).alias("ssw"))
+        F.sum(F.col("nk") * F.col("vk")).alias("ssw"),
+        (F.min("low") < F.max("high")).alias("varies"))
     total = F.col("ssb") + F.col("ssw")
     known = sums.select(F.col("v_name").alias("column_numeric"), F.col("c_name").alias("column_category"),
-                        "pairs", F.when(total > 0, F.sqrt(F.col("ssb") / total)).alias("eta"))
+                        "pairs", F.when(F.col("varies") & (total > 0), F.sqrt(F.col("ssb") / total)).alias("eta"))
     all_pairs = df.sparkSession.createDataFrame([(v, c) for v in nums for c in cats],
                                                 "column_numeric string, column_category string")
     return all_pairs.join(known, ["column_numeric", "column_category"], "left").select(

@@ -23,7 +23,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,12 +64,11 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
     lows = [max(0.0, probs[k] - margin) for k in names]
     highs = [min(1.0, probs[k] + margin) for k in names]
 
-    # One row per group, kept: it feeds the quantile targets and the extra statistics.
+    # One row per group: it feeds the quantile targets and the extra statistics.
     brackets = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", lows + highs, accuracy).alias("__q"),
-        *[aggregate(F.col("__v")).alias(name) for name, aggregate in extra.items()]) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        *[aggregate(F.col("__v")).alias(name) for name, aggregate in extra.items()])
     per_prob = F.inline(F.array(*[
         F.struct(F.lit(name).alias("__name"), F.lit(float(probs[name])).alias("__p"),
                  F.col("__q")[i].alias("__lo"), F.col("__q")[len(names) + i].alias("__hi"))

@@ -104,7 +104,7 @@ def benefit_amount_stats_by_region(spark: SparkSession, base_dir: str) -> DataFr
     rows = (read_table(spark, base_dir, TABLE).where(F.col("valor_parcela").isNotNull())
             .select("id_municipio", "ano_competencia", F.col("valor_parcela").cast("double").alias("v")))
     named = enrich_municipality(rows, read_municipality_dir(spark, base_dir),
-                                names=(("nome_regiao", "nome_regiao"),), skip_empty=False)
+                                names=(("nome_regiao", "nome_regiao"),))
     return named.groupBy("nome_regiao", "ano_competencia").agg(
         F.count(F.lit(1)).alias("parcelas"), F.avg("v").alias("mean_valor"),
         F.stddev_samp("v").alias("stddev_valor"), F.min("v").alias("min_valor"),

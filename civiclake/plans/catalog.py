@@ -180,17 +180,14 @@ def nest_catalog(entries: DataFrame) -> DataFrame:
 def publish_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all documents and write one nested UTF-8 JSON document per theme.
 
-    Each publication is a new version folder with each theme's document as
-    text under ``theme=<name>/``; recording it replaces the previous
+    Each publication is a new version folder of JSON lines, one per theme with its
+    name and document, so any text can be a name; recording it replaces the previous
     publication as the current one (see ``sinks.versions``).  The returned
     rows are read back from the written files.
     """
     out_dir = out_dir or job_dir(spark, "published_catalog", base_dir=base_dir)
     nested = nest_catalog(merged_entries(_docs(spark, base_dir)))
     path = new_version_path(out_dir, "catalog")
-    nested.select("document", "theme").write.mode("errorifexists").option("encoding", "UTF-8") \
-        .partitionBy("theme").text(path)
+    nested.select("theme", "document").write.mode("errorifexists").option("encoding", "UTF-8").json(path)
     record_version(spark, out_dir, path)
-    # The schema names the partition column as text so theme names are never re-typed.
-    written = spark.read.schema("value string, theme string").text(path)
-    return written.select("theme", F.col("value").alias("document"))
+    return spark.read.schema("theme string, document string").json(path)

@@ -43,7 +43,7 @@ def employment_balance_by_municipality(spark: SparkSession, base_dir: str,
     rows = read_table(spark, base_dir, TABLE).where(F.col("ano") >= year_from)
     rows = code_as_text(rows.select("ano", "mes", "id_municipio", "saldo_movimentacao"), "id_municipio")
     balance = rows.groupBy("ano", "mes", "id_municipio").agg(*_balance_measures())
-    named = enrich_municipality(balance, read_municipality_dir(spark, base_dir), skip_empty=False)
+    named = enrich_municipality(balance, read_municipality_dir(spark, base_dir))
     return named.withColumn("data_referencia", first_of_month("ano", "mes"))
 
 

@@ -109,16 +109,14 @@ def pivot_fleet_type_by_region(spark: SparkSession, base_dir: str, year: int = 2
     rows = (read_table(spark, base_dir, TABLE)
             .where((F.col("ano") == year) & (F.col("mes") == month))
             .select("id_municipio", "tipo_veiculo", "quantidade"))
-    named = enrich_municipality(rows, read_municipality_dir(spark, base_dir), names=(("nome_regiao", "nome_regiao"),),
-                                skip_empty=False)
+    named = enrich_municipality(rows, read_municipality_dir(spark, base_dir), names=(("nome_regiao", "nome_regiao"),))
     return chart_pivot(named, ["nome_regiao"], "tipo_veiculo", ("sum", "quantidade"), PIVOT_TYPES)
 
 
 def fleet_december_trend_by_region(spark: SparkSession, base_dir: str, month: int = 12) -> DataFrame:
     """Historical trend of the December vehicle stock per year and region."""
     rows = read_table(spark, base_dir, TABLE).where(F.col("mes") == month).select("ano", "id_municipio", "quantidade")
-    named = enrich_municipality(rows, read_municipality_dir(spark, base_dir), names=(("nome_regiao", "nome_regiao"),),
-                                skip_empty=False)
+    named = enrich_municipality(rows, read_municipality_dir(spark, base_dir), names=(("nome_regiao", "nome_regiao"),))
     return named.groupBy("ano", "nome_regiao").agg(F.sum("quantidade").alias("quantidade"))
 
 

@@ -64,31 +64,21 @@ def assoc_mixed(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.assoc_mixed(_jobs(spark, base_dir))
 
 
-def approx_profile_columns(spark: SparkSession, base_dir: str, relative_error: float = 0.01,
-                           exact_below: int = 1_000) -> DataFrame:
+def approx_profile_columns(spark: SparkSession, base_dir: str, sketch_size: int = 14) -> DataFrame:
     """Exact present/missing counts and approximate distinct counts of the payment table.
 
-    Distinct counts come from HyperLogLog++ sketches (one pass, fixed memory
-    per column).  Columns whose estimate is small are recounted exactly in a
-    second pass, which is cheap precisely because they have few values, so
-    low cardinalities are never misreported.
+    One pass: each column keeps a theta sketch of its values as text, which is
+    exact up to 2^(sketch_size-1) distinct values at least and within about 1% above.
     """
     df = read_table(spark, base_dir, "benefit_payments")
-    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"p{i}") for i, c in enumerate(df.columns)],
-                    F.count(F.lit(1)).alias("n"))
-    counts = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"p{i}").alias("present"),
-                 (F.col("n") - F.col(f"p{i}")).alias("missing")) for i, c in enumerate(df.columns)])))
-    # One row per column: cached so the sketch pass runs once for both uses below.
-    approx = counts.join(F.broadcast(P.approx_distinct_per_column(df, relative_error)), "column").cache()
-    small = [r["column"] for r in approx.where(F.col("approx_distinct") < exact_below).select("column").collect()]
-    if small:
-        exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}") for i, c in enumerate(small)])
-        exact = exact.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"d{i}").alias("exact"))
-                                                for i, c in enumerate(small)])))
-        approx = approx.join(F.broadcast(exact), "column", "left") \
-            .withColumn("approx_distinct", F.coalesce(F.col("exact"), F.col("approx_distinct")))
-    return approx.select("column", "present", "missing", "approx_distinct")
+    one = df.agg(F.count(F.lit(1)).alias("n"), *[
+        a for i, c in enumerate(df.columns) for a in (
+            F.count(F.col(f"`{c}`")).alias(f"p{i}"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(F.col(f"`{c}`").cast("string"), sketch_size)).alias(f"d{i}"))])
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"p{i}").alias("present"), (F.col("n") - F.col(f"p{i}")).alias("missing"),
+                 F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("long").alias("approx_distinct"))
+        for i, c in enumerate(df.columns)])))
 
 
 def approx_numeric_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000,
@@ -117,8 +107,10 @@ def build_profile(df: DataFrame) -> dict[str, DataFrame]:
     The column profile (one row per column) is computed once: it is saved and
     its kinds choose the columns of the association tables.
     """
-    columns = P.profile_columns(df).cache()
-    kinds = {r["column"]: r["kind"] for r in columns.select("column", "kind").collect()}
+    columns = P.profile_columns(df)
+    rows = columns.collect()  # one row per column of the table
+    columns = df.sparkSession.createDataFrame(rows, columns.schema)
+    kinds = {r["column"]: r["kind"] for r in rows}
     return {
         "overview": P.profile_overview(df),
         "columns": columns,

@@ -30,8 +30,7 @@ def vaccine_doses_by_municipality(spark: SparkSession, base_dir: str) -> DataFra
     counts = rows.groupBy("id_municipio_estabelecimento", "vacina_dose").agg(
         F.count(F.lit(1)).alias("doses"), F.count_if(F.col("aplicada")).alias("applied"))
     return enrich_municipality(counts, read_municipality_dir(spark, base_dir),
-                               key="id_municipio_estabelecimento", directory_key="id_municipio_6",
-                               skip_empty=False)
+                               key="id_municipio_estabelecimento", directory_key="id_municipio_6")
 
 
 def vaccine_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:

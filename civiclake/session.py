@@ -39,8 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Root folder shared by all executors for job state and outputs.
 
     The cluster names it in ``spark.checkpoint.dir``; a checkpoint folder set
-    on the context is used next, and the SQL warehouse folder last, since it
-    is shared storage by definition.
+    on the context is used next. A local session, whose executors share one
+    disk, may fall back to its SQL warehouse folder; a cluster must name a folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -48,6 +48,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 

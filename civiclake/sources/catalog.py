@@ -30,7 +30,9 @@ def _entry_count(tree: Column) -> Column:
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``__tree`` (parsed catalog or null), ``readable`` and ``entries`` to each document."""
-    tree = F.from_json(F.col(body), CATALOG_SHAPE)
+    # Read as the only element of an array, so that text after the object makes the body unreadable.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{CATALOG_SHAPE}>")
+    tree = F.when(F.size(wrapped) == 1, wrapped[0])
     parsed = docs.withColumn("__tree", tree)
     readable = F.col("__tree").isNotNull() & F.coalesce(_all_leaves_text(F.col("__tree")), F.lit(False))
     return (parsed.withColumn("readable", readable)

@@ -91,12 +91,6 @@ def test_clashing_names_get_suffixes(spark):
     assert (r.nome_regiao_x, r.nome_regiao_y) == ("old", "new")
 
 
-def test_empty_directory_skips_join(spark):
-    facts = spark.createDataFrame([("1", 1)], "id_municipio string, n long")
-    empty = spark.createDataFrame([], "id_municipio string, nome string, nome_regiao string")
-    assert enrich_municipality(facts, empty).columns == ["id_municipio", "n"]
-
-
 def test_date_text_rules(spark):
     values = ["2020-01-02", "2021-02-30", "x", "31/12/2020", "00/00/0000", "2020", "110001",
               "2020-01-02T03:04:05-03:00", None]
