@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import numpy as np
@@ -43,56 +44,79 @@ def alphanumeric_words(text: bytes) -> list[bytes]:
     return text.translate(_ALPHANUMERIC).split()
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered by the worker up to ``limit`` words."""
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values so that every input bit affects every output bit."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
 
-    def __init__(self, limit: int = 250_000):
-        super().__init__()
-        self.limit = limit
 
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(word) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = value
-        return value
+class Powers:
+    """Powers of an odd 64-bit number and of its inverse, extended when a longer input comes."""
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    def __init__(self, base: int):
+        self.bases = (base, pow(base, -1, 1 << 64))
+        self.tables = [np.ones(1, np.uint64)] * 2
 
+    def first(self, n: int) -> list[np.ndarray]:
+        if n > len(self.tables[0]):
+            size = 1 << (n - 1).bit_length()
+            self.tables = [np.cumprod(np.r_[np.uint64(1), np.full(size - 1, b, np.uint64)]) for b in self.bases]
+        return [table[:n] for table in self.tables]
 
-_WORKER_HASHES = WordHashes()
 
+# Texts and word lists are hashed in blocks, so that the tables of powers stay small.
+BLOCK = 1 << 16
+LONG_WORD_BYTES = 1024
+_WHITE_SPACE = b" \t\n\v\f\r"
+_NEXT_SPACE = re.compile(rb"[ \t-\r]")
+_IS_SPACE = np.isin(np.arange(256), list(_WHITE_SPACE))
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_POWERS, _WORD_POWERS = Powers(0x9E3779B97F4A7C15), Powers(0xC2B2AE3D27D4EB4D)
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """One 64-bit hash per word, the same in every process."""
-    return _WORKER_HASHES.of(words)
 
+def _range_hashes(values: np.ndarray, begins, ends, powers: Powers) -> np.ndarray:
+    """A hash of each range of ``values``, from differences of one running polynomial sum.
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values so that every input bit affects every output bit."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+    Equal ranges hash alike wherever they lie: the inverse power takes the position out.
+    """
+    up, down = powers.first(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up, out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * down[begins])
+
+
+def _block_word_hashes(text: bytes) -> np.ndarray:
+    codes = np.frombuffer(text, np.uint8)
+    space = np.ones(len(codes) + 2, bool)
+    space[1:-1] = _IS_SPACE[codes]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    begins, ends = edges[::2], edges[1::2]
+    hashes = _range_hashes(_BYTE_VALUES[codes], begins, ends, _BYTE_POWERS)
+    for i in np.flatnonzero(ends - begins > LONG_WORD_BYTES):
+        hashes[i] = xxhash.xxh3_64_intdigest(text[begins[i]:ends[i]])
+    return hashes
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """One 64-bit hash per word of ``space_words(text)``, the same in every process."""
+    parts, at = [np.empty(0, np.uint64)], 0
+    while at < len(text):
+        gap = _NEXT_SPACE.search(text, at + BLOCK)
+        cut = end = gap.start() if gap else len(text)
+        if end - at > 2 * BLOCK:  # the last word is longer than a block
+            cut = max(at, 1 + max(text.rfind(bytes([c]), at, at + BLOCK) for c in _WHITE_SPACE))
+        parts.append(_block_word_hashes(text[at:cut]))
+        if cut < end:
+            parts.append(np.array([xxhash.xxh3_64_intdigest(text[cut:end])], np.uint64))
+        at = end
+    return np.concatenate(parts)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``size`` consecutive words (none if there are fewer).
-
-    Runs are combined by doubling: the hash of 2k words comes from the hashes of
-    its two halves, so a window of any size takes a logarithmic number of passes.
-    """
-    n = len(words) - size + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
-    out, taken, block, length = None, 0, mix(words), 1
-    while True:
-        if size & length:
-            part = block[taken:taken + n]
-            out = part if out is None else mix(out * np.uint64(0x9E3779B97F4A7C15) + part)
-            taken += length
-        if taken == size:
-            return out
-        block = mix(block[:-length] * np.uint64(0xC2B2AE3D27D4EB4F) + block[length:])
-        length *= 2
+    """A 64-bit hash of each run of ``size`` consecutive word hashes (none if there are fewer)."""
+    out = np.empty(max(0, len(words) - size + 1), np.uint64)
+    for at in range(0, len(out), BLOCK):
+        part = words[at:at + BLOCK + size - 1]
+        out[at:at + BLOCK] = _range_hashes(part, slice(len(part) - size + 1), slice(size, None), _WORD_POWERS)
+    return out

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.common import mix, space_words, stored, window_hashes, word_hashes
+from civiclake.llm.common import mix, stored, window_hashes, word_hashes
 from civiclake.llm.components import component_labels
 from civiclake.sources.tables import read_table
 
@@ -32,7 +32,7 @@ FOLLOW_UPS = 2
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
     """Sorted distinct hashes of all ``size``-word shingles; a shorter text is one shingle."""
-    words = word_hashes(space_words(text.lower()))
+    words = word_hashes(text.lower())
     if not len(words):
         return np.empty(0, np.uint64)
     if len(words) < size:

@@ -63,8 +63,8 @@ def _survey(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             rows = [[], [], []]
             for text in batch.column(2):
-                words = space_words(text.as_py() or b"")
-                hashes = word_hashes(words)
+                content = text.as_py() or b""
+                words, hashes = space_words(content), word_hashes(content)
                 anchors = window_anchors(hashes, window)
                 found = anchors[:0]
                 if len(anchors):
@@ -86,7 +86,7 @@ def _content(candidates: DataFrame, window: int, with_windows: bool) -> DataFram
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                hashes = word_hashes(space_words(batch.column(1)[row].as_py()))
+                hashes = word_hashes(batch.column(1)[row].as_py())
                 anchors, windows = window_anchors(hashes, window), window_hashes(hashes, window)
                 bounds = _stretches(anchors)
                 shared = np.isin(anchors[bounds[:-1]], batch.column(2)[row].values.to_numpy().view(np.uint64))
@@ -126,10 +126,11 @@ def _without_marked(marked: DataFrame, window: int) -> DataFrame:
             for text, marks in zip(batch.column(1), batch.column(2)):
                 words = space_words(text.as_py())
                 edges = np.zeros(len(words) + window + STRETCH_WINDOWS + 1, np.int64)
-                for mark in marks.as_py() or ():
-                    at = mark["start"] + np.flatnonzero(np.array([mark["mask"] >> i & 1 for i in range(STRETCH_WINDOWS)]))
-                    edges[at] += 1
-                    edges[at + window] -= 1
+                if marks.is_valid:
+                    starts, masks = (marks.values.field(name).to_numpy() for name in ("start", "mask"))
+                    mark, offset = np.nonzero(masks[:, None] >> np.arange(STRETCH_WINDOWS) & 1)
+                    edges[starts[mark] + offset] += 1
+                    edges[starts[mark] + offset + window] -= 1
                 kept = [w for w, covered in zip(words, np.cumsum(edges) > 0) if not covered]
                 for column, value in zip(rows, (len(words), len(words) - len(kept), _digest(kept), b" ".join(kept))):
                     column.append(value)
