@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.keys import qualify_table_id
+from civiclake.operators.joins import maybe_broadcast
 from civiclake.session import job_dir
 from civiclake.sinks.versions import new_version_path, record_version, write_version
 from civiclake.sources import catalog as C
@@ -160,6 +161,19 @@ def merged_entries(docs: DataFrame) -> DataFrame:
     return entries.groupBy("theme", "dataset", "label").agg(winner.alias("table_id"))
 
 
+def _by_key(key: str, value: str):
+    """Aggregate rows into a map from ``key`` to ``value``, keys in code-point order."""
+    pairs = F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v")))
+    return F.map_from_entries(F.array_sort(
+        pairs, lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1).otherwise(0)))
+
+
+def _nested_themes(entries: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys`` and theme with ``doc``, a map dataset -> label -> table id."""
+    per_dataset = entries.groupBy(*keys, "theme", "dataset").agg(_by_key("label", "table_id").alias("labels"))
+    return per_dataset.groupBy(*keys, "theme").agg(_by_key("dataset", "labels").alias("doc"))
+
+
 def nest_catalog(entries: DataFrame) -> DataFrame:
     """One row per theme with its JSON document dataset -> label -> table id.
 
@@ -167,14 +181,7 @@ def nest_catalog(entries: DataFrame) -> DataFrame:
     written as is.  Labels are gathered per dataset first and datasets per
     theme second, so no task holds more than one theme's document.
     """
-    by_label = F.struct(F.col("label").alias("k"), F.col("table_id").alias("v"))
-    per_dataset = entries.groupBy("theme", "dataset").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(by_label))).alias("labels"))
-    by_dataset = F.struct(F.col("dataset").alias("k"), F.col("labels").alias("v"))
-    ordered = F.array_sort(F.collect_list(by_dataset),
-                           lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1).otherwise(0))
-    per_theme = per_dataset.groupBy("theme").agg(F.map_from_entries(ordered).alias("doc"))
-    return per_theme.select("theme", F.to_json("doc").alias("document"))
+    return _nested_themes(entries).select("theme", F.to_json("doc").alias("document"))
 
 
 def publish_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -191,3 +198,42 @@ def publish_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = No
     nested.select("theme", "document").write.mode("errorifexists").option("encoding", "UTF-8").json(path)
     record_version(spark, out_dir, path)
     return spark.read.schema("theme string, document string").json(path)
+
+
+def repaired_entries(entries: DataFrame, inventory: DataFrame, prefix: str = LAKE_PREFIX) -> DataFrame:
+    """Entries with ``status`` and ``repaired_id``, the existing table each one means.
+
+    ``ok``: the qualified id exists.  ``repaired``: its last two parts name an existing
+    table when case and surrounding white space are ignored (of several, the smallest id).
+    ``missing``: neither, and ``repaired_id`` is null.
+    """
+    def last_two(c):
+        parts = F.split(F.lower(F.regexp_replace(c, r"^\s+|\s+\z", "")), r"\.")
+        return F.when(F.size(parts) >= 2, F.concat_ws(".", F.slice(parts, -2, 2)))
+
+    known = inventory.where("table_id IS NOT NULL")
+    exact, _ = maybe_broadcast(known.select(F.col("table_id").alias("qualified_id")).distinct()
+                               .withColumn("__exact", F.col("qualified_id")))
+    alike, _ = maybe_broadcast(known.groupBy(last_two(F.col("table_id")).alias("__name"))
+                               .agg(F.min("table_id").alias("__alike")))
+    found = qualified(entries, prefix).withColumn("__name", last_two(F.col("table_id"))) \
+        .join(exact, "qualified_id", "left").join(alike, "__name", "left")
+    status = F.when(F.col("__exact").isNotNull(), "ok").when(F.col("__alike").isNotNull(), "repaired").otherwise("missing")
+    return found.select("doc_id", "theme", "dataset", "label", "table_id", status.alias("status"),
+                        F.coalesce("__exact", "__alike").alias("repaired_id"))
+
+
+def repair_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct misspelt table ids from the inventory, write the repaired documents, return every entry.
+
+    Documents are written as UTF-8 JSON lines (doc_id, body); missing entries keep their id,
+    and documents without entries are left out.  The number of missing entries is logged.
+    """
+    out_dir = out_dir or job_dir(spark, "repaired_catalog", base_dir=base_dir)
+    checked = repaired_entries(entries_of(_docs(spark, base_dir)), read_table(spark, base_dir, "table_inventory"))
+    entries = spark.read.parquet(write_version(checked, f"{out_dir}/entries"))
+    log.warning("catalog repair: %d entries stay missing", entries.where("status = 'missing'").count())
+    themes = _nested_themes(entries.withColumn("table_id", F.coalesce("repaired_id", "table_id")), "doc_id")
+    bodies = themes.groupBy("doc_id").agg(_by_key("theme", "doc").alias("doc")).select("doc_id", F.to_json("doc").alias("body"))
+    write_version(bodies, f"{out_dir}/documents", fmt="json")
+    return entries
