@@ -3,9 +3,10 @@
 One hash of every shingle is split over a fixed number of bins, and the smallest
 value per bin forms the signature. An empty bin borrows the value of another bin,
 chosen by a hash of its own number, which keeps the estimate unbiased for short
-texts. Bands of the signature name buckets. Inside a bucket every document is
+texts. Bands of the signature name buckets. Inside a bucket every document is first
 compared with one central document only, so a bucket of n documents gives n - 1
-candidate pairs. Candidates are confirmed on their whole shingle sets.
+candidate pairs, confirmed on their whole shingle sets. That links most groups. Where a
+bucket still holds several, all pairs of documents from different groups are compared.
 """
 
 from __future__ import annotations
@@ -26,8 +27,14 @@ from civiclake.sources.tables import read_table
 BANDS, ROWS = 32, 5
 # Orders in which a bucket's centre is chosen; more orders give a document more centres.
 CENTRES = 4
-# After the first comparison, documents outside the large groups become centres this many times.
-FOLLOW_UPS = 2
+# Comparisons with centres before the pairs that are left are compared one by one.
+CENTRE_ROUNDS = 2
+# Up to so many documents outside a bucket's largest group are paired with all others as rows.
+FEW = 8
+# Larger rests are compared in blocks of about so many documents and shingles.
+BLOCK_SETS, BLOCK_SHINGLES = 1000, 2_000_000
+# Shingles in more sets of a block than this are counted by a matrix product.
+RARE = 64
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -105,17 +112,21 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     return members.join(shared, "bucket", "left_semi")
 
 
+def _grouped(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` with the component and weight of their group; unlinked ones form their own."""
+    if groups is None:
+        return members.withColumns({"component": F.col("node"), "weight": F.lit(1)})
+    return members.join(groups, "node", "left").withColumns({
+        "component": F.coalesce("component", "node"), "weight": F.coalesce("weight", F.lit(1))})
+
+
 def _stars(members: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
     """Pairs (a, b) of each bucket's centre and the members of other groups, each pair once.
 
     The centre comes from the smallest group in the bucket, so that documents which
     earlier centres did not link get their turn.
     """
-    if groups is None:
-        members = members.withColumns({"component": F.col("node"), "weight": F.lit(1)})
-    else:
-        members = members.join(groups, "node", "left").withColumns({
-            "component": F.coalesce("component", "node"), "weight": F.coalesce("weight", F.lit(1))})
+    members = _grouped(members, groups)
     order = F.xxhash64("node", F.col("band") % CENTRES, F.lit(turn))
     centres = members.groupBy("bucket").agg(
         F.min(F.struct("weight", order.alias("order"), "node", "n_shingles", "component")).alias("centre"),
@@ -162,24 +173,130 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         .select("a", "b", "a_text", "b_text").mapInArrow(confirm, "a long, b long")
 
 
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that hold several groups; ``other`` marks those outside the largest one.
+
+    n_others counts them; other_parts and main_parts say in how many blocks both sides are compared.
+    Buckets of two are settled, as their only pair has been compared.
+    """
+    members = _grouped(members, groups)
+    held = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    buckets = held.groupBy("bucket").agg(
+        F.max(F.struct("n", "component", "shingles")).alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+    parts = lambda n, shingles: F.ceil(F.greatest(n / BLOCK_SETS, shingles / BLOCK_SHINGLES)).cast("int")
+    buckets = buckets.where("n > 2 and n > main.n").select(
+        "bucket", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("n_others"),
+        parts(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("other_parts"),
+        parts(F.col("main.n"), F.col("main.shingles")).alias("main_parts"))
+    return members.join(buckets, "bucket").withColumn("other", F.col("component") != F.col("main")) \
+        .select("bucket", "node", "n_shingles", "component", "other", "n_others", "other_parts", "main_parts")
+
+
+def _rest_pairs(unsettled: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different groups of a bucket, each pair once."""
+    others = unsettled.where("other").select(
+        "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("a_shingles"), F.col("component").alias("a_component"))
+    small, large = F.least("n_shingles", "a_shingles"), F.greatest("n_shingles", "a_shingles")
+    return unsettled.join(others, "bucket").where("component != a_component and (a < node or not other)") \
+        .where(100 * small >= percent * large) \
+        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
+def _blocks(unsettled: DataFrame) -> DataFrame:
+    """Rows (bucket, low, high, node): two parts of a bucket that are compared with each other.
+
+    Every part of the others meets all parts, those of the largest group meet only the others.
+    """
+    spread, ends = F.xxhash64("node"), F.col("other_parts") + F.col("main_parts") - 1
+    part = F.when(F.col("other"), F.pmod(spread, "other_parts")) \
+        .otherwise(F.col("other_parts") + F.pmod(spread, "main_parts")).cast("int")
+    partners = F.filter(F.sequence(F.lit(0), F.when(F.col("other"), ends).otherwise(F.col("other_parts") - 1)),
+                        lambda q: q != F.col("part"))
+    return unsettled.withColumn("part", part).select("bucket", "node", "part", F.explode(partners).alias("partner")) \
+        .select("bucket", F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high"), "node")
+
+
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A symmetric matrix: which pairs of non-empty shingle sets are at least ``percent`` per cent alike."""
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    number = np.cumsum(np.concatenate([[False], shingles[1:] != shingles[:-1]]))
+    counts = np.bincount(number)
+    common = counts > RARE
+    column = np.where(common, np.cumsum(common) - 1, -1)[number]
+    both = np.zeros((n, n), np.float32)
+    for start in range(0, int(common.sum()), 4096):
+        inside = (column >= start) & (column < start + 4096)
+        holds = np.zeros((n, 4096), np.float32)
+        holds[owner[inside], column[inside] - start] = 1
+        both += holds @ holds.T
+    owner, number = owner[column < 0], number[column < 0]
+    for step in range(1, RARE):  # sets that share a rare shingle lie next to each other, in ascending order
+        same = number[step:] == number[:-step]
+        if not same.any():
+            break
+        np.add.at(both.reshape(-1), owner[:-step][same] * n + owner[step:][same], np.float32(1))
+    shared = both.astype(np.int64)
+    similar = np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1)
+    return similar | similar.T
+
+
+def spanning_links(similar: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links that connect what the matrix connects, fewer than it has rows."""
+    a, b, fresh = [], [], np.ones(len(similar), bool)
+    for start in range(len(similar)):
+        reached, fresh[start] = [start] if fresh[start] else [], False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(similar[at] & fresh)
+            fresh[new] = False
+            a += [at] * len(new)
+            b += new.tolist()
+            reached += new.tolist()
+    return a, b
+
+
+def _block_links(blocks: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between the documents of each block, found on their whole shingle sets."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        nodes = rows["node"].to_numpy()
+        a, b = spanning_links(similar_sets([shingle_set(t.as_py() or b"", size) for t in rows["text"]], percent))
+        return pa.table({"a": nodes[np.array(a, int)], "b": nodes[np.array(b, int)]})
+
+    return blocks.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Groups (node, component, weight) after ``links`` join some of them."""
+    if groups is not None:
+        if links.isEmpty():
+            return groups
+        links = links.union(groups.select("node", "component"))
+    labels = component_labels(links)
+    names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("weight"))
+    return stored(labels.join(names, "label").select("node", "component", "weight"), "groups")
+
+
 def _linked_groups(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Linked sets as (node, component, weight): the group's smallest node and its number of nodes."""
     members = stored(_shared_buckets(sets), "buckets")
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary"))
                    .join(members.select("node").distinct(), "node", "left_semi"), "candidate-texts")
     sketches = sets.select("node", "sketch").join(members.select("node").distinct(), "node", "left_semi")
+    confirmed = lambda pairs: stored(
+        _confirmed(stored(_likely(pairs, sketches, percent), "candidates"), texts, size, percent), "links")
     groups = None
-    for turn in range(1 + FOLLOW_UPS):
-        pairs = stored(_likely(_stars(members, groups, turn, percent), sketches, percent), "candidates")
-        links = stored(_confirmed(pairs, texts, size, percent), "links")
-        if turn and links.isEmpty():
-            break
-        if groups is not None:
-            links = links.union(groups.select("node", "component"))
-        labels = component_labels(links)
-        names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("weight"))
-        groups = stored(labels.join(names, "label").select("node", "component", "weight"), "groups")
-    return groups
+    for turn in range(CENTRE_ROUNDS):
+        groups = _merged(groups, confirmed(_stars(members, groups, turn, percent)))
+    unsettled = stored(_unsettled(members, groups), "unsettled")
+    links = confirmed(_rest_pairs(unsettled.where(F.col("n_others") <= FEW), percent))
+    large = unsettled.where(F.col("n_others") > FEW)
+    if not large.isEmpty():
+        links = links.union(stored(_block_links(_blocks(large), texts, size, percent), "block-links"))
+    return _merged(groups, links)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,

@@ -131,6 +131,16 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    template = prose(900, 400)
+    # Made-up pages: any two are 78 % alike, but a page and its revision are 88 % alike.
+    texts = {i: " ".join([template, prose(1000 + i // 2, 28), prose(2000 + i, 28)]) for i in range(600)}
+    pages = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # Keys of one value put most pages into each bucket.
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(pages, rows=1).collect()}
+    assert found == {i: i - i % 2 for i in texts}
+
+
 def test_benchmark_passages(spark, docs, none):
     inner = " ".join(TEXTS[6].split()[100:125])
     items = spark.createDataFrame([(1, inner), (1, inner), (2, "never seen anywhere"), (3, None), (4, "ONE!")], "item_id long, text string")
