@@ -3,7 +3,7 @@
 Vectors are spread over lists around centroids; one near a border joins every list
 whose centroid is almost as close. Long lists are split into blocks of bounded size. A
 query walks an in-memory graph of the centroids to the closest ones and searches the
-lists whose distance is within a ratio of the best.
+lists whose distance is within a ratio of the best, and more if these hold too few vectors.
 """
 
 from __future__ import annotations
@@ -61,6 +61,16 @@ class Centroids(NamedTuple):
         found = sorted((-d, i) for d, i in best)
         return np.array([i for _, i in found]), np.array([d for d, _ in found])
 
+    def lists_for(self, query: np.ndarray, held: np.ndarray, wanted: int) -> np.ndarray:
+        """The lists to search: all within the ratio of the closest, and the next until they hold ``wanted`` ids."""
+        found, distance = self.search(query, GRAPH_BEAM)
+        if held[found].sum() < wanted:
+            distance = np.sqrt(((self.points - query) ** 2).sum(1))
+            found = np.argsort(distance, kind="stable")
+            distance = distance[found]
+        enough = np.searchsorted(np.cumsum(held[found]), wanted) + 1
+        return found[:max(enough, np.searchsorted(distance, distance[0] * SEARCH_RATIO, "right"))]
+
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0, (a ** 2).sum(1)[:, None] + (b ** 2).sum(1) - 2 * a @ b.T)
@@ -99,7 +109,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _postings(distinct: DataFrame, centroids, longest: float) -> DataFrame:
-    """One row per vector and list it belongs to."""
+    """One row per vector and list it belongs to; ``first`` marks the list with the closest centre."""
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = centroids.value.points
@@ -111,13 +121,15 @@ def _postings(distinct: DataFrame, centroids, longest: float) -> DataFrame:
                 ranked = np.take_along_axis(distance, near, 1)
                 row, place = np.nonzero(ranked <= ranked[:, :1] * REPLICA_RATIO)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(near[row, place].astype(np.int32)), *part.take(pa.array(row)).columns],
-                    ["list", "ids", "embedding"])
+                    [pa.array(near[row, place].astype(np.int32)), pa.array(place == 0), *part.take(pa.array(row)).columns],
+                    ["list", "first", "ids", "embedding"])
 
-    return distinct.select("ids", "embedding").mapInArrow(assign, "list int, ids array<long>, embedding array<double>")
+    return distinct.select("ids", "embedding") \
+        .mapInArrow(assign, "list int, first boolean, ids array<long>, embedding array<double>")
 
 
-def _probes(queries: DataFrame, centroids, blocks: dict[int, int], longest: float) -> DataFrame:
+def _probes(queries: DataFrame, centroids, blocks: dict[int, int], held: np.ndarray, wanted: int,
+            longest: float) -> DataFrame:
     """One row per query and block of a list to search."""
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +138,7 @@ def _probes(queries: DataFrame, centroids, blocks: dict[int, int], longest: floa
             for row, query in enumerate(_matrix(batch.column(1))):
                 # The order of inner products does not depend on the query's length; give it that of the vectors.
                 query *= np.sqrt(longest / (query ** 2).sum())
-                found, distance = centroids.value.search(np.append(query, 0.0), GRAPH_BEAM)
-                for i in found[distance <= distance[0] * SEARCH_RATIO].tolist():
+                for i in centroids.value.lists_for(np.append(query, 0.0), held, wanted).tolist():
                     for part in range(blocks.get(i, 0)):
                         rows.append(row)
                         lists.append(i)
@@ -191,12 +202,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         fit_centroids(_lifted(_matrix(sample["embedding"].combine_chunks()), longest), lists))
 
     postings = stored(_postings(distinct, centroids, longest), "postings")
-    blocks = {row["list"]: -(-row["count"] // BLOCK_VECTORS) for row in postings.groupBy("list").count().collect()}
+    sizes = postings.groupBy("list").agg(
+        F.count("*").alias("n"), F.sum(F.when(F.col("first"), F.size("ids")).otherwise(0)).alias("held")).collect()
+    blocks = {row["list"]: -(-row["n"] // BLOCK_VECTORS) for row in sizes}
+    held = np.zeros(len(centroids.value.points), np.int64)  # each vector counts in one list only
+    held[[row["list"] for row in sizes]] = [row["held"] for row in sizes]
     parts = F.element_at(F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair)), F.col("list"))
     postings = postings.withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0]), parts).cast("int"))
     distinct_queries = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
     found = postings.groupBy("list", "block").cogroup(
-        _probes(distinct_queries, centroids, blocks, longest).groupBy("list", "block")) \
+        _probes(distinct_queries, centroids, blocks, held, k + 1, longest).groupBy("list", "block")) \
         .applyInArrow(_best_of_block(k + 1), "query long, vec_id long, score double")
     best = found.groupBy("query").agg(F.slice(F.array_sort(F.collect_set(
         F.struct((-F.col("score")).alias("order"), "vec_id"))), 1, k + 1).alias("best"))

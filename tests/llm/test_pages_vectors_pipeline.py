@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
+from civiclake.llm import nearest
 from civiclake.llm.main_text import extract_main_text
 from civiclake.llm.nearest import nearest_neighbours
 
@@ -42,6 +43,15 @@ def test_nearest_vectors(spark):
     assert nearest_neighbours(vectors.where("false"), vectors).count() == 0
 
 
+def test_queries_in_small_lists_find_all_neighbours_they_ask_for(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "VECTORS_PER_LIST", 10)
+    draw = np.random.default_rng(6)
+    points = np.repeat(draw.normal(size=(200, 6)), 5, axis=0) + draw.normal(size=(1000, 6)) * 1e-4  # groups of five near copies
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, 1000, 20), 20)
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     columns = docs.columns
