@@ -51,8 +51,8 @@ _DISGUISES = re.compile(
     rf"|(?P<dot>{_DOT})", re.IGNORECASE)
 _DIGIT_PART = re.compile(rf"(?P<word>{_WORD})|(?P<plus>plus |\+ ?)|(?P<dot>{_DOT}|\.)|(?P<number>[0-9]+)|[ -]", re.IGNORECASE)
 # Without one of these, no disguise but look-alike letters can be present.
-_HINT = re.compile(rf"{_OPEN} ?(?:at|@|dot|punkt|punto|point|\.) ?{_CLOSE}| (?:dot|punkt|punto|point) |{_WORD}[ -]{_WORD}",
-                   re.IGNORECASE)
+_HINT = re.compile(rf"{_OPEN} ?(?:at|@|dot|punkt|punto|point|\.) ?{_CLOSE}| (?:dot|punkt|punto|point) "
+                   rf"|{_WORD}[ .-](?:{_WORD}|[0-9])|[0-9][ .-]{_WORD}", re.IGNORECASE)
 
 
 class Span(NamedTuple):
