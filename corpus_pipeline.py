@@ -28,9 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    surplus = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates, and one row of it.
+
+    Rows with the kept id but another text stay. A document without an id ranks after
+    all that have one, so it stays only if its group has none with an id.
+    """
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
+    surplus = near_duplicates(docs.withColumn("doc_id", own_id)).where("not kept").select(F.col("doc_id").alias("surplus_id"))
+    return docs.join(surplus, own_id == F.col("surplus_id"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,6 +52,14 @@ def test_queries_in_small_lists_find_all_neighbours_they_ask_for(spark, monkeypa
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, 1000, 20), 20)
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"),
+            (None, "g h i j k l"), (None, "g h i j k l"), (None, "m n o p q r"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d e f"), (3, None), (None, "g h i j k l"), (None, "m n o p q r")]
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     columns = docs.columns
