@@ -152,7 +152,7 @@ def _probes(queries: DataFrame, centroids, blocks: dict[int, int], held: np.ndar
 
 
 def _best_of_block(wanted: int):
-    """The best ``wanted`` ids of one block for each query that probes it."""
+    """The best ``wanted`` ids of one block for each query that probes it; of equal scores, the smallest ids."""
 
     def best(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         names = ["query", "vec_id", "score"]
@@ -162,11 +162,14 @@ def _best_of_block(wanted: int):
         asked = _matrix(queries["embedding"].combine_chunks())
         ids = vectors["ids"].combine_chunks().to_pylist()
         out = [[], [], []]
-        keep = min(wanted + 4, len(points))
+        last = max(0, len(points) - wanted)
+        longest = np.sqrt((points ** 2).sum(1).max())
         for start in range(0, len(asked), 256):
             product = asked[start:start + 256] @ points.T
-            top = np.argpartition(-product, keep - 1, axis=1)[:, :keep]
-            for i, near in enumerate(top, start):
+            bar = np.partition(product, last, axis=1)[:, last]
+            for i, (row, least) in enumerate(zip(product, bar), start):
+                rounding = 1e-15 * points.shape[1] * longest * np.sqrt((asked[i] ** 2).sum())
+                near = np.flatnonzero(row >= least - rounding)
                 score = (points[near] * asked[i]).sum(1)
                 found = sorted((-s, v) for s, n in zip(score.tolist(), near.tolist()) for v in ids[n])[:wanted]
                 out[0] += [queries["query"][i].as_py()] * len(found)

@@ -52,6 +52,14 @@ def test_queries_in_small_lists_find_all_neighbours_they_ask_for(spark, monkeypa
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, 1000, 20), 20)
 
 
+def test_equal_scores_rank_by_id(spark):
+    # Distinct whole-number vectors that all have the same product with the query.
+    rows = [(1000 - i, [1.0, float(i)]) for i in range(200)] + [(5000, [1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 5000"), k=10).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(801, 811))
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"),
             (None, "g h i j k l"), (None, "g h i j k l"), (None, "m n o p q r"), (3, None), (3, None)]
