@@ -86,6 +86,11 @@ def _range_hashes(values: np.ndarray, begins, ends, powers: Powers) -> np.ndarra
     return mix((sums[ends] - sums[begins]) * down[begins])
 
 
+def byte_hashes(codes: np.ndarray, begins, ends) -> np.ndarray:
+    """A 64-bit hash of each range of ``codes``, the bytes of a text or of a block of it."""
+    return _range_hashes(_BYTE_VALUES[codes], begins, ends, _BYTE_POWERS)
+
+
 def _block_word_hashes(text: bytes) -> np.ndarray:
     codes = np.frombuffer(text, np.uint8)
     space = np.ones(len(codes) + 2, bool)
