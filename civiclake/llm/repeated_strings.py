@@ -66,29 +66,30 @@ def _parse(texts: DataFrame, size: int) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
                 parts, lengths = [np.empty((3, 0), np.int64)], []
-                for text in rows.column(2):
+                for text in rows.column(1):
                     _, _, triggers, content = phrases(text.as_py() or b"", size)
                     _, first, n = np.unique(content, return_index=True, return_counts=True)
                     parts.append(np.stack([triggers[first], content[first], n]))
                     lengths.append(len(first))
                 owner = pa.array(np.repeat(np.arange(rows.num_rows), lengths))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(owner), rows.column(1).take(owner), *map(pa.array, np.concatenate(parts, axis=1))],
-                    ["key", "place", "trigger", "phrase", "n"])
+                yield pa.RecordBatch.from_arrays([rows.column(0).take(owner), *map(pa.array, np.concatenate(parts, axis=1))],
+                                                 ["place", "trigger", "phrase", "n"])
 
-    return texts.select("key", "place", "text").mapInArrow(parse, "key long, place long, trigger long, phrase long, n long")
+    return texts.select("place", "text").mapInArrow(parse, "place long, trigger long, phrase long, n long")
 
 
 def _shared_phrases(parse: DataFrame) -> DataFrame:
     """Per document: its phrases that occur earlier or again, those to compare, and those to compare string by string."""
-    dictionary = parse.groupBy("trigger", "phrase").agg(F.min("place").alias("first"), F.sum("n").alias("total"))
-    mixed = dictionary.groupBy("trigger").agg(F.count("*").alias("variants")).where("variants > 1")
-    known = stored(dictionary.join(mixed, "trigger", "left").where("total > 1 or variants > 1"), "dictionary")
+    repeated = parse.groupBy("trigger").agg(F.sum("n").alias("total")).where("total > 1").select("trigger")
+    parse = stored(parse.join(repeated, "trigger", "left_semi"), "shared-triggers")
+    dictionary = parse.groupBy("trigger", "phrase").agg(F.min("place").alias("first"))
+    variants = dictionary.groupBy("trigger").agg(F.count("*").alias("variants"))
     late = F.col("place") > F.col("first")
     kind = F.when(late, "late").when(F.col("variants") > LARGE_GROUP, "single").when(F.col("variants") > 1, "mixed").otherwise("first")
-    marked = parse.join(known, ["trigger", "phrase"]).withColumn("kind", kind).where("kind != 'first' or n > 1")
+    marked = parse.join(dictionary.join(variants, "trigger"), ["trigger", "phrase"]) \
+        .withColumn("kind", kind).where("kind != 'first' or n > 1")
     listed = lambda name: F.collect_list(F.when(F.col("kind") == name, F.col("phrase"))).alias(name)
-    return marked.groupBy("key").agg(*map(listed, ("late", "mixed", "single")))
+    return marked.groupBy("place").agg(*map(listed, ("late", "mixed", "single")))
 
 
 def _to_compare(candidates: DataFrame, size: int) -> DataFrame:
@@ -220,7 +221,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES) -> DataFr
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     shared = _shared_phrases(_parse(texts, size))
     changes = F.col("late").isNotNull()
-    surveyed = stored(texts.join(shared, "key", "left").select(
+    surveyed = stored(texts.join(shared, "place", "left").select(
         "key", "doc_id", "place", "late", "mixed", "single", F.octet_length("text").cast("long").alias("n_bytes"),
         F.when(~changes, F.sha2("text", 256)).alias("kept_sha256"), F.when(changes, F.col("text")).alias("text")), "parsed")
     candidates = surveyed.where(changes)
