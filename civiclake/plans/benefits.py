@@ -91,7 +91,7 @@ def benefit_top_municipalities(spark: SparkSession, base_dir: str, year: int = 2
         Window.orderBy(*order_keys(["total_pago"], ["id_municipio"]))).cast("int"))
     # One listing per code: the smallest name in code-point order.
     directory = read_municipality_dir(spark, base_dir).groupBy("id_municipio").agg(
-        F.min(F.struct("nome", "nome_regiao")).alias("__d"))
+        F.min(F.struct(F.isnull("nome"), "nome", "nome_regiao")).alias("__d"))
     directory, _ = maybe_broadcast(directory)
     named = ranked.join(directory, "id_municipio", "left")
     return named.select("rank", "id_municipio", "total_pago", "favorecidos",

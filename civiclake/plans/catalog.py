@@ -220,20 +220,24 @@ def repaired_entries(entries: DataFrame, inventory: DataFrame, prefix: str = LAK
         .join(exact, "qualified_id", "left").join(alike, "__name", "left")
     status = F.when(F.col("__exact").isNotNull(), "ok").when(F.col("__alike").isNotNull(), "repaired").otherwise("missing")
     return found.select("doc_id", "theme", "dataset", "label", "table_id", status.alias("status"),
-                        F.coalesce("__exact", "__alike").alias("repaired_id"))
+                        F.coalesce("__exact", "__alike").alias("repaired_id"), "theme_pos", "dataset_pos", "label_pos")
 
 
 def repair_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correct misspelt table ids from the inventory, write the repaired documents, return every entry.
 
     Documents are written as UTF-8 JSON lines (doc_id, body); missing entries keep their id,
-    and documents without entries are left out.  The number of missing entries is logged.
+    and documents without entries are left out.  Of a key listed twice in one object the last
+    entry is written.  The number of missing entries is logged.
     """
     out_dir = out_dir or job_dir(spark, "repaired_catalog", base_dir=base_dir)
     checked = repaired_entries(entries_of(_docs(spark, base_dir)), read_table(spark, base_dir, "table_inventory"))
     entries = spark.read.parquet(write_version(checked, f"{out_dir}/entries"))
     log.warning("catalog repair: %d entries stay missing", entries.where("status = 'missing'").count())
-    themes = _nested_themes(entries.withColumn("table_id", F.coalesce("repaired_id", "table_id")), "doc_id")
+    place = ["theme_pos", "dataset_pos", "label_pos"]
+    last = entries.groupBy("doc_id", "theme", "dataset", "label").agg(
+        F.max_by(F.coalesce("repaired_id", "table_id"), F.struct(*place)).alias("table_id"))
+    themes = _nested_themes(last, "doc_id")
     bodies = themes.groupBy("doc_id").agg(_by_key("theme", "doc").alias("doc")).select("doc_id", F.to_json("doc").alias("body"))
     write_version(bodies, f"{out_dir}/documents", fmt="json")
-    return entries
+    return entries.drop(*place)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.json import STRICT
+
 CATALOG_SHAPE = "map<string,map<string,map<string,variant>>>"
 
 
@@ -31,7 +33,7 @@ def _entry_count(tree: Column) -> Column:
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``__tree`` (parsed catalog or null), ``readable`` and ``entries`` to each document."""
     # Read as the only element of an array, so that text after the object makes the body unreadable.
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{CATALOG_SHAPE}>")
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{CATALOG_SHAPE}>", STRICT)
     tree = F.when(F.size(wrapped) == 1, wrapped[0])
     parsed = docs.withColumn("__tree", tree)
     readable = F.col("__tree").isNotNull() & F.coalesce(_all_leaves_text(F.col("__tree")), F.lit(False))

@@ -13,6 +13,8 @@ from civiclake.operators.enrich import enrich_municipality
 from civiclake.operators.explore import chart_aggregate
 from civiclake.operators.profile import assoc_categorical, assoc_mixed, profile_numeric
 from civiclake.sources import catalog, trip_api
+from civiclake.sources.catalog import document_status
+from civiclake.sources.trip_api import flatten_trips, record_occurrences
 
 
 def test_a_file_landed_between_two_runs_counts(spark, tmp_path):
@@ -60,3 +62,18 @@ def test_constant_columns_have_no_association(spark):
     explained = {r["column_x"]: r["u"] for r in assoc_categorical(rows, kinds).collect()}
     assert explained == {"one": None, "three": pytest.approx(0, abs=1e-12)}
     assert all(r["eta"] is None for r in assoc_mixed(rows, kinds).collect())
+
+
+def test_only_standard_json_counts_and_numbers_keep_their_text(spark):
+    # Made-up bodies: single quotes, NaN, a leading zero, and numbers inside and outside text.
+    bodies = ["[{'id':1}]", '[{"id":NaN}]', '[{"id":01}]', '[{"id":2,"valorTotalViagem":12345678.90,"motivo":"sala 1.50, \\"2.50\\", 3.0]",'
+              '"orgao":{"codigo":1.50,"nome":""},"valorDiarias":-1E5}]']
+    responses = spark.createDataFrame([(i, 200, b, None) for i, b in enumerate(bodies)],
+                                      "request_id long, status int, body string, fetched_at timestamp_ntz")
+    (row,) = record_occurrences(responses).collect()
+    assert (row.id, row.valorTotalViagem, row.valorDiarias) == ("2", "12345678.90", "-1E5")
+    assert (row.motivo, row.orgao) == ('sala 1.50, "2.50", 3.0]', '{"codigo":1.50,"nome":""}')
+    (flat,) = flatten_trips(record_occurrences(responses)).collect()
+    assert flat.valorTotalViagem == 12345678.9
+    docs = spark.createDataFrame([(1, "p", "{'t': {'d': {'l': 'a.b'}}}")], "doc_id long, origem string, body string")
+    assert [r.reason for r in document_status(docs).collect()] == ["invalid_json"]
