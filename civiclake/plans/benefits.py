@@ -138,6 +138,31 @@ def approx_distinct_recipients_by_state(spark: SparkSession, base_dir: str,
         F.approx_count_distinct("nis_favorecido", relative_error).alias("approx_recipients"))
 
 
+def benefit_recipient_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per municipality and accrual month: recipients who join, stay, return, and leave after it.
+
+    A recipient's months are gathered once for the whole table, so moving to another
+    municipality is neither joining nor leaving. Leaving is unknown in the latest month.
+    """
+    month = F.col("ano_competencia") * 12 + F.col("mes_competencia") - 1
+    paid = read_table(spark, base_dir, TABLE).select("nis_favorecido", month.alias("month"), "id_municipio")
+    latest = paid.agg(F.max("month")).first()[0]
+    # A struct keeps null municipalities, which collect_set would drop.
+    months = paid.groupBy("nis_favorecido", "month").agg(F.collect_set(F.struct("id_municipio")).alias("places"))
+    own = Window.partitionBy("nis_favorecido").orderBy("month")
+    before, after = F.lag("month").over(own), F.lead("month").over(own)
+    flows = months.select("month", "places", before.alias("before"), after.alias("after")) \
+        .select("month", F.explode("places").alias("place"), "before", "after")
+    stayed = F.col("before") == F.col("month") - 1
+    leaving = F.count_if(F.col("after").isNull() | (F.col("after") > F.col("month") + 1))
+    counted = flows.groupBy("month", F.col("place.id_municipio").alias("id_municipio")).agg(
+        F.count("*").alias("recipients"), F.count_if(F.col("before").isNull()).alias("joined"), F.count_if(stayed).alias("stayed"),
+        F.count_if(~stayed).alias("returned"), leaving.alias("leaving"))
+    return counted.select(
+        F.floor(F.col("month") / 12).alias("ano_competencia"), (F.col("month") % 12 + 1).alias("mes_competencia"), "id_municipio",
+        "recipients", "joined", "stayed", "returned", F.when(F.col("month") < F.lit(latest), F.col("leaving")).alias("leaving"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 def _benefit_level_sql(geo: str | None, where: str, named: bool) -> str:
@@ -201,3 +226,15 @@ RECIPIENTS_MULTI_MUNICIPALITY_SQL = """
 SELECT ano_competencia, mes_competencia, nis_favorecido, COUNT(DISTINCT id_municipio) AS municipalities,
        COUNT(*) AS parcelas, SUM(valor_parcela) AS total_pago
 FROM benefit_payments WHERE id_municipio IS NOT NULL GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT id_municipio) >= 2"""
+
+RECIPIENT_FLOWS_SQL = """
+WITH p AS (SELECT DISTINCT ano_competencia * 12 + mes_competencia AS m, ano_competencia, mes_competencia, id_municipio, nis_favorecido
+           FROM benefit_payments),
+u AS (SELECT DISTINCT m, nis_favorecido FROM p),
+f AS (SELECT nis_favorecido, MIN(m) AS first_m FROM u GROUP BY 1)
+SELECT ano_competencia, mes_competencia, id_municipio, COUNT(*) AS recipients, COUNT(*) FILTER (first_m = p.m) AS joined,
+       COUNT(b.m) AS stayed, COUNT(*) FILTER (first_m < p.m AND b.m IS NULL) AS returned,
+       CASE WHEN p.m < (SELECT MAX(m) FROM u) THEN COUNT(*) FILTER (a.m IS NULL) END AS leaving
+FROM p JOIN f USING (nis_favorecido) LEFT JOIN u b ON b.nis_favorecido = p.nis_favorecido AND b.m = p.m - 1
+LEFT JOIN u a ON a.nis_favorecido = p.nis_favorecido AND a.m = p.m + 1
+GROUP BY p.m, ano_competencia, mes_competencia, id_municipio"""

@@ -6,7 +6,7 @@ placed in their accrual month (``ano``/``mes``) even when declared late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.config import ExtractRequest, Family, Level
@@ -86,6 +86,48 @@ def job_age_salary_density(spark: SparkSession, base_dir: str, bins: int = 20) -
     return chart_density(read_table(spark, base_dir, TABLE), "idade", "salario_mensal", bins)
 
 
+def _late_growth(known: DataFrame) -> dict[str, list[float]]:
+    """Per kind of move: how much its count grows from a delay of k months to one of k + 1, for k = 0, 1, ...
+
+    Measured on months old enough to have both counts. One row per kind and month of delay is read.
+    """
+    cells = known.groupBy("kind", "age", "delay").agg(F.count("*").alias("n")).where("age >= 1 and delay <= age")
+    steps = cells.withColumn("k", F.explode(F.sequence(F.greatest(F.col("delay") - 1, F.lit(0)), F.col("age") - 1)))
+    sums = steps.groupBy("kind", "k").agg(F.sum("n").alias("then"), F.sum(F.when(F.col("delay") <= F.col("k"), F.col("n"))).alias("first"))
+    growth: dict[str, list[float]] = {}
+    for row in sums.orderBy("kind", "k").collect():
+        series = growth.setdefault(row["kind"], [])
+        series += [1.0] * (row["k"] - len(series)) + [row["then"] / row["first"] if row["first"] else 1.0]
+    return growth
+
+
+def estimate_late_job_moves(spark: SparkSession, base_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
+    """Hires and separations per state and month, and how many there will be once late declarations are in.
+
+    Only what was declared up to ``year`` and ``month`` is known. A month that is k months
+    old grows by what older months still gained after that delay.
+    """
+    accrued, declared = F.col("ano") * 12 + F.col("mes"), F.col("competencia_declaracao")
+    declared = F.floor(declared / 100) * 12 + declared % 100
+    now = year * 12 + month
+    known = read_table(spark, base_dir, TABLE).where((accrued <= now) & (declared <= now)).select(
+        "sigla_uf", "ano", "mes", (now - accrued).alias("age"), F.greatest(declared - accrued, F.lit(0)).alias("delay"),
+        F.when(F.col("saldo_movimentacao") == 1, "admissoes").when(F.col("saldo_movimentacao") == -1, "desligamentos").alias("kind"))
+    growth = _late_growth(known.where("kind is not null"))
+
+    def estimate(kind: str) -> Column:
+        later = [1.0]
+        for factor in reversed(growth.get(kind, [])):
+            later.append(later[-1] * factor)
+        factors = F.array(*map(F.lit, reversed(later)))
+        return F.col(kind) * F.coalesce(F.get(factors, F.col("age").cast("int")), F.lit(1.0))
+
+    kinds = ("admissoes", "desligamentos")
+    counts = known.groupBy("sigla_uf", "ano", "mes", "age").agg(*(F.count_if(F.col("kind") == k).alias(k) for k in kinds))
+    return counts.select("sigla_uf", "ano", "mes", *kinds, estimate("admissoes").alias("admissoes_estimadas"),
+                         estimate("desligamentos").alias("desligamentos_estimados"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).  NaN tests go
 # through text because DuckDB folds isnan() away using Parquet statistics, which omit NaN.
 
@@ -138,3 +180,18 @@ SELECT (CASE WHEN hx = lx THEN 0 ELSE least(floor((x - lx) / (hx - lx) * 20), 19
        (CASE WHEN hy = ly THEN 0 ELSE least(floor((y - ly) / (hy - ly) * 20), 19) END)::INT AS y_bucket,
        COUNT(*) AS count
 FROM r, b GROUP BY 1, 2"""
+
+LATE_JOB_MOVES_SQL = """
+WITH known AS (
+  SELECT sigla_uf, ano, mes, saldo_movimentacao AS s, 2024 * 12 + 12 - ano * 12 - mes AS age,
+         GREATEST(competencia_declaracao // 100 * 12 + competencia_declaracao % 100 - ano * 12 - mes, 0) AS delay
+  FROM job_moves WHERE ano * 100 + mes <= 202412 AND competencia_declaracao <= 202412),
+growth AS (
+  SELECT s, k, COUNT(*) FILTER (delay <= k + 1) / NULLIF(COUNT(*) FILTER (delay <= k), 0) AS g
+  FROM known, range(0, 400) AS steps(k) WHERE age >= k + 1 GROUP BY s, k),
+later AS (SELECT a AS age, s, PRODUCT(COALESCE(g, 1)) AS f FROM growth, range(0, 400) AS ages(a) WHERE k >= a GROUP BY a, s),
+counts AS (SELECT sigla_uf, ano, mes, age, COUNT(*) FILTER (s = 1) AS admissoes, COUNT(*) FILTER (s = -1) AS desligamentos
+           FROM known GROUP BY ALL)
+SELECT sigla_uf, ano, mes, admissoes, desligamentos, admissoes * COALESCE(h.f, 1) AS admissoes_estimadas,
+       desligamentos * COALESCE(d.f, 1) AS desligamentos_estimados
+FROM counts c LEFT JOIN later h ON h.age = c.age AND h.s = 1 LEFT JOIN later d ON d.age = c.age AND d.s = -1"""
