@@ -11,6 +11,7 @@ as deep as a string is long, which brings equal strings together in corpus order
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -120,7 +121,7 @@ def _to_compare(candidates: DataFrame, size: int) -> DataFrame:
                         pa.array(groups, pa.int64()), same("place"), same("key"), pa.array(starts, pa.int64()),
                         pa.array(strings, pa.int64()), pa.array(contents, pa.binary())], names)
 
-    return candidates.where("size(mixed) + size(single) > 0").select("key", "place", "text", "mixed", "single").mapInArrow(
+    return candidates.select("key", "place", "text", "mixed", "single").mapInArrow(
         cut, "in_group long, place long, key long, start long, strings long, content binary")
 
 
@@ -149,8 +150,8 @@ def _repeats(block: pa.Table, size: int) -> pa.RecordBatch:
         np.bitwise_or.at(masks, owner[found], np.uint64(1) << within[found].astype(np.uint64))
     hit = np.flatnonzero(masks)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.asarray(block["key"])[hit]), pa.array(np.asarray(block["start"])[hit]), pa.array(masks[hit].view(np.int64))],
-        ["key", "start", "mask"])
+        [*(pa.array(np.asarray(block[name])[hit]) for name in ("place", "key", "start")), pa.array(masks[hit].view(np.int64))],
+        ["place", "key", "start", "mask"])
 
 
 def _sorted_repeats(dictionary: DataFrame, size: int) -> DataFrame:
@@ -173,37 +174,48 @@ def _sorted_repeats(dictionary: DataFrame, size: int) -> DataFrame:
             yield _repeats(pa.Table.from_batches(waiting), size)
 
     return dictionary.repartition("in_group").sortWithinPartitions("in_group", "place", "key", "start") \
-        .mapInArrow(sort, "key long, start long, mask long")
+        .mapInArrow(sort, "place long, key long, start long, mask long")
+
+
+def _covered(text: bytes, size: int, late: list[int] | None, marks: list[dict]) -> np.ndarray:
+    """Which bytes lie in late phrases, in phrases that the text itself repeats, or in marked strings."""
+    edges = np.zeros(len(text) + 1, np.int64)
+    begins, ends, _, content = phrases(text, size)
+    again = np.ones(len(content), bool)
+    again[np.unique(content, return_index=True)[1]] = False
+    again |= np.isin(content, late or [])
+    np.add.at(edges, begins[again], 1)
+    np.add.at(edges, ends[again] + size - 1, -1)
+    for mark in marks:
+        bits = np.uint64(mark["mask"] % (1 << 64)) >> np.arange(PHRASE_STRINGS, dtype=np.uint64) & np.uint64(1)
+        starts = mark["start"] + np.flatnonzero(bits)
+        edges[starts] += 1
+        edges[starts + size] -= 1
+    return np.cumsum(edges[:-1]) > 0
 
 
 def _without_repeats(marked: DataFrame, size: int) -> DataFrame:
-    """Cut the marked strings out of each text."""
+    """Cut the late phrases and marked strings out of each text."""
+    kinds = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
+             "kept_sha256": pa.string(), "kept": pa.binary()}
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                text = row["text"]
-                edges = np.zeros(len(text) + 1, np.int64)
-                begins, ends, _, content = phrases(text, size)
-                later = np.ones(len(content), bool)
-                later[np.unique(content, return_index=True)[1]] = False
-                late = later | np.isin(content, row["late"])
-                np.add.at(edges, begins[late], 1)
-                np.add.at(edges, ends[late] + size - 1, -1)
-                for mark in row["marks"] or []:
-                    starts = mark["start"] + np.flatnonzero(np.uint64(mark["mask"] % (1 << 64)) >> np.arange(64, dtype=np.uint64) & np.uint64(1))
-                    edges[starts] += 1
-                    edges[starts + size] -= 1
-                gone = np.cumsum(edges[:-1]) > 0
-                spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()) if len(gone) else 0
-                rows.append((row["doc_id"], len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-            kinds = (pa.int64(),) * 4 + (pa.binary(),)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return marked.select("doc_id", "text", "late", "marks").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+            for at in range(0, batch.num_rows, 500):
+                rows = []
+                for row in batch.slice(at, 500).to_pylist():
+                    text, kept, removed, spans = row["text"], None, 0, 0
+                    if row["late"] is not None:
+                        gone = _covered(text, size, row["late"], [m for m in row["marks"] or [] if m["key"] == row["key"]])
+                        removed, spans = int(gone.sum()), int(np.diff(gone, prepend=False, append=False).sum()) // 2
+                        if removed:
+                            kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+                    digest = hashlib.sha256(text if kept is None else kept).hexdigest()
+                    rows.append((row["doc_id"], len(text), removed, spans, digest, kept))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
+
+    return marked.select("key", "doc_id", "text", "late", "marks").mapInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES) -> DataFrame:
@@ -214,23 +226,17 @@ def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES) -> DataFr
     stays. Returns per row n_bytes, n_removed, n_spans (stretches removed), kept_sha256
     and kept, the bytes that stay (null where nothing was removed). Null texts count as
     empty; short texts lose nothing. Rows that share a doc_id are not earlier than each
-    other; documents without one come last. Other columns are ignored.
+    other; documents without one come last, in the order of a hash. Other columns are ignored.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long"),
-                        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("place"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))).alias("place"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    shared = _shared_phrases(_parse(texts, size))
-    changes = F.col("late").isNotNull()
-    surveyed = stored(texts.join(shared, "place", "left").select(
-        "key", "doc_id", "place", "late", "mixed", "single", F.octet_length("text").cast("long").alias("n_bytes"),
-        F.when(~changes, F.sha2("text", 256)).alias("kept_sha256"), F.when(changes, F.col("text")).alias("text")), "parsed")
-    candidates = surveyed.where(changes)
-    marks = _sorted_repeats(_to_compare(candidates, size), size).groupBy("key").agg(F.collect_set(F.struct("start", "mask")).alias("marks"))
-    changed = _without_repeats(candidates.join(marks, "key", "left"), size)
-    nothing = F.lit(0).cast("long")
-    return surveyed.where(~changes) \
-        .select("doc_id", "n_bytes", nothing.alias("n_removed"), nothing.alias("n_spans"), "kept_sha256", F.lit(None).cast("binary").alias("kept")) \
-        .unionByName(changed.withColumn("kept_sha256", F.sha2("kept", 256)).withColumn("kept", F.when(F.col("n_removed") > 0, F.col("kept"))))
+    shared = stored(_shared_phrases(_parse(texts, size)), "shared-phrases")
+    candidates = texts.join(shared.where("size(mixed) + size(single) > 0"), "place")
+    marks = _sorted_repeats(_to_compare(candidates, size), size) \
+        .groupBy("place").agg(F.collect_set(F.struct("key", "start", "mask")).alias("marks"))
+    changes = stored(shared.select("place", "late").join(marks, "place", "left"), "repeated-strings")
+    return _without_repeats(texts.join(changes, "place", "left"), size)
 
 
 def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
