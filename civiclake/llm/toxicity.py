@@ -179,10 +179,17 @@ def remove_toxic(docs: DataFrame, chain: list[LinearModel], threshold: float = R
     return docs.mapInArrow(clean, docs.schema)
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with the categories that people marked: low_quality and toxic."""
+def labelled_documents(spark: SparkSession, folder: str, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Up to ``max_documents`` documents with the categories that people marked: low_quality and toxic.
+
+    They are chosen by a hash of their ids, before any text is read, so the ids can be
+    broadcast and the other texts never leave the tasks that read them.
+    """
+    documents = read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+    chosen = labels.dropna().join(documents.select("doc_id"), "doc_id", "left_semi") \
+        .orderBy(F.xxhash64(F.col("doc_id").cast("long"), F.lit(17)), "doc_id").limit(max_documents)
+    return documents.join(F.broadcast(chosen), "doc_id")
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
