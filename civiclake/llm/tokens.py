@@ -41,6 +41,8 @@ class TokenEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        # Marks such as an end of text are only found as written, so texts that hold one in any case keep theirs.
+        self.marks = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_chunk = self._ids("so  it's 1 a") == b"".join(map(self._ids, ("so", "", "it's", "1", "a")))
         self.by_word = all(self._ids("É" + word + mark) == self._ids("é" + word) + self._ids(mark)
                            for word in ("t", "tude", "OH") for mark in (".", ",;", "%%%", "|"))
@@ -77,7 +79,12 @@ class TokenEncoder(dict):
         if not self.by_chunk:
             return self._ids(text)
         if self.by_word and "Σ" not in text and "İ" not in text:
-            text = text.lower()
+            folded = text.lower()
+            if any(mark in folded for mark in self.marks):
+                return self._ids(text)
+            # Folding first can join a letter and its accent that the tokenizer keeps apart.
+            if is_normalized("NFC", folded):
+                text = folded
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -68,6 +68,12 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     assert sorted(map(tuple, kept), key=str) == [(1, "a b c d e f"), (3, None), (None, "g h i j k l"), (None, "m n o p q r")]
 
 
+def test_rows_that_share_an_id_but_not_their_text_are_judged_apart(spark):
+    x, y = "a b c d e f", "u v w x y z"
+    docs = spark.createDataFrame([(3, x, 1), (5, x, 2), (5, y, 3)], "doc_id long, text string, surplus_id int")
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())) == [(3, x, 1), (5, y, 3)]
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     columns = docs.columns

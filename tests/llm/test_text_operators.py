@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from civiclake.llm import (benchmark_overlap, near_duplicates, packing, personal_data, repeated_passages, token_counts,
                            token_store, toxicity)
-from civiclake.llm.tokens import tokenizer_file
+from civiclake.llm.tokens import TokenEncoder, read_definition, tokenizer_file
 from civiclake.llm.wavelet import WaveletMatrix, encode_matrix
 
 WORDS = [a + b for a in ("ka", "lo", "mé", "ti", "ru", "Sol") for b in ("ba", "do", "fi", "gu", "n's", "x,")]
@@ -42,8 +43,23 @@ def none(docs):
     return docs.where("false")
 
 
+@cache
+def library(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def ids_of(name: str, text: str | None) -> list[int]:
-    return Tokenizer.from_file(tokenizer_file(name)).encode(text or "", add_special_tokens=False).ids
+    return library(name).encode(text or "", add_special_tokens=False).ids
+
+
+def test_token_ids_equal_the_library_for_odd_texts():
+    encoder = TokenEncoder(read_definition(tokenizer_file("word_bpe_49k.json")))
+    pieces = ["<|EndOfText|>", "<|endoftext|>", "<|startOFtext|>x", "J\u030c", "H\u0331a", "T\u0308", "E\u0301", "\u0301", "É", "Ω", "\u212b", "\ufb01",
+              "İ", "ΣΑΣ", "Word,", "n't", "a", " ", "\n", "\t", "ß.", "ẞ", "日本", "1st", "!!", "\u00a0", "\x1c", "|"]
+    draw = random.Random(4)
+    for _ in range(3000):
+        text = "".join(draw.choice(pieces) + draw.choice(["", " "]) for _ in range(draw.randrange(8)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of("word_bpe_49k.json", text), ascii(text)
 
 
 def test_wavelet_matrix_answers_like_a_list():
