@@ -7,7 +7,7 @@ masked, and the rest is packed into windows of token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.benchmark_overlap import remove_benchmark_documents
@@ -27,15 +27,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return remove_toxic(docs, train_chain(labelled_documents(spark, sf_dir), CATEGORIES))
 
 
+def _row_id(docs: DataFrame) -> Column:
+    """An id per document and text, in the order of doc_id; rows without one come last."""
+    text = F.xxhash64(docs["text"])
+    doc_id = docs["doc_id"].cast("long")
+    return F.when(doc_id.between(-(1 << 40), 1 << 40), F.shiftleft(doc_id, 21) + F.pmod(text, F.lit(1 << 21))) \
+        .otherwise(F.lit(1 << 62) + F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(1 << 62)))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates, and one row of it.
 
-    Rows with the kept id but another text stay. A document without an id ranks after
-    all that have one, so it stays only if its group has none with an id.
+    Rows that share an id but not their text are judged apart. A document without an id
+    ranks after all that have one, so it stays only if its group has none with an id.
     """
-    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
-    surplus = near_duplicates(docs.withColumn("doc_id", own_id)).where("not kept").select(F.col("doc_id").alias("surplus_id"))
-    return docs.join(surplus, own_id == F.col("surplus_id"), "left_anti").dropDuplicates(["doc_id", "text"])
+    surplus = near_duplicates(docs.select(_row_id(docs).alias("doc_id"), "text")).where("not kept")
+    return docs.join(surplus, _row_id(docs) == surplus["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
