@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by largest inner product, with balanced posting lists.
 
-Vectors are spread over lists around centroids; one near a border joins every list
+Vectors are spread over lists around centroids; one near a border joins a second list
 whose centroid is almost as close. Long lists are split into blocks of bounded size. A
-query walks an in-memory graph of the centroids to the closest ones and searches the
-lists whose distance is within a ratio of the best, and more if these hold too few vectors.
+query walks an in-memory graph of the centroids and searches the lists whose distance is
+within a ratio of the best. The ratio is not guessed: it is the one that finds enough of
+the true neighbours in a sample. The closest lists are searched first; the others only
+return what beats the best found there.
 """
 
 from __future__ import annotations
@@ -21,14 +23,16 @@ from civiclake.llm.common import stored
 from civiclake.sources.tables import read_table
 
 SAMPLE_VECTORS = 20_000  # largest number of vectors the centroids are fitted on
-VECTORS_PER_LIST = 500
-MAX_LISTS = 4096
+SAMPLE_QUERIES = 500  # sampled vectors whose true neighbours set the search ratio
+SAMPLE_RECALL = 0.96  # share of them that the searched lists must hold
+LISTS_PER_ROOT = 0.25  # lists for each unit of the square root of the number of vectors
+SAMPLE_PER_LIST = 8
 BLOCK_VECTORS = 20_000  # largest part of a list that one task holds at once
-REPLICAS = 4
-REPLICA_RATIO = 1.1
-SEARCH_RATIO = 1.3
+BLOCK_QUERIES = 50_000  # about as many queries at most meet a block in one task
+REPLICAS = 2
+REPLICA_RATIO = 1.05
+FIRST_LISTS = 2  # closest lists, whose results the others must beat
 GRAPH_LINKS = 24
-GRAPH_BEAM = 128
 
 
 class Centroids(NamedTuple):
@@ -37,39 +41,35 @@ class Centroids(NamedTuple):
     points: np.ndarray
     links: np.ndarray
 
-    def search(self, query: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The closest centres found by a best-first walk, nearest first, with their distances."""
+    def search(self, query: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """The centres within ``ratio`` of the closest, found by a best-first walk, nearest first, with their distances."""
         distance = lambda at: np.sqrt(((self.points[at] - query) ** 2).sum(-1))
         seen = np.zeros(len(self.points), bool)
         start = np.arange(0, len(self.points), max(1, len(self.points) // 16))
         seen[start] = True
-        frontier = sorted(zip(distance(start).tolist(), start.tolist()))
-        best = [(-d, i) for d, i in frontier][:beam]
-        heapq.heapify(best)
+        frontier = list(zip(distance(start).tolist(), start.tolist()))
+        heapq.heapify(frontier)
+        closest, found = np.inf, []
         while frontier:
             d, i = heapq.heappop(frontier)
-            if len(best) >= beam and d > -best[0][0]:
+            if d > closest * ratio and len(found) >= GRAPH_LINKS:
                 break
+            closest = min(closest, d)
+            found.append((d, i))
             new = self.links[i][~seen[self.links[i]]]
             seen[new] = True
-            for d, j in zip(distance(new).tolist(), new.tolist()):
-                if len(best) < beam or d < -best[0][0]:
-                    heapq.heappush(frontier, (d, j))
-                    heapq.heappush(best, (-d, j))
-                    if len(best) > beam:
-                        heapq.heappop(best)
-        found = sorted((-d, i) for d, i in best)
+            for pair in zip(distance(new).tolist(), new.tolist()):
+                heapq.heappush(frontier, pair)
+        found = sorted((d, i) for d, i in found if d <= closest * ratio)
         return np.array([i for _, i in found]), np.array([d for d, _ in found])
 
-    def lists_for(self, query: np.ndarray, held: np.ndarray, wanted: int) -> np.ndarray:
+    def lists_for(self, query: np.ndarray, held: np.ndarray, wanted: int, ratio: float) -> np.ndarray:
         """The lists to search: all within the ratio of the closest, and the next until they hold ``wanted`` ids."""
-        found, distance = self.search(query, GRAPH_BEAM)
-        if held[found].sum() < wanted:
-            distance = np.sqrt(((self.points - query) ** 2).sum(1))
-            found = np.argsort(distance, kind="stable")
-            distance = distance[found]
-        enough = np.searchsorted(np.cumsum(held[found]), wanted) + 1
-        return found[:max(enough, np.searchsorted(distance, distance[0] * SEARCH_RATIO, "right"))]
+        found, _ = self.search(query, ratio)
+        if held[found].sum() >= wanted:
+            return found
+        order = np.argsort(((self.points - query) ** 2).sum(1), kind="stable")
+        return order[:max(len(found), np.searchsorted(np.cumsum(held[order]), wanted) + 1)]
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -99,6 +99,34 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(rest)])
 
 
+def _close_lists(lifted: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that each vector may join, closest first, and whether it does."""
+    distance = np.sqrt(_squared_distances(lifted, points))
+    near = np.argsort(distance, axis=1, kind="stable")[:, :REPLICAS]
+    ranked = np.take_along_axis(distance, near, 1)
+    return near, ranked <= ranked[:, :1] * REPLICA_RATIO
+
+
+def fit_ratio(sample: np.ndarray, longest: float, centroids: Centroids, share: float, k: int) -> float:
+    """How much farther than the closest list a query must search to find ``SAMPLE_RECALL`` of its neighbours.
+
+    The sample is ``share`` of all vectors, so that share of the ``k`` neighbours is looked at, and a few at least.
+    """
+    near, joined = _close_lists(_lifted(sample, longest), centroids.points)
+    asked = sample[:SAMPLE_QUERIES]
+    product = asked @ sample.T
+    np.fill_diagonal(product, -np.inf)
+    wanted = min(len(sample) - 1, max(4, round(k * share)))
+    if wanted < 1:
+        return 1.0
+    best = np.argpartition(-product, wanted - 1, axis=1)[:, :wanted]
+    scaled = asked * np.sqrt(longest / (asked ** 2).sum(1))[:, None]
+    distance = np.sqrt(_squared_distances(np.pad(scaled, ((0, 0), (0, 1))), centroids.points))
+    ratio = distance / np.maximum(distance.min(1, keepdims=True), 1e-9)
+    needed = np.where(joined[best], ratio[np.arange(len(asked))[:, None, None], near[best]], np.inf).min(2)
+    return float(np.quantile(needed, SAMPLE_RECALL)) * (1 + 1e-9)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """Rows whose embedding has the usual dimension, only finite components, and not only zeros."""
     known = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")) \
@@ -116,10 +144,8 @@ def _postings(distinct: DataFrame, centroids, longest: float) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                distance = np.sqrt(_squared_distances(_lifted(_matrix(part.column(1)), longest), points))
-                near = np.argsort(distance, axis=1, kind="stable")[:, :REPLICAS]
-                ranked = np.take_along_axis(distance, near, 1)
-                row, place = np.nonzero(ranked <= ranked[:, :1] * REPLICA_RATIO)
+                near, joined = _close_lists(_lifted(_matrix(part.column(1)), longest), points)
+                row, place = np.nonzero(joined)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(near[row, place].astype(np.int32)), pa.array(place == 0), *part.take(pa.array(row)).columns],
                     ["list", "first", "ids", "embedding"])
@@ -129,30 +155,32 @@ def _postings(distinct: DataFrame, centroids, longest: float) -> DataFrame:
 
 
 def _probes(queries: DataFrame, centroids, blocks: dict[int, int], held: np.ndarray, wanted: int,
-            longest: float) -> DataFrame:
-    """One row per query and block of a list to search."""
+            longest: float, ratio: float) -> DataFrame:
+    """One row per query and block of a list to search; ``bar`` is the score that results of later lists must reach."""
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lists, parts = [], [], []
+            first = batch.schema.get_field_index("bar") < 0
             for row, query in enumerate(_matrix(batch.column(1))):
                 # The order of inner products does not depend on the query's length; give it that of the vectors.
                 query *= np.sqrt(longest / (query ** 2).sum())
-                for i in centroids.value.lists_for(np.append(query, 0.0), held, wanted).tolist():
+                found = centroids.value.lists_for(np.append(query, 0.0), held, wanted, ratio).tolist()
+                for i in found[:FIRST_LISTS] if first else found[FIRST_LISTS:]:
                     for part in range(blocks.get(i, 0)):
                         rows.append(row)
                         lists.append(i)
                         parts.append(part)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(lists, pa.int32()), pa.array(parts, pa.int32()), *batch.take(pa.array(rows, pa.int64())).columns],
-                ["list", "block", "query", "embedding"])
+            chosen = batch.take(pa.array(rows, pa.int64())).columns
+            bar = [pa.array(np.full(len(rows), -np.inf))] if first else []
+            yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int32()), pa.array(parts, pa.int32()), *chosen, *bar],
+                                             ["list", "block", "query", "embedding", "bar"])
 
-    return queries.select("query", "embedding") \
-        .mapInArrow(route, "list int, block int, query long, embedding array<double>")
+    return queries.mapInArrow(route, "list int, block int, query long, embedding array<double>, bar double")
 
 
 def _best_of_block(wanted: int):
-    """The best ``wanted`` ids of one block for each query that probes it; of equal scores, the smallest ids."""
+    """The best ``wanted`` ids of one block for each query that probes it, if they reach its bar; of equal scores, the smallest ids."""
 
     def best(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         names = ["query", "vec_id", "score"]
@@ -161,6 +189,7 @@ def _best_of_block(wanted: int):
         points = _matrix(vectors["embedding"].combine_chunks())
         asked = _matrix(queries["embedding"].combine_chunks())
         ids = vectors["ids"].combine_chunks().to_pylist()
+        bars = queries["bar"].to_numpy()
         out = [[], [], []]
         last = max(0, len(points) - wanted)
         longest = np.sqrt((points ** 2).sum(1).max())
@@ -169,7 +198,7 @@ def _best_of_block(wanted: int):
             bar = np.partition(product, last, axis=1)[:, last]
             for i, (row, least) in enumerate(zip(product, bar), start):
                 rounding = 1e-15 * points.shape[1] * longest * np.sqrt((asked[i] ** 2).sum())
-                near = np.flatnonzero(row >= least - rounding)
+                near = np.flatnonzero(row >= max(least, bars[i]) - rounding)
                 score = (points[near] * asked[i]).sum(1)
                 found = sorted((-s, v) for s, n in zip(score.tolist(), near.tolist()) for v in ids[n])[:wanted]
                 out[0] += [queries["query"][i].as_py()] * len(found)
@@ -200,9 +229,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE_VECTORS).toArrow()
     if not sample.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    lists = max(1, min(MAX_LISTS, size["n"] // VECTORS_PER_LIST))
-    centroids = spark.sparkContext.broadcast(
-        fit_centroids(_lifted(_matrix(sample["embedding"].combine_chunks()), longest), lists))
+    points = _matrix(sample["embedding"].combine_chunks())
+    lists = max(1, min(len(points) // SAMPLE_PER_LIST, round(LISTS_PER_ROOT * size["n"] ** 0.5)))
+    centroids = fit_centroids(_lifted(points, longest), lists)
+    ratio = fit_ratio(points, longest, centroids, len(points) / size["n"], k)
+    centroids = spark.sparkContext.broadcast(centroids)
 
     postings = stored(_postings(distinct, centroids, longest), "postings")
     sizes = postings.groupBy("list").agg(
@@ -212,12 +243,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     held[[row["list"] for row in sizes]] = [row["held"] for row in sizes]
     parts = F.element_at(F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair)), F.col("list"))
     postings = postings.withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0]), parts).cast("int"))
-    distinct_queries = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
-    found = postings.groupBy("list", "block").cogroup(
-        _probes(distinct_queries, centroids, blocks, held, k + 1, longest).groupBy("list", "block")) \
-        .applyInArrow(_best_of_block(k + 1), "query long, vec_id long, score double")
-    best = found.groupBy("query").agg(F.slice(F.array_sort(F.collect_set(
-        F.struct((-F.col("score")).alias("order"), "vec_id"))), 1, k + 1).alias("best"))
+    distinct_queries = stored(asked.groupBy("embedding").agg(F.min("vec_id").alias("query")), "distinct-queries")
+    turns = -(-distinct_queries.count() // BLOCK_QUERIES) or 1
+    keys = ["list", "block", "turn"]
+    dealt = postings.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))).groupBy(*keys)
+
+    def search(queries: DataFrame) -> DataFrame:
+        probes = _probes(queries, centroids, blocks, held, k + 1, longest, ratio) \
+            .withColumn("turn", F.pmod(F.xxhash64("query"), F.lit(turns)).cast("int"))
+        return dealt.cogroup(probes.groupBy(*keys)).applyInArrow(_best_of_block(k + 1), "query long, vec_id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.groupBy("query").agg(F.slice(F.array_sort(F.collect_set(
+            F.struct((-F.col("score")).alias("order"), "vec_id"))), 1, k + 1).alias("best"))
+
+    first = stored(ranked(search(distinct_queries.select("query", "embedding"))), "first-lists")
+    reached = F.when(F.size("best") > k, -F.element_at("best", -1)["order"]).otherwise(-np.inf)
+    later = search(distinct_queries.join(first.select("query", reached.alias("bar")), "query", "left")
+                   .select("query", "embedding", F.coalesce("bar", F.lit(-np.inf)).alias("bar")))
+    best = ranked(later.unionByName(first.select("query", F.explode("best").alias("b"))
+                                    .select("query", "b.vec_id", (-F.col("b.order")).alias("score"))))
     own = asked.join(distinct_queries, "embedding").select(F.col("vec_id").alias("query_id"), "query")
     others = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("query_id")), 1, k)
     return own.join(best, "query").select("query_id", F.posexplode(others).alias("place", "hit")) \

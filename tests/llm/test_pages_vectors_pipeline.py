@@ -44,7 +44,7 @@ def test_nearest_vectors(spark):
 
 
 def test_queries_in_small_lists_find_all_neighbours_they_ask_for(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "VECTORS_PER_LIST", 10)
+    monkeypatch.setattr(nearest, "LISTS_PER_ROOT", 3)
     draw = np.random.default_rng(6)
     points = np.repeat(draw.normal(size=(200, 6)), 5, axis=0) + draw.normal(size=(1000, 6)) * 1e-4  # groups of five near copies
     vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
@@ -52,6 +52,23 @@ def test_queries_in_small_lists_find_all_neighbours_they_ask_for(spark, monkeypa
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, 1000, 20), 20)
 
 
+def test_most_neighbours_are_found_though_most_lists_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 100)
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 300)
+    draw = np.random.default_rng(8)
+    points = draw.normal(size=(60, 16))[draw.integers(0, 60, 20_000)] + draw.normal(size=(20_000, 16)) * 0.4
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 80 = 0"), k=20).collect()
+    score = points[::80] @ points.T
+    score[np.arange(250), np.arange(0, 20_000, 80)] = -np.inf
+    true = {(80 * q, int(v)) for q, row in enumerate(np.argsort(-score, axis=1)[:, :20]) for v in row}
+    assert len(found) == len(true) and len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(true)
+    centroids = nearest.fit_centroids(nearest._lifted(points[:5000], (points ** 2).sum(1).max()), 35)
+    ratio = nearest.fit_ratio(points[:5000], (points ** 2).sum(1).max(), centroids, 0.25, 20)
+    scaled = points[:200] * np.sqrt((points ** 2).sum(1).max() / (points[:200] ** 2).sum(1))[:, None]
+    assert np.mean([len(centroids.search(np.append(q, 0), ratio)[0]) for q in scaled]) < 15
+
+
 def test_equal_scores_rank_by_id(spark):
     # Distinct whole-number vectors that all have the same product with the query.
     rows = [(1000 - i, [1.0, float(i)]) for i in range(200)] + [(5000, [1.0, 0.0])]
