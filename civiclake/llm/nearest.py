@@ -23,8 +23,8 @@ from civiclake.llm.common import stored
 from civiclake.sources.tables import read_table
 
 SAMPLE_VECTORS = 20_000  # largest number of vectors the centroids are fitted on
-SAMPLE_QUERIES = 500  # sampled vectors whose true neighbours set the search ratio
-SAMPLE_RECALL = 0.96  # share of them that the searched lists must hold
+SAMPLE_QUERIES = 2000  # sampled vectors whose true neighbours set the search ratio
+SAMPLE_RECALL = 0.94  # share of them that the searched lists must hold
 LISTS_PER_ROOT = 0.25  # lists for each unit of the square root of the number of vectors
 SAMPLE_PER_LIST = 8
 BLOCK_VECTORS = 20_000  # largest part of a list that one task holds at once
@@ -110,13 +110,13 @@ def _close_lists(lifted: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np
 def fit_ratio(sample: np.ndarray, longest: float, centroids: Centroids, share: float, k: int) -> float:
     """How much farther than the closest list a query must search to find ``SAMPLE_RECALL`` of its neighbours.
 
-    The sample is ``share`` of all vectors, so that share of the ``k`` neighbours is looked at, and a few at least.
+    The sample is ``share`` of all vectors, so that share of the ``k`` neighbours is looked at, and one at least.
     """
     near, joined = _close_lists(_lifted(sample, longest), centroids.points)
     asked = sample[:SAMPLE_QUERIES]
     product = asked @ sample.T
     np.fill_diagonal(product, -np.inf)
-    wanted = min(len(sample) - 1, max(4, round(k * share)))
+    wanted = min(len(sample) - 1, max(1, round(k * share)))
     if wanted < 1:
         return 1.0
     best = np.argpartition(-product, wanted - 1, axis=1)[:, :wanted]
