@@ -80,7 +80,7 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 12) -> Centroids
     """k-means on a sample, then links from every centre to its closest ones."""
     points = sample[np.linspace(0, len(sample) - 1, min(lists, len(sample))).astype(int)]
     for _ in range(rounds):
-        nearest = _squared_distances(sample, points).argmin(1)
+        nearest = np.concatenate([_squared_distances(sample[at:at + 2000], points).argmin(1) for at in range(0, len(sample), 2000)])
         sums = np.zeros_like(points)
         np.add.at(sums, nearest, sample)
         counts = np.bincount(nearest, minlength=len(points))[:, None]
@@ -112,19 +112,23 @@ def fit_ratio(sample: np.ndarray, longest: float, centroids: Centroids, share: f
 
     The sample is ``share`` of all vectors, so that share of the ``k`` neighbours is looked at, and one at least.
     """
-    near, joined = _close_lists(_lifted(sample, longest), centroids.points)
-    asked = sample[:SAMPLE_QUERIES]
-    product = asked @ sample.T
-    np.fill_diagonal(product, -np.inf)
     wanted = min(len(sample) - 1, max(1, round(k * share)))
     if wanted < 1:
         return 1.0
-    best = np.argpartition(-product, wanted - 1, axis=1)[:, :wanted]
-    scaled = asked * np.sqrt(longest / (asked ** 2).sum(1))[:, None]
-    distance = np.sqrt(_squared_distances(np.pad(scaled, ((0, 0), (0, 1))), centroids.points))
-    ratio = distance / np.maximum(distance.min(1, keepdims=True), 1e-9)
-    needed = np.where(joined[best], ratio[np.arange(len(asked))[:, None, None], near[best]], np.inf).min(2)
-    return float(np.quantile(needed, SAMPLE_RECALL)) * (1 + 1e-9)
+    parts = [_close_lists(_lifted(sample[at:at + 2000], longest), centroids.points) for at in range(0, len(sample), 2000)]
+    near, joined = (np.concatenate(column) for column in zip(*parts))
+    needed = []
+    for at in range(0, min(len(sample), SAMPLE_QUERIES), 200):
+        asked = sample[at:min(at + 200, SAMPLE_QUERIES)]
+        row = np.arange(len(asked))
+        product = asked @ sample.T
+        product[row, at + row] = -np.inf
+        best = np.argpartition(product, -wanted, axis=1)[:, -wanted:]
+        scaled = asked * np.sqrt(longest / (asked ** 2).sum(1))[:, None]
+        distance = np.sqrt(_squared_distances(np.pad(scaled, ((0, 0), (0, 1))), centroids.points))
+        ratio = distance / np.maximum(distance.min(1, keepdims=True), 1e-9)
+        needed.append(np.where(joined[best], ratio[row[:, None, None], near[best]], np.inf).min(2).ravel())
+    return float(np.quantile(np.concatenate(needed), SAMPLE_RECALL)) * (1 + 1e-9)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
