@@ -17,9 +17,10 @@ _CONTAINERS = frozenset("article aside div footer form header main menu nav sect
 _MARKED_TAGS = frozenset("aside footer form header menu nav dialog".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Words in class, id or role that name parts of a page around its main text.
+# A layout that "has-sidebar" is not the sidebar.
 _MARKED_NAME = re.compile(
-    r"(?<![a-z])(?:nav\w*|menus?|footer|sidebar|aside|cookies?|consent|notices?|banner|ads?|advert\w*|promo\w*|sponsor\w*"
-    r"|share|social|comments?|replies|disqus|newsletter|subscribe|breadcrumbs?|related|login|signup|search|popup|modal"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:nav\w*|menus?|footer|sidebar|aside|cookies?|consent|notices?|banner|ads?|advert\w*|promo\w*|sponsor\w*"
+    r"|share|social|comments?|replies|disqus|newsletter|subscribe|breadcrumbs?|related(?![-_]work)|login|signup|search|popup|modal"
     r"|widgets?|copyright|complementary|contentinfo|form)(?![a-z])", re.IGNORECASE)
 _HEADER_NAME = re.compile(r"(?<![a-z])(?:header|masthead|topbar)(?![a-z])", re.IGNORECASE)
 
@@ -33,17 +34,23 @@ class Block(NamedTuple):
     place: int
 
 
+_IN_FORM = -2  # some sites wrap the whole page, article included, in one form
+
+
+def _marked(attributes: str, pattern: re.Pattern = _MARKED_NAME) -> bool:
+    return "=" in attributes and bool(pattern.search(" ".join("".join(found) for found in _NAMES.findall(attributes))))
+
+
 def _place(tag: str, attributes: str, current: int) -> int:
     """The place of what a container holds, given the place of the container itself."""
-    if current < 0:
-        return current
-    if tag in ("article", "main"):
+    if tag == "main" or tag == "article" and current in (_IN_FORM, 0, 1):
         return 1
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if "=" in attributes else ""
-    heading = tag == "header" or bool(_HEADER_NAME.search(names))  # inside an article it holds the title
-    if tag in _MARKED_TAGS and tag != "header" or _MARKED_NAME.search(names) or heading and current == 0:
+    if current == -1:
+        return current
+    heading = tag == "header" or _marked(attributes, _HEADER_NAME)  # inside an article it holds the title
+    if tag in _MARKED_TAGS and tag not in ("header", "form") or _marked(attributes) or heading and current <= 0:
         return -1
-    return current
+    return _IN_FORM if tag == "form" else current
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -52,6 +59,7 @@ def page_blocks(html: str) -> list[Block]:
     open_containers: list[tuple[str, int]] = []
     parts: list[str] = []
     place = links = linked = done = 0
+    aside = False  # whether the open block itself is named as surroundings
 
     def add(text: str) -> None:
         nonlocal linked
@@ -64,7 +72,7 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), place))
+            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), -1 if aside else max(place, -1)))
         parts.clear()
         linked = 0
 
@@ -78,6 +86,7 @@ def page_blocks(html: str) -> list[Block]:
             parts.append(" ")
         elif tag and tag not in _INLINE:
             close()
+            aside = tag not in _CONTAINERS and not token["end"] and _marked(token["attributes"])
             if tag in _CONTAINERS and not token["end"]:
                 open_containers.append((tag, place))
                 place = _place(tag, token["attributes"], place)

@@ -120,10 +120,10 @@ def _plain_form(match: re.Match) -> str:
     if match["dot"]:
         return "."
     parts = list(_DIGIT_PART.finditer(match[0]))
-    if not any(p["word"] for p in parts):
-        return match[0]
-    return "".join(_DIGIT_WORDS[p["word"].lower()] if p["word"] else "+" if p["plus"] else "." if p["dot"]
-                   else p["number"] or "" for p in parts)
+    # Between spelled digits, spaces only separate words; between numerals they stay.
+    gap = "" if any(p["word"] for p in parts) else None
+    return "".join(_DIGIT_WORDS[p["word"].lower()] if p["word"] else "." if p["dot"] else p["number"] if p["number"]
+                   else p[0] if gap is None else "+" if p["plus"] else gap for p in parts)
 
 
 def rewrite(text: str) -> Rewritten:
@@ -145,7 +145,7 @@ def rewrite(text: str) -> Rewritten:
 
 
 def disguised_identifiers(text: str, known: list[Span]) -> list[Span]:
-    """Identifiers that only the rewritten text shows and that touch no known one of their kind."""
+    """Identifiers that only the rewritten text shows whole; none lies inside a known one of its kind."""
     rewritten = rewrite(text)
     if rewritten.text == text:
         return []
@@ -156,7 +156,7 @@ def disguised_identifiers(text: str, known: list[Span]) -> list[Span]:
             shift = bisect_right(rewritten.plain, (start, 1 << 62)) - 1
             move = rewritten.source[shift][1] - rewritten.plain[shift][1] if shift >= 0 else 0
             span = start + move, end + move
-        if not any(k.kind == kind and k.start < span[1] and span[0] < k.end for k in known):
+        if not any(k.kind == kind and k.start <= span[0] and span[1] <= k.end for k in known):
             added.append(Span(kind, *span))
     return added
 

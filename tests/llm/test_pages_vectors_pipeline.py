@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from civiclake.llm import nearest
-from civiclake.llm.main_text import extract_main_text
+from civiclake.llm.html_blocks import page_blocks
+from civiclake.llm.main_text import decide, extract_main_text
 from civiclake.llm.nearest import nearest_neighbours
 
 PAGE = """<html><head><title>T</title><script>if (a < b) {}</script></head><body><header>Site</header>
@@ -23,6 +25,17 @@ def test_main_text(spark):
     assert extract_main_text(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body><div class="layout has-sidebar"><article><p>A long story.</p></article></div>', "A long story."),
+    ("<body><form><nav><a href=/>Home</a></nav><article><p>A long story.</p></article><p>Name <input></p></form>", "A long story."),
+    ('<article><p>A long story.</p><p class="advert">Buy it!</p><p>The end.</p></article>', "A long story.\n\nThe end."),
+    ('<article><section id="related-work"><p>Others did it.</p></section></article>', "Others did it."),
+    ('<article><p>A long story.</p></article><div id="comments"><article><p>Nice!</p></article></div>', "A long story.")])
+def test_wrappers_keep_the_article_and_marked_blocks_go(page, text):
+    tree = (0, -0.5, 0.0, 1.0)  # by place alone
+    assert "\n\n".join(b.text for b in page_blocks(page) if decide(tree, [b.place])) == text
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(5)
     points = draw.normal(size=(1500, 8)) * draw.uniform(0.5, 2, (1500, 1))

@@ -176,7 +176,8 @@ def test_benchmark_passages(spark, docs, none):
     ("4111 1111 1111 1111", "<CARD>"), ("4111 1111 1111 1112", "4111 1111 1111 1112"), ("+1 (555) 010-9999 x", "<PHONE> x"),
     ("jo (at) example (dot) com", "<EMAIL>"), ("jо@exаmple.com", "<EMAIL>"), ("look at example.com", "look at example.com"),
     ("plus one five five five zero one two three four five six", "<PHONE>"), ("", ""),
-    ("+1 555 zero 142 three 990", "<PHONE>"), ("host 10.0.zero.1 is up", "host <IP> is up")])
+    ("at 10[.]0[.]0[.]1 now", "at <IP> now"), ("10 dot 0 dot 0 dot 1", "<IP>"), ("john (dot) smith@example.com", "<EMAIL>"),
+    ("take 10 dot 5 of 12 30", "take 10 dot 5 of 12 30"), ("+1 555 zero 142 three 990", "<PHONE>"), ("host 10.0.zero.1 is up", "host <IP> is up")])
 def test_identifiers_and_their_disguises(text, masked):
     assert personal_data.mask_text(text) == masked
 
