@@ -189,7 +189,7 @@ def profile_numeric(df: DataFrame) -> DataFrame:
     """Count, range, sum, mean, deviation, exact quartiles, shape and zeros per numeric column.
 
     The moments come from one code-generated grouped pass over (column, value)
-    rows; its largest count bounds the work of the exact quartiles.  (Folding the moments into the quartile sketch pass saves
+    rows; the table's row count bounds the work of the exact quartiles.  (Folding the moments into the quartile sketch pass saves
     a scan but runs them without code generation, which measured slower.)
     """
     names = numeric_columns(df)
@@ -202,9 +202,8 @@ def profile_numeric(df: DataFrame) -> DataFrame:
         F.avg(v).alias("mean"), F.var_samp(v).alias("variance"), F.stddev_samp(v).alias("stddev"),
         F.stddev_pop(v).alias("spread"), F.skewness(v).alias("skewness"), F.kurtosis(v).alias("kurtosis"),
         F.count_if(v == 0).alias("zeros"))
-    largest = moments.agg(F.max("count")).first()[0] or 0
     quartiles = exact_percentiles(values, ["column"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75},
-                                  max_group_size=largest)
+                                  max_group_size=df.count())  # no column has more values than the table has rows
     all_columns = df.sparkSession.createDataFrame([(c,) for c in names], "column string")
     stats = all_columns.join(moments, "column", "left").join(quartiles, "column", "left")
     count = F.coalesce(F.col("count"), F.lit(0))
