@@ -63,6 +63,8 @@ def chart_aggregate(df: DataFrame, dimensions: Sequence[str], measures: Mapping[
     out = rows.groupBy(*dimensions).agg(*aggs, F.count(F.lit(1)).alias("__n"))
     if top is not None:
         out = out.orderBy(*order_keys([order_by or next(iter(measures))], dimensions)).limit(top)
+        # The few groups are read once, so medians don't compute them again.
+        out = df.sparkSession.createDataFrame(out.collect(), out.schema) if medians else out
     largest = None
     if medians:
         # The largest group bounds the median work.

@@ -13,9 +13,12 @@ partially aggregated before any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -277,32 +280,56 @@ def profile_top_values(df: DataFrame, k: int = 10) -> DataFrame:
                          (F.col("count") / F.col("present")).alias("share"))
 
 
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of products of every column pair over a task's rows, as one record per pair.
+
+    In each matrix, cell (a, b) describes column a on the rows where b is present too.
+    """
+    totals = None
+    for batch in batches:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        present = ~np.isnan(x)
+        there, v = present.astype(float), np.where(present, x, 0.0)
+        with np.errstate(invalid="ignore"):  # infinite values leave their column's sums undefined
+            sums = np.stack([there.T @ there, v.T @ there, (v * v).T @ there, v.T @ v])
+        on_rows = [x[present[:, b]] for b in range(x.shape[1])]
+        low = np.column_stack([np.fmin.reduce(r, axis=0, initial=np.inf) for r in on_rows])
+        high = np.column_stack([np.fmax.reduce(r, axis=0, initial=-np.inf) for r in on_rows])
+        totals = (sums, low, high) if totals is None else \
+            (totals[0] + sums, np.minimum(totals[1], low), np.maximum(totals[2], high))
+    if totals is not None:
+        (n, s, ss, sp), low, high = totals
+        a, b = np.triu_indices(len(n), 1)  # the order of itertools.combinations
+        yield pa.RecordBatch.from_pydict({
+            "pair": np.arange(len(a), dtype=np.int32), "n": n[a, b].astype(np.int64), "sx": s[a, b], "sy": s[b, a],
+            "sxx": ss[a, b], "syy": ss[b, a], "sxy": sp[a, b],
+            "x0": low[a, b], "x1": high[a, b], "y0": low[b, a], "y1": high[b, a]})
+
+
+_PAIR_SUMS = ("pair int, n bigint, sx double, sy double, sxx double, syy double, sxy double, "
+              "x0 double, x1 double, y0 double, y1 double")
+
+
 def assoc_numeric(df: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of numeric columns over rows where both are present.
 
     Values are first shifted by their column mean (one small aggregation read
-    as one row), so plain sums of products stay accurate; each row then yields
-    one (pair, x, y) record per pair, and a grouped aggregation of six sums
-    and the ranges per pair is partially aggregated in every task.  A pair
-    whose values are constant on its rows, or with fewer than two rows, has
-    a null correlation.
+    as one row), so plain sums of products stay accurate. Each task multiplies
+    its batches as matrices and passes on one record of sums per pair; those
+    add up across tasks. A pair whose values are constant on its rows, or with
+    fewer than two rows, has a null correlation.
     """
     names = numeric_columns(df)
     pairs = list(combinations(names, 2))
     schema = "column_a string, column_b string, pairs bigint, correlation double"
     if not pairs:
         return df.sparkSession.createDataFrame([], schema)
-    centers = df.agg(*[F.avg(number(c)).alias(f"m{i}") for i, c in enumerate(names)]).first()
-    shifted = df.select(*[(number(c) - F.lit(float(centers[f"m{i}"] or 0.0))).alias(f"s{i}")
-                          for i, c in enumerate(names)])
-    index = {c: i for i, c in enumerate(names)}
-    records = stack_rows(shifted, [(k, F.col(f"s{index[a]}"), F.col(f"s{index[b]}")) for k, (a, b) in enumerate(pairs)],
-                         ["pair", "x", "y"]).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    x, y = F.col("x"), F.col("y")
-    sums = records.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"), F.min(x).alias("x0"), F.max(x).alias("x1"),
-        F.min(y).alias("y0"), F.max(y).alias("y1"))
+    means = df.agg(*[F.avg(number(c)) for c in names]).first()
+    shifted = df.select(*[(number(c) - F.lit(float(m) if m is not None and math.isfinite(m) else 0.0)).alias(f"s{i}")
+                          for i, (c, m) in enumerate(zip(names, means))])
+    sums = shifted.mapInArrow(_pair_sums, _PAIR_SUMS).groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+        *[F.min(c).alias(c) for c in ("x0", "y0")], *[F.max(c).alias(c) for c in ("x1", "y1")])
     n = F.col("n")
     cov = F.col("sxy") / n - (F.col("sx") / n) * (F.col("sy") / n)
     vx = F.col("sxx") / n - (F.col("sx") / n) ** 2
@@ -326,26 +353,39 @@ def nlogn(name: str) -> Column:
     return F.col(name) * F.log(F.col(name))
 
 
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows per pair of present values, for every pair of columns and batch."""
+    for batch in batches:
+        columns = []
+        for column in batch.columns:
+            coded = column.dictionary_encode()
+            columns.append((coded.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary))
+        for (a, (codes_a, values_a)), (b, (codes_b, values_b)) in combinations(enumerate(columns), 2):
+            both = (codes_a >= 0) & (codes_b >= 0)
+            if both.any():
+                cells, n = np.unique(codes_a[both] * len(values_b) + codes_b[both], return_counts=True)
+                x, y = (pa.repeat(pa.scalar(batch.schema.names[i]), len(cells)) for i in (a, b))
+                yield pa.RecordBatch.from_arrays(
+                    [x, y, values_a.take(pa.array(cells // len(values_b))), values_b.take(pa.array(cells % len(values_b))),
+                     pa.array(n.astype(np.int64))], names=["x", "y", "vx", "vy", "n"])
+
+
 def assoc_categorical(df: DataFrame, kinds: dict[str, str] | None = None) -> DataFrame:
     """Uncertainty coefficient u(x|y) = (H(x) + H(y) - H(x,y)) / H(x) for ordered categorical pairs.
 
     Entropies use natural logarithms over rows where both columns are
-    present.  Rows are first reduced to distinct combinations of the
-    categorical columns (bounded by the product of their cardinalities),
-    then joint counts per pair come from those few rows.
+    present.  Each task counts the value pairs of every column pair within its
+    batches, so only counts are shuffled (at most the product of two cardinalities
+    per pair and task).
     """
     kinds = kinds or column_kinds(df)
     cats = [c for c in df.columns if kinds.get(c) == "categorical"]
     schema = "column_x string, column_y string, pairs bigint, u double"
     if len(cats) < 2:
         return df.sparkSession.createDataFrame([], schema)
-    combos = df.select(*[_category_text(df, c).alias(f"v{i}") for i, c in enumerate(cats)]) \
-        .groupBy(*[f"v{i}" for i in range(len(cats))]).agg(F.count(F.lit(1)).alias("n"))
-    pair_list = list(combinations(range(len(cats)), 2))
-    stacked = stack_rows(combos, [(cats[a], cats[b], F.col(f"v{a}"), F.col(f"v{b}"), F.col("n"))
-                                  for a, b in pair_list], ["x", "y", "vx", "vy", "n"]) \
-        .where(F.col("vx").isNotNull() & F.col("vy").isNotNull())
-    joint = stacked.groupBy("x", "y", "vx", "vy").agg(F.sum("n").alias("n"))
+    counted = df.select(*[_category_text(df, c).alias(c) for c in cats]) \
+        .mapInArrow(_pair_counts, "x string, y string, vx string, vy string, n bigint")
+    joint = counted.groupBy("x", "y", "vx", "vy").agg(F.sum("n").alias("n"))
     h_xy = joint.groupBy("x", "y").agg(F.sum("n").alias("N"), F.sum(nlogn("n")).alias("sxy"))
     h_x = joint.groupBy("x", "y", "vx").agg(F.sum("n").alias("m")).groupBy("x", "y") \
         .agg(F.sum(nlogn("m")).alias("sx"), F.count(F.lit(1)).alias("kx"))

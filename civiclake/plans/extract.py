@@ -20,7 +20,7 @@ from civiclake.operators.aggregate import (aggregate_by_level, benefit_measures,
                                            require)
 from civiclake.operators.enrich import enrich_municipality
 from civiclake.operators.filters import filter_state, filter_year_from
-from civiclake.operators.ordering import cap, order_keys
+from civiclake.operators.ordering import cap, newest_rows, order_keys
 
 log = logging.getLogger("civiclake")
 
@@ -59,13 +59,10 @@ def extract_raw(df: DataFrame, request: ExtractRequest, roles: ColumnRoles = ROL
     the cap are returned (a warning says so).
     """
     rows = filter_state(filter_year_from(df, request.year_from, roles.year), request.state, roles.state)
-    if roles.year in df.columns and roles.month in df.columns:
-        keys = order_keys([roles.year, roles.month])
-    elif roles.year in df.columns:
-        keys = order_keys([roles.year])
-    else:
-        keys = []
-    return cap(rows, request.limit, keys)
+    if roles.year not in df.columns or request.limit is None:
+        return cap(rows, request.limit)
+    periods = [c for c in (roles.year, roles.month) if c in df.columns]
+    return newest_rows(rows, request.limit, periods).orderBy(*order_keys(periods))
 
 
 def extract(df: DataFrame, request: ExtractRequest) -> DataFrame:

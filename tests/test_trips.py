@@ -12,6 +12,7 @@ import pytest
 
 from civiclake.plans import trips
 from civiclake.sinks import trips_table
+from civiclake.sinks.versions import latest_version
 from tests.conftest import data_root
 
 
@@ -196,3 +197,35 @@ def test_monthly_spend_matches_python(spark, folder):
         m[1] += _money(rec.get("valorTotalViagem")) or 0.0
     got = {r.mes_inicio: [r.trips, round(r.total or 0.0, 4)] for r in trips.trip_spend_monthly(spark, base).collect()}
     assert got == {k: [v[0], round(v[1], 4)] for k, v in months.items()}
+
+
+def test_a_merge_writes_only_the_buckets_of_its_trips(spark, sf0001, tmp_path):
+    responses = spark.read.parquet(f"{sf0001}/trip_responses.parquet")
+    root = str(tmp_path / "trips")
+    trips_table.merge_batch(spark, root, responses)
+    before = json.loads(latest_version(spark, root)["meta"])["folders"]
+    one = responses.where("status = 200 and body like '[{%'").limit(1)
+    after_merge = trips_table.merge_batch(spark, root, one)
+    after = json.loads(latest_version(spark, root)["meta"])["folders"]
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert 1 <= len(changed) <= 15 < len(before)  # a response holds up to 15 trips
+    whole = trips.latest_trips(responses).select(*trips_table.TABLE_COLUMNS)
+    assert sorted(map(tuple, after_merge.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_merging_a_batch_without_trips_gives_an_empty_table(spark, sf0001, tmp_path):
+    responses = spark.read.parquet(f"{sf0001}/trip_responses.parquet").where("status <> 200")
+    merged = trips_table.merge_batch(spark, str(tmp_path / "none"), responses)
+    assert merged.columns == trips_table.TABLE_COLUMNS and merged.count() == 0
+
+
+def test_paging_counts_full_pages_up_to_the_first_gap(spark):
+    # Made-up responses: window a ends after two pages, b lacks page 2, c never answered.
+    rows = [("a", 1, 200, "[{}]"), ("a", 1, 200, "[{},{}]"), ("a", 2, 200, "[{}]"), ("a", 3, 200, "[]"),
+            ("b", 1, 200, "[{}]"), ("b", 2, 503, None), ("b", 3, 200, "[{}]"), ("b", 4, 200, "[]"), ("c", 1, None, None)]
+    responses = spark.createDataFrame(
+        [(i, w, w, p, s, body, i) for i, (w, p, s, body) in enumerate(rows)],
+        "request_id long, janela_inicio string, janela_fim string, pagina int, status long, body string, fetched_at long")
+    found = {r.janela_inicio: (r.pages, r.complete, r.records, r.failed_responses)
+             for r in trips.paging_progress(responses).collect()}
+    assert found == {"a": (2, True, 3, 0), "b": (1, False, 1, 1), "c": (0, False, 0, 1)}
