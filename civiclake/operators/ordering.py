@@ -32,48 +32,42 @@ def cap(df: DataFrame, limit: int | None, keys: Sequence[Column] = ()) -> DataFr
 
 
 def newest_rows(df: DataFrame, limit: int, periods: Sequence[str]) -> DataFrame:
-    """``limit`` rows of the newest periods (null periods last), in no particular order.
+    """``limit`` rows of the newest periods, newest first (null periods last).
 
     Every row of a period newer than the one that the limit cuts is kept; of the cut
-    period any rows fill the rest. Counting rows per period first (at most ``limit``
-    small rows reach the driver) lets whole periods pass as a filter, so only the rest
-    goes through a limit, however many files the table has.
+    period any rows fill the rest. Rows are counted per period first (at most ``limit``
+    small rows reach the driver). The counts give a filter that lets hardly more than
+    ``limit`` rows reach the task that picks the last ones, however many files the table has.
     """
     counts = df.groupBy(*periods).count().orderBy(*order_keys(periods)).limit(limit).collect()
-    before = 0
+    wanted = limit
     for cut in counts:
-        if before + cut["count"] >= limit:
+        if cut["count"] >= wanted:
+            df = df.where(_up_to(df, {c: cut[c] for c in periods}, wanted, cut["count"], limit))
             break
-        before += cut["count"]
-    else:
-        return df
+        wanted -= cut["count"]
+    return cap(df, limit, order_keys(periods))
+
+
+def _up_to(df: DataFrame, period: dict, wanted: int, rows: int, limit: int) -> Column:
+    """Whether a row is newer than ``period``, or one of at least ``wanted`` of its ``rows``."""
     newer, same = F.lit(False), F.lit(True)
-    for name in periods:
-        column, value = F.col(name), cut[name]
+    for name, value in period.items():
+        column = F.col(name)
         newer |= same & (column.isNotNull() if value is None else F.coalesce(column > F.lit(value), F.lit(False)))
         same &= column.eqNullSafe(F.lit(value))
-    return _fill(df, newer, same, limit - before, cut["count"], limit)
-
-
-def _fill(df: DataFrame, whole: Column, cut: Column, wanted: int, rows: int, limit: int) -> DataFrame:
-    """All rows that meet ``whole`` and any ``wanted`` of the ``rows`` that meet ``cut``.
-
-    More rows than the limit are dealt into slices by their hash, and whole slices are
-    kept, so that the last task sees one slice only.
-    """
-    if rows == wanted:
-        return df.where(whole | cut)
     hashed = [F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, T.AtomicType)]
-    if rows > limit and hashed:
-        slices = -(-rows // SLICE_ROWS)
-        number = F.pmod(F.xxhash64(*hashed), F.lit(slices))
-        reach, counts = 2 * wanted // SLICE_ROWS + 10, []
-        while sum(r["count"] for r in counts) < wanted:  # many equal rows can leave the first slices short
-            counts = df.where(cut & (number < reach)).groupBy(number.alias("slice")).count().orderBy("slice").collect()
-            reach *= 4
-        for last in counts:
-            if last["count"] >= wanted:
-                break
-            wanted -= last["count"]
-        whole, cut = whole | (cut & (number < last["slice"])), cut & (number == last["slice"])
-    return df.where(whole).unionByName(df.where(cut).limit(wanted))
+    if rows <= limit:
+        return newer | same
+    # A period larger than the limit is dealt into slices by the hash of its rows.
+    slices = -(-rows // SLICE_ROWS)
+    number = F.pmod(F.xxhash64(*hashed), F.lit(slices))
+    reach, counts = 2 * wanted // SLICE_ROWS + 10, []
+    while sum(r["count"] for r in counts) < wanted:  # many equal rows can leave the first slices short
+        counts = df.where(same & (number < reach)).groupBy(number.alias("slice")).count().orderBy("slice").collect()
+        reach *= 4
+    for last in counts:
+        wanted -= last["count"]
+        if wanted <= 0:
+            break
+    return newer | (same & (number <= last["slice"]))

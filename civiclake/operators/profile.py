@@ -348,11 +348,6 @@ def _category_text(df: DataFrame, name: str) -> Column:
     return present_value(df, name).cast("string")
 
 
-def nlogn(name: str) -> Column:
-    """n * ln(n) of a positive count column."""
-    return F.col(name) * F.log(F.col(name))
-
-
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows per pair of present values, for every pair of columns and batch."""
     for batch in batches:
@@ -386,25 +381,20 @@ def assoc_categorical(df: DataFrame, kinds: dict[str, str] | None = None) -> Dat
     counted = df.select(*[_category_text(df, c).alias(c) for c in cats]) \
         .mapInArrow(_pair_counts, "x string, y string, vx string, vy string, n bigint")
     joint = counted.groupBy("x", "y", "vx", "vy").agg(F.sum("n").alias("n"))
-    h_xy = joint.groupBy("x", "y").agg(F.sum("n").alias("N"), F.sum(nlogn("n")).alias("sxy"))
-    h_x = joint.groupBy("x", "y", "vx").agg(F.sum("n").alias("m")).groupBy("x", "y") \
-        .agg(F.sum(nlogn("m")).alias("sx"), F.count(F.lit(1)).alias("kx"))
-    h_y = joint.groupBy("x", "y", "vy").agg(F.sum("n").alias("m")).groupBy("x", "y") \
-        .agg(F.sum(nlogn("m")).alias("sy"), F.count(F.lit(1)).alias("ky"))
-    ent = h_xy.join(h_x, ["x", "y"]).join(h_y, ["x", "y"])
-    big_n = F.col("N")
-    hx = F.log(big_n) - F.col("sx") / big_n
-    hy = F.log(big_n) - F.col("sy") / big_n
-    hxy = F.log(big_n) - F.col("sxy") / big_n
-    ent = ent.select("x", "y", big_n.alias("pairs"), hx.alias("hx"), hy.alias("hy"), hxy.alias("hxy"), "kx", "ky")
-
-    def u(h_given: str, categories: str) -> Column:
+    # Summing n * ln(m) over the cells of a value with m rows gives that value's m * ln(m).
+    rows_of = lambda value: F.sum("n").over(Window.partitionBy("x", "y", value))
+    big_n = F.sum("n")
+    entropy = lambda rows: F.log(big_n) - F.sum(F.col("n") * F.log(rows)) / big_n
+    ent = joint.withColumn("mx", rows_of("vx")).withColumn("my", rows_of("vy")).groupBy("x", "y").agg(
+        big_n.alias("pairs"), entropy("mx").alias("hx"), entropy("my").alias("hy"), entropy("n").alias("hxy"),
+        (F.min("vx") < F.max("vx")).alias("x_varies"), (F.min("vy") < F.max("vy")).alias("y_varies"))
+
+    def direction(given: str, other: str) -> Column:
         # A column with one category has no entropy to explain, whatever rounding leaves of it.
-        return F.when(F.col(categories) > 1, (F.col("hx") + F.col("hy") - F.col("hxy")) / F.col(h_given))
+        u = F.when(F.col(f"{given}_varies"), (F.col("hx") + F.col("hy") - F.col("hxy")) / F.col(f"h{given}"))
+        return F.struct(F.col(given).alias("column_x"), F.col(other).alias("column_y"), "pairs", u.alias("u"))
 
-    forward = ent.select(F.col("x").alias("column_x"), F.col("y").alias("column_y"), "pairs", u("hx", "kx").alias("u"))
-    backward = ent.select(F.col("y").alias("column_x"), F.col("x").alias("column_y"), "pairs", u("hy", "ky").alias("u"))
-    known = forward.unionByName(backward)
+    known = ent.select(F.inline(F.array(direction("x", "y"), direction("y", "x"))))
     all_pairs = df.sparkSession.createDataFrame([(a, b) for a in cats for b in cats if a != b],
                                                 "column_x string, column_y string")
     return all_pairs.join(known, ["column_x", "column_y"], "left").select(

@@ -62,7 +62,7 @@ def extract_raw(df: DataFrame, request: ExtractRequest, roles: ColumnRoles = ROL
     if roles.year not in df.columns or request.limit is None:
         return cap(rows, request.limit)
     periods = [c for c in (roles.year, roles.month) if c in df.columns]
-    return newest_rows(rows, request.limit, periods).orderBy(*order_keys(periods))
+    return newest_rows(rows, request.limit, periods)
 
 
 def extract(df: DataFrame, request: ExtractRequest) -> DataFrame:

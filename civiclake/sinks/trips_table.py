@@ -12,6 +12,7 @@ yields the same rows.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ TABLE_COLUMNS = ["id", "request_id", "situacao", "orgao", "viajante", "dataInici
                  "dataFimAfastamento", "destino", "valorTotalViagem", "first_fetched_at", "last_fetched_at"]
 
 
-BUCKETS = 64  # folders that trips are dealt into by id; fixed once a table exists
+BUCKETS = 16  # folders that trips are dealt into by id, fixed once a table exists; take more for large tables
 
 
 def _write_buckets(trips: DataFrame, root: str, buckets: int) -> dict[str, str]:
@@ -36,8 +37,9 @@ def _write_buckets(trips: DataFrame, root: str, buckets: int) -> dict[str, str]:
     split = trips.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
     # Rebalancing gives a small bucket one file and splits a large one over several tasks.
     split.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-    written = trips.sparkSession.read.schema(split.schema).parquet(path).select("bucket").distinct().collect()
-    return {str(row["bucket"]): f"{path}/bucket={row['bucket']}" for row in written}
+    files = trips.sparkSession.read.schema(split.schema).parquet(path).inputFiles()
+    written = {re.search(r"/bucket=(\d+)/[^/]*$", file)[1] for file in files if "/bucket=" in file}
+    return {bucket: f"{path}/bucket={bucket}" for bucket in written}
 
 
 def _read_buckets(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:

@@ -202,7 +202,7 @@ def test_monthly_spend_matches_python(spark, folder):
 def test_a_merge_writes_only_the_buckets_of_its_trips(spark, sf0001, tmp_path):
     responses = spark.read.parquet(f"{sf0001}/trip_responses.parquet")
     root = str(tmp_path / "trips")
-    trips_table.merge_batch(spark, root, responses)
+    trips_table.merge_batch(spark, root, responses, buckets=32)
     before = json.loads(latest_version(spark, root)["meta"])["folders"]
     one = responses.where("status = 200 and body like '[{%'").limit(1)
     after_merge = trips_table.merge_batch(spark, root, one)
