@@ -8,6 +8,8 @@ Jobs:
   load-fleet        vehicles at a level (municipality, state, national or raw); options
                     after the output folder: level, state, first year, cap ("none" for no cap)
   load-benefits     benefit money and recipient rows at a level, same options
+  load-jobs         newest raw employment moves; options after the output folder: state,
+                    first year, cap
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ import sys
 from civiclake.session import build_session
 
 
-JOBS = ("validate-catalog", "ingest-trips", "publish-catalog", "profile-report", "load-fleet", "load-benefits")
+JOBS = ("validate-catalog", "ingest-trips", "publish-catalog", "profile-report", "load-fleet", "load-benefits",
+        "load-jobs")
 
 
 def main(argv: list[str]) -> int:
@@ -70,6 +73,18 @@ def main(argv: list[str]) -> int:
         path, rows = deliver(df, out or job_dir(spark, job, base_dir=folder), observation)
         print(f"{rows} rows delivered to {path}")
         return 0
+    if job == "load-jobs":
+        from pyspark.sql import Observation
+
+        from civiclake.plans.employment import load_raw_job_moves
+        from civiclake.plans.extract import deliver
+        from civiclake.session import job_dir
+        state, year, cap = (argv[3:6] + ["SP", "2018", "50000"][len(argv[3:6]):])
+        observation = Observation("delivered")
+        df = load_raw_job_moves(spark, folder, int(year), state, None if cap == "none" else int(cap), observation)
+        path, rows = deliver(df, out or job_dir(spark, job, base_dir=folder), observation)
+        print(f"{rows} rows delivered to {path}")
+        return 0
     if job == "profile-report":
         from civiclake.plans.profiling import profile_report
         profile_report(spark, folder, out).show(truncate=False)

@@ -6,7 +6,7 @@ placed in their accrual month (``ano``/``mes``) even when declared late.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.config import ExtractRequest, Family, Level
@@ -27,14 +27,16 @@ def _balance_measures():
 
 
 def load_raw_job_moves(spark: SparkSession, base_dir: str, year_from: int = 2018, state: str = "SP",
-                       limit: int = 50_000) -> DataFrame:
+                       limit: int | None = 50_000, observation: Observation | None = None) -> DataFrame:
     """Newest raw moves of one state since a first year, capped, named and dated.
 
-    The municipality code becomes whole-number text for the name join.
+    The municipality code becomes whole-number text for the name join. An
+    ``observation`` receives the delivered row count once the rows are written.
     """
     request = ExtractRequest(table=TABLE, level=Level.RAW, year_from=year_from, state=state,
                              limit=limit, family=Family.RAW)
-    return load_dataset(read_table(spark, base_dir, TABLE), read_municipality_dir(spark, base_dir), request)
+    return load_dataset(read_table(spark, base_dir, TABLE), read_municipality_dir(spark, base_dir), request,
+                        observation)
 
 
 def employment_balance_by_municipality(spark: SparkSession, base_dir: str,

@@ -52,3 +52,8 @@ def test_delivered_rows_come_from_the_writing_job(spark, sf001, tmp_path):
 def test_load_command(spark, tmp_path, sf0001, capsys):
     assert main(["load-fleet", sf0001, str(tmp_path / "out"), "state", "none", "2018"]) == 0
     assert "rows delivered to" in capsys.readouterr().out
+
+
+def test_load_jobs_reports_the_delivered_rows(spark, tmp_path, sf0001, capsys):
+    assert main(["load-jobs", sf0001, str(tmp_path / "jobs"), "SP", "2018", "20"]) == 0
+    assert int(capsys.readouterr().out.split()[0]) >= 20  # a code that is listed twice gives two rows
