@@ -24,7 +24,7 @@ log = logging.getLogger("civiclake")
 SOURCES = ("benefit_payments", "fleet_counts", "job_moves", "vaccine_doses", "municipality_dir")
 # The column that gives a row its year, per table with dated rows.
 YEAR_COLUMNS = {"benefit_payments": "ano_competencia", "fleet_counts": "ano", "job_moves": "ano", "vaccine_doses": "data_aplicacao"}
-RANGES = 64  # parts into which the values of a column are split for running sums
+RANGES = 64  # parts into which the values of a column are split for running sums; a power of two
 
 
 def _col(name: str) -> Column:
@@ -110,55 +110,80 @@ def _ordered(f: T.StructField) -> tuple[Column, Column]:
     return F.unix_micros(c.cast("timestamp")), none
 
 
-def _year_values(table: DataFrame, source: str) -> DataFrame:
-    """Rows per column, year and value of one table; ``ordered`` tells numbers and times from text."""
+def _with_year(table: DataFrame, source: str) -> DataFrame:
+    """The rows of a table that have a year, which is added as ``__ano``."""
     year = _col(YEAR_COLUMNS[source])
     year = F.year(parse_date_text(year)) if isinstance(table.schema[YEAR_COLUMNS[source]].dataType, T.StringType) else year
-    nothing = (F.lit(None).cast("long"), F.lit(None).cast("double"))
-    records = []
-    for f in table.schema.fields:
-        if isinstance(f.dataType, (T.StringType, T.BooleanType)):
-            records.append((f.name, F.lit(False), *nothing, _col(f.name).cast("string")))
-        else:
-            whole, fraction = _ordered(f)
-            records.append((f.name, F.lit(True), whole.cast("long"), fraction.cast("double"), F.lit(None).cast("string")))
-    rows = table.withColumn("__ano", year.cast("long")).where("__ano is not null")
-    laid_out = stack_rows(rows, [(F.col("__ano"), *r) for r in records], ["ano", "column", "ordered", "whole", "fraction", "text"])
-    return laid_out.groupBy("ano", "column", "ordered", "whole", "fraction", "text").agg(F.count("*").alias("n")) \
-        .withColumn("source", F.lit(source))
-
-
-def compare_years(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How far each column's values moved from one year of a table to the next one it has.
+    return table.withColumn("__ano", year.cast("long")).where("__ano is not null")
+
+
+def _value(f: T.StructField) -> tuple[Column, ...]:
+    """A column's values as text, or as whole number and fraction where they have an order."""
+    if isinstance(f.dataType, (T.StringType, T.BooleanType)):
+        return (_col(f.name).cast("string"),)
+    whole, fraction = _ordered(f)
+    return whole.cast("long"), fraction.cast("double")
+
+
+def _year_totals(table: DataFrame, keys: dict[str, int]) -> DataFrame:
+    """Rows per column and year of one table, and how many of them hold a value."""
+    def held(name: str) -> Column:
+        c = _col(name)
+        return F.count(F.when(c.isNotNull() & ~F.isnan(c), 1) if isinstance(table.schema[name].dataType, (T.DoubleType, T.FloatType)) else c)
+
+    years = table.groupBy("__ano").agg(F.count("*").alias("rows"), *(held(name).alias(f"held_{key}") for name, key in keys.items()))
+    return stack_rows(years, [(key, F.col("__ano"), F.col("rows"), F.col(f"held_{key}")) for key in keys.values()],
+                      ["key", "ano", "rows", "present"])
 
-    For text and booleans the shift is half the sum of the changes of all values' shares;
-    for numbers and times, the greatest difference between the two running shares.
-    """
-    values = _union([_year_values(read_table(spark, base_dir, name), name) for name in YEAR_COLUMNS])
-    group, value = ["source", "column", "ano"], ["whole", "fraction", "text"]
-    present = F.coalesce(*(F.col(c).isNotNull() | F.lit(None) for c in value), F.lit(False))
-    years = Window.partitionBy("source").orderBy("ano")
-    following = values.select("source", "ano").distinct() \
-        .select("source", "ano", F.lag("ano").over(years).alias("previous_ano"), F.lead("ano").over(years).alias("next_ano"))
-    totals = values.groupBy(*group).agg(F.sum("n").alias("rows"), F.sum(F.when(present, F.col("n")).otherwise(0)).alias("present"))
-    of_before = totals.withColumnsRenamed({"ano": "previous_ano", "rows": "previous_rows", "present": "previous_present"})
-    pairs = totals.join(F.broadcast(following.where("previous_ano is not null").drop("next_ano")), ["source", "ano"]) \
-        .join(of_before, ["source", "column", "previous_ano"])
 
+def _value_counts(tables: dict[str, DataFrame], keys: dict[str, dict[str, int]], value: list[str], following: DataFrame) -> DataFrame:
+    """How often each value occurs in a year (``now``) and in the year before it that its table has (``before``).
+
+    ``value`` names the parts of a value and so chooses the columns: text, or numbers and times.
+    """
+    present = F.coalesce(*(F.col(v).isNotNull() | F.lit(None) for v in value), F.lit(False))
+    counted = []
+    for source, table in tables.items():
+        values = {keys[source][f.name]: _value(f) for f in table.schema.fields if f.name in keys[source]}
+        if records := [(key, F.col("__ano"), *v) for key, v in values.items() if len(v) == len(value)]:
+            counted.append(stack_rows(table, records, ["key", "ano", *value]).where(present).groupBy("key", "ano", *value).agg(F.count("*").alias("n")))
     # Each count serves its own year and, as the count before, the next one.
-    count = F.col("n")
-    nothing = F.lit(0).cast("long")
+    count, nothing = F.col("n"), F.lit(0).cast("long")
     own = F.struct(F.col("ano").alias("of"), count.alias("now"), nothing.alias("before"))
     later = F.struct(F.col("next_ano").alias("of"), nothing.alias("now"), count.alias("before"))
-    both = values.where(present).join(F.broadcast(following), ["source", "ano"]) \
-        .select("source", "column", "ordered", *value, F.explode(F.array(own, later)).alias("c")).where("c.of is not null") \
-        .groupBy("source", "column", "ordered", *value, F.col("c.of").alias("ano")).agg(F.sum("c.now").alias("now"), F.sum("c.before").alias("before"))
-    shares = both.join(F.broadcast(pairs.select(*group, "present", "previous_present")), group) \
-        .withColumn("change", F.try_divide("now", "present") - F.try_divide("before", "previous_present"))
-    unordered = shares.where("not ordered").groupBy(*group).agg((F.sum(F.abs("change")) / 2).alias("shift"))
-    shift = unordered.unionByName(_largest_gap(shares.where("ordered"), group))
+    return _union(counted).join(F.broadcast(following), ["key", "ano"]) \
+        .select("key", *value, F.explode(F.array(own, later)).alias("c")).where("c.of is not null") \
+        .groupBy("key", *value, F.col("c.of").alias("ano")).agg(F.sum("c.now").alias("now"), F.sum("c.before").alias("before"))
+
+
+def compare_years(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each column's values moved from one year of a table to the next one it has.
+
+    For text and booleans the shift is half the sum of the changes of all values' shares;
+    for numbers and times, the greatest difference between the two running shares. The counts
+    of numbers and times are needed several times, so they are saved under ``out_dir`` first.
+    """
+    out_dir = out_dir or job_dir(spark, "year_values", base_dir=base_dir)
+    tables = {name: read_table(spark, base_dir, name) for name in YEAR_COLUMNS}
+    # Columns go by number until the end: every value is grouped with its column.
+    names = [(key, source, column) for key, (source, column) in enumerate((s, c) for s, table in tables.items() for c in table.columns)]
+    keys = {source: {column: key for key, s, column in names if s == source} for source in tables}
+    tables = {name: _with_year(table, name) for name, table in tables.items()}
+    group = ["key", "ano"]
+    counted = _union([_year_totals(table, keys[name]) for name, table in tables.items()])
+    totals = spark.createDataFrame(counted.collect(), "key int, ano long, rows long, present long")  # one row per column and year
+    years = Window.partitionBy("key").orderBy("ano")
+    before = lambda c: F.lag(c).over(years).alias(f"previous_{c}")
+    following = totals.select(*group, F.lead("ano").over(years).alias("next_ano"))
+    pairs = totals.select("*", before("ano"), before("rows"), before("present")).where("previous_ano is not null")
+
+    held = F.broadcast(pairs.select(*group, "present", "previous_present"))
+    change = F.try_divide("now", "present") - F.try_divide("before", "previous_present")
+    unordered = _value_counts(tables, keys, ["text"], following).join(held, group).groupBy(*group).agg((F.sum(F.abs(change)) / 2).alias("shift"))
+    ordered = spark.read.parquet(write_version(_value_counts(tables, keys, ["whole", "fraction"], following), out_dir))
+    shift = unordered.unionByName(_largest_gap(ordered.join(held, group), group))
     share = lambda rows, held: F.try_divide(F.col(rows) - F.col(held), F.col(rows))
-    return pairs.join(shift, group, "left").select(
+    return pairs.join(shift, group, "left").join(F.broadcast(spark.createDataFrame(names, "key int, source string, column string")), "key").select(
         "source", "column", "ano", "previous_ano", share("rows", "present").alias("missing_share"),
         share("previous_rows", "previous_present").alias("previous_missing_share"),
         F.when((F.col("present") > 0) & (F.col("previous_present") > 0), F.col("shift")).alias("shift"))
@@ -173,8 +198,13 @@ def _largest_gap(counts: DataFrame, group: list[str]) -> DataFrame:
     """
     place = F.coalesce(F.col("whole").cast("double"), F.col("fraction"))
     steps = [i / RANGES for i in range(1, RANGES)]
-    cuts = counts.groupBy("source", "column").agg(F.percentile_approx(place, steps, 1000).alias("cuts"))
-    ranged = counts.join(F.broadcast(cuts), ["source", "column"]).withColumn("range", F.size(F.filter("cuts", lambda c: c < place))).drop("cuts")
+    cuts = counts.groupBy("key").agg(F.percentile_approx(place, steps, 1000).alias("cuts"))
+    ranged = counts.join(F.broadcast(cuts), "key").withColumn("range", F.lit(0))
+    half = RANGES // 2
+    while half:  # the range is the number of cuts below the value, found by halving
+        ranged = ranged.withColumn("range", F.col("range") + F.when(F.get("cuts", F.col("range") + (half - 1)) < place, half).otherwise(0))
+        half //= 2
+    ranged = ranged.drop("cuts")
     before = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy(*group, "range").agg(F.sum("now").alias("n"), F.sum("before").alias("b")).select(
         *group, "range", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "b")))

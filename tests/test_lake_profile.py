@@ -107,6 +107,15 @@ def test_shifts_between_years(spark, sf0001, size):
         assert got[key] == pytest.approx(values, abs=1e-9), key
 
 
+def test_values_of_both_years_are_counted_in_one_scan(spark, sf0001, capsys):
+    compared = lake_profile.compare_years(spark, sf0001)
+    capsys.readouterr()
+    compared.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    for column in ("nis_favorecido", "tipo_veiculo", "cbo_2002", "id_documento"):
+        assert sum(f"{column}#" in line for line in scans) == 1, column
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_reference_sql_of_flows_late_moves_and_join_columns(spark, sf001, size):
     folder = sf001.replace("sf0.01", size)
