@@ -19,6 +19,7 @@ from civiclake.plans.extract import load_dataset
 from civiclake.sources.tables import read_municipality_dir, read_table
 
 TABLE = "benefit_payments"
+PAYMENTS_PER_TASK = 500_000  # payments whose recipients one task tells apart in memory
 
 
 def benefit_request(level: Level, year_from: int = 2018, state: str | None = "SP",
@@ -115,11 +116,16 @@ def benefit_recipients_multi_municipality(spark: SparkSession, base_dir: str) ->
     """Recipients paid in two or more municipalities in the same accrual month, for review.
 
     Keyed by the recipient id (``nis_favorecido``), never by the masked tax
-    id, which different people can share.  Grouping by recipient spreads a
-    large municipality's rows over all tasks.
+    id, which different people can share.  Few recipients have several
+    payments in a month, so counting before the shuffle would hold nearly all
+    payments of a task in memory and save nothing.  The payments are dealt out
+    by recipient and month instead, to more tasks the more there are.
     """
-    rows = read_table(spark, base_dir, TABLE).where(F.col("id_municipio").isNotNull())
-    per_recipient = rows.groupBy("ano_competencia", "mes_competencia", "nis_favorecido").agg(
+    payments = read_table(spark, base_dir, TABLE)
+    recipient = ["ano_competencia", "mes_competencia", "nis_favorecido"]
+    rows = payments.where(F.col("id_municipio").isNotNull()).select(*recipient, "id_municipio", "valor_parcela") \
+        .repartition(payments.count() // PAYMENTS_PER_TASK + 1, *recipient)
+    per_recipient = rows.groupBy(*recipient).agg(
         F.count_distinct("id_municipio").alias("municipalities"), F.count(F.lit(1)).alias("parcelas"),
         F.sum("valor_parcela").alias("total_pago"))
     return per_recipient.where(F.col("municipalities") >= 2)
